@@ -27,6 +27,15 @@ def sf_medium(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def folder(request, data_root) -> str:
+    """A small scale factor, and the copy with nulls, repeats and repeated keys."""
+    path = data_root / request.param
+    if not path.exists():
+        pytest.skip(f"{path} is not available")
+    return str(path)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from pyspark.sql import SparkSession

@@ -24,5 +24,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql(spark, sf_small, name, query):
-    check_against_sql(getattr(jobs, name)(spark, sf_small), query, sf_small)
+def test_matches_sql(spark, folder, name, query):
+    check_against_sql(getattr(jobs, name)(spark, folder), query, folder)
