@@ -26,31 +26,46 @@ def replace_table(df: DataFrame, name: str, output_dir: str | None = None,
     return spark.table(name)
 
 
+#: CSV settings shared by the writer and the reader: nulls are empty fields,
+#: text keeps its leading and trailing spaces, dates are ISO days.
+CSV_OPTIONS = {
+    "header": "true",
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "dateFormat": "yyyy-MM-dd",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def write_csv_folder(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with headed CSV text: one header line per file, no index.
 
     Nulls are written as empty fields, so reading back with the table's
-    schema yields the same rows.
+    schema yields the same rows (an empty string also reads back as null).
     """
-    (df.write.mode("overwrite")
-       .option("header", "true")
-       .option("nullValue", "")
-       .option("emptyValue", '""')
-       .option("dateFormat", "yyyy-MM-dd")
-       .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-       .csv(path))
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a headed CSV folder with a declared schema (no inference)."""
-    return (spark.read.schema(schema)
-            .option("header", "true")
-            .option("nullValue", "")
-            .option("emptyValue", "")
-            .option("dateFormat", "yyyy-MM-dd")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-            .option("mode", "FAILFAST")
-            .csv(path))
+    """Read a headed CSV folder with a declared schema (no inference).
+
+    ``multiLine`` keeps quoted fields with line breaks whole; malformed rows
+    fail the read instead of being dropped.
+    """
+    return (spark.read.schema(schema).options(**CSV_OPTIONS)
+            .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+
+
+def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headed CSV of unknown layout with every column as text."""
+    return (spark.read.option("header", "true").option("inferSchema", "false")
+            .option("multiLine", "true").csv(path))
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a headed CSV of known layout with a declared schema."""
+    return read_csv_folder(spark, path, schema)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
