@@ -37,7 +37,10 @@ rolled AS (
              PARTITION BY store_id, product_id
              ORDER BY {SERIES_ORDER}, forecast ASC NULLS FIRST
              ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END) AS forecast,
-         forecast IS NULL AS used_fallback
+         forecast IS NULL AS used_fallback,
+         CAST(row_number() OVER (
+             PARTITION BY store_id, product_id
+             ORDER BY {SERIES_ORDER}, forecast ASC NULLS FIRST) - 1 AS INTEGER) AS seq
   FROM joined
 )"""
 
@@ -50,7 +53,7 @@ FROM rolled
 POSITION_CTE = f"""{ROLLED_CTE},
 position AS (
   SELECT date, store_id, product_id, category, region, units_sold, inventory_level, price,
-         is_promo, is_holiday, weather, forecast,
+         is_promo, is_holiday, weather, forecast, seq,
          inventory_level - units_sold AS ending_inventory,
          inventory_level - forecast AS forecast_ending_inventory,
          inventory_level - units_sold < 0 AS stockout,
@@ -60,7 +63,7 @@ position AS (
 
 INVENTORY_POSITION_SQL = f"""
 WITH {POSITION_CTE}
-SELECT * FROM position
+SELECT * EXCLUDE (seq) FROM position
 """
 
 KPI_AGGS = """avg(CAST(stockout AS INTEGER)) AS stockout_rate,
