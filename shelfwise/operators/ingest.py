@@ -12,12 +12,17 @@ what makes micro-batch replays after a restart safe.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from shelfwise.functions.parsing import utc_day
+from shelfwise.operators import cleaning
+from shelfwise.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 from shelfwise.session import checkpoint_dir
 
 
@@ -76,3 +81,74 @@ def merge_partitions(incoming: DataFrame, path: str, partition_col: str,
      .partitionBy(partition_col).parquet(path))
     return values
 
+
+
+# ---------------------------------------------------------------------------
+# The landing feed's upserted tables.
+
+FEED_META = ("source_file", "loaded_at")
+
+LATEST_SCHEMA = T.StructType(list(CLEAN_SCHEMA.fields) + [
+    T.StructField("source_file", T.StringType()),
+    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("date_month", T.DateType())])
+
+
+@dataclass(frozen=True)
+class FeedTables:
+    """Where one landing feed keeps its upserted tables.
+
+    The current-rows table is partitioned by business month: a batch
+    rewrites only the months its rows (late ones included) fall in.
+    """
+
+    root: str
+
+    @property
+    def latest(self) -> str:
+        return f"{self.root}/latest"
+
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
+
+    @property
+    def alerts(self) -> str:
+        return f"{self.root}/stockout_alerts"
+
+    @property
+    def daily_sales(self) -> str:
+        return f"{self.root}/daily_sales"
+
+    @property
+    def region_daily(self) -> str:
+        return f"{self.root}/region_daily"
+
+
+def month_of(c) -> Column:
+    return F.trunc(c, "month")
+
+
+def upsert_feed_batch(raw: DataFrame, out: FeedTables) -> list:
+    """Clean a batch of raw feed rows and upsert it; returns the months rewritten.
+
+    Dated rows merge into the current-rows table (the latest version per
+    date, store and product wins); rows whose date does not parse go to the
+    quarantine table with their source file and raw fields.  Both merges
+    are idempotent, so a replayed batch changes nothing.
+    """
+    clean = cleaning.clean_feed(raw, keep=FEED_META)
+    dated = (clean.where(F.col("date").isNotNull())
+             .withColumn("date_month", month_of(F.col("date"))))
+    months = merge_partitions(dated, out.latest, "date_month", cleaning.latest_versions)
+    bad = (raw.where(cleaning.parsed_date(raw).isNull())
+           .withColumn("load_month", month_of(utc_day("loaded_at"))))
+    merge_partitions(bad, out.quarantine, "load_month", lambda df: df.distinct())
+    return months
+
+
+def current_rows(spark: SparkSession, out: FeedTables) -> DataFrame:
+    """The current version of every key, in canonical column order."""
+    df = read_if_exists(spark, out.latest, LATEST_SCHEMA)
+    df = df if df is not None else spark.createDataFrame([], LATEST_SCHEMA)
+    return df.select(*CLEAN_COLUMNS, *FEED_META)

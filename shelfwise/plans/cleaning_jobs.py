@@ -5,12 +5,9 @@ from __future__ import annotations
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shelfwise.functions.parsing import utc_day
 from shelfwise.operators import cleaning
-from shelfwise.operators.ingest import merge_partitions, read_if_exists
-from shelfwise.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
+from shelfwise.operators.ingest import FeedTables, current_rows, upsert_feed_batch
 from shelfwise.session import output_root
 from shelfwise.sources import tables
 from shelfwise.sources.sinks import replace_table
@@ -18,7 +15,6 @@ from shelfwise.sources.sinks import replace_table
 CLEAN_TABLE = "retail_clean"
 PARTNER_CLEAN_TABLE = "partner_clean"
 PARTNER_COLUMNS_TABLE = "partner_feed_columns"
-FEED_META = ("source_file", "loaded_at")
 
 
 def feed_state_root(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
@@ -79,38 +75,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.late_arrivals(tables.inventory_feed_text(spark, data_dir))
 
 
-def upsert_feed_batch(raw: DataFrame, state_root: str) -> None:
-    """Clean one batch of raw feed rows and upsert it.
-
-    Dated rows merge into ``state_root/latest`` (partitioned by date, latest
-    version per key wins); rows with an unparseable date go to
-    ``state_root/quarantine`` (partitioned by load day) with their file.
-    Both merges are idempotent, so a replayed batch changes nothing.
-    """
-    clean = cleaning.clean_feed(raw, keep=FEED_META)
-    dated = clean.where(F.col("date").isNotNull())
-    merge_partitions(dated, f"{state_root}/latest", "date", cleaning.latest_versions)
-    bad = (raw.where(cleaning.parsed_date(raw).isNull())
-           .withColumn("load_date", utc_day("loaded_at")))
-    merge_partitions(bad, f"{state_root}/quarantine", "load_date", lambda df: df.distinct())
-
-
-def read_latest(spark: SparkSession, state_root: str) -> DataFrame:
-    """The upserted clean table of a feed, in canonical column order."""
-    schema = T.StructType(list(CLEAN_SCHEMA.fields) + [
-        T.StructField("source_file", T.StringType()),
-        T.StructField("loaded_at", T.TimestampType())])
-    df = read_if_exists(spark, f"{state_root}/latest", schema)
-    if df is None:
-        return spark.createDataFrame([], schema)
-    return df.select(*CLEAN_COLUMNS, *FEED_META)
-
-
 def ingest_feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the whole landing feed into its clean table; return the table."""
-    root = feed_state_root(spark, data_dir)
-    upsert_feed_batch(tables.inventory_feed_text(spark, data_dir), root)
-    return read_latest(spark, root)
+    out = FeedTables(feed_state_root(spark, data_dir))
+    upsert_feed_batch(tables.inventory_feed_text(spark, data_dir), out)
+    return current_rows(spark, out)
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
