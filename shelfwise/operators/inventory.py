@@ -20,17 +20,35 @@ from shelfwise.schemas import SERIES_KEYS
 JOIN_KEYS = ("date", "store_id", "product_id")
 
 
+def series_copartitioning(spark) -> bool:
+    """Whether joins may reuse a partitioning on a subset of their keys.
+
+    With ``spark.sql.requireAllClusterKeysForCoPartition`` off, both join
+    inputs can be hash-partitioned by series once, and the join on (date,
+    series) and every later window or grouped function by series share that
+    one shuffle.
+    """
+    flag = spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition", "true")
+    return str(flag).lower() == "false"
+
+
 def join_forecast(daily: DataFrame, forecasts: DataFrame,
-                  forecast_col: str = "forecast") -> DataFrame:
+                  forecast_col: str = "forecast", by_series: bool = False) -> DataFrame:
     """Left equi-join of the forecast column onto daily rows by date and series.
 
     Each daily row yields one row per matching forecast row (repeats
     multiply) or one row with a null forecast.  Null keys never match.
     Forecasts are as large as the actuals, so no broadcast is forced: the
     planner (and AQE at run time) picks the strategy from measured sizes.
+    With ``by_series`` and series co-partitioning enabled, both sides are
+    partitioned by series so the per-series work after the join needs no
+    second shuffle.
     """
     fc = forecasts.select(*JOIN_KEYS, F.col(forecast_col).alias("forecast"))
-    joined = daily.join(fc, list(JOIN_KEYS), "left")
+    left = daily
+    if by_series and series_copartitioning(daily.sparkSession):
+        left, fc = left.repartition(*SERIES_KEYS), fc.repartition(*SERIES_KEYS)
+    joined = left.join(fc, list(JOIN_KEYS), "left")
     return joined.select(*daily.columns, "forecast")
 
 
@@ -117,7 +135,7 @@ def inventory_position(daily: DataFrame, forecasts: DataFrame | None,
     if forecasts is None:
         joined = daily.withColumn("forecast", F.lit(None).cast("double"))
     else:
-        joined = join_forecast(daily, forecasts)
+        joined = join_forecast(daily, forecasts, by_series=True)
     if fallback:
         rolled = rolling_forecast_fallback(joined, panel_columns=panel,
                                            with_seq="seq" in keep)

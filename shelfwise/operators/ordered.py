@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.session import checkpoint_dir
+
 #: monotonically_increasing_id keeps the record number in its low 33 bits.
 _RECORD_BITS = (1 << 33) - 1
 
@@ -29,6 +31,11 @@ def range_sorted(df: DataFrame, order: Sequence[Column], partitions: int | None
     position inside its partition).  With ``split_copies`` a per-row tie
     column ends the order, so a large group of identical rows still spreads
     over several partitions.
+
+    The result is checkpointed (reliably, in ``spark.checkpoint.dir``): the
+    per-partition summary and the rows are then read from one materialised
+    sort, so partition numbers and positions agree between the two and the
+    shuffle runs once.  The checkpoint keeps the partitioning and order.
     """
     n = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = list(order)
@@ -38,7 +45,9 @@ def range_sorted(df: DataFrame, order: Sequence[Column], partitions: int | None
     s = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     s = s.withColumns({"_part": F.spark_partition_id(),
                        "_pos": F.monotonically_increasing_id().bitwiseAND(F.lit(_RECORD_BITS))})
-    return s.drop("_tie") if split_copies else s
+    s = s.drop("_tie") if split_copies else s
+    checkpoint_dir(df.sparkSession)
+    return s.checkpoint(eager=True)
 
 
 def partition_offsets(sorted_df: DataFrame) -> DataFrame:

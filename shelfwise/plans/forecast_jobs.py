@@ -11,7 +11,6 @@ from shelfwise.operators import forecasting as fc
 from shelfwise.operators import inventory as inv
 from shelfwise.operators import replenishment as rep
 from shelfwise.operators.inventory import matched_forecasts
-from shelfwise.operators.panel import future_dates
 from shelfwise.operators.sales import daily_sales
 from shelfwise.plans.cleaning_jobs import CLEAN_TABLE
 from shelfwise.plans.inventory_jobs import KPI_TABLES, POSITION_TABLE
@@ -73,11 +72,6 @@ def forecast_accuracy_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.accuracy(fc.fit_series(tables.store_daily(spark, data_dir)))
 
 
-def chain_forecast_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History dates plus the thirty forecast days of the chain forecast."""
-    return future_dates(tables.store_daily(spark, data_dir), 30)
-
-
 def replenishment_with_fitted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default-policy backtest driven by the fitted model instead of the external forecast.
 

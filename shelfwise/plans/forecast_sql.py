@@ -46,10 +46,3 @@ SELECT count(*) AS n, avg((y - f) * (y - f)) AS mse, sqrt(avg((y - f) * (y - f))
        avg(CASE WHEN y <> 0 THEN abs(y - f) / abs(y) END) AS mape_nonzero
 FROM pairs
 """
-
-CHAIN_FORECAST_DATES_SQL = """
-SELECT DISTINCT date, false AS is_future FROM store_daily WHERE date IS NOT NULL
-UNION ALL
-SELECT CAST(m.d + CAST(t.i AS INTEGER) AS DATE), true
-FROM (SELECT max(date) AS d FROM store_daily) m, range(1, 31) t(i)
-"""

@@ -11,8 +11,7 @@ from shelfwise.plans import forecast_sql as sql
 from tests.oracle import check_against_sql, duck_connection
 
 
-@pytest.mark.parametrize("name", ["forecast_trend_only", "forecast_status", "forecast_accuracy",
-                                  "chain_forecast_dates"])
+@pytest.mark.parametrize("name", ["forecast_trend_only", "forecast_status", "forecast_accuracy"])
 def test_matches_sql(spark, folder, name):
     query = getattr(sql, name.upper() + "_SQL")
     check_against_sql(getattr(jobs, name)(spark, folder), query, folder, rtol=1e-6, atol=1e-6)

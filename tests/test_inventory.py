@@ -26,3 +26,29 @@ CASES = [
 @pytest.mark.parametrize("name,query", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, folder, name, query):
     check_against_sql(getattr(jobs, name)(spark, folder), query, folder)
+
+
+def _exchanges(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_series_copartitioning_saves_a_shuffle(spark, sf_small):
+    from shelfwise.operators import inventory as inv
+    from shelfwise.sources import tables
+    from tests.oracle import assert_same_rows
+    daily, fc = tables.store_daily(spark, sf_small), tables.demand_forecast(spark, sf_small)
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                          "spark.sql.requireAllClusterKeysForCoPartition")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plain = inv.kpi_by_product(inv.inventory_position(daily, fc))
+        n_plain, rows = _exchanges(plain), plain.toPandas()
+        spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+        shared = inv.kpi_by_product(inv.inventory_position(daily, fc))
+        assert _exchanges(shared) == n_plain - 1
+        assert_same_rows(shared.toPandas(), rows)
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
