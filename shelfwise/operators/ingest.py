@@ -124,6 +124,10 @@ class FeedTables:
     def region_daily(self) -> str:
         return f"{self.root}/region_daily"
 
+    @property
+    def daily_sales_updates(self) -> str:
+        return f"{self.root}/daily_sales_updates"
+
 
 def month_of(c) -> Column:
     return F.trunc(c, "month")

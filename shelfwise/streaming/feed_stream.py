@@ -11,7 +11,9 @@ bounded number per micro-batch) and, for each micro-batch:
 3. records stockout alerts (units sold above opening stock), deduplicated
    across batches;
 4. recomputes the per-date rollups (units sold, and rows and stockouts per
-   region) of the months the batch touched, from the current rows.
+   region) of the months the batch touched, from the current rows, and
+   emits the new totals of the dates the batch changed to an updates table
+   keyed by batch id.
 
 Every step is a deterministic function of the current state and the batch,
 so a micro-batch replayed after a crash (its checkpoint commit had not
@@ -67,11 +69,13 @@ def replace_rollup(fresh: DataFrame, path: str, schema: T.StructType, months: li
     rows.coalesce(1).checkpoint(eager=True).write.mode("overwrite").parquet(path)
 
 
-def process_batch(batch: DataFrame, out: FeedTables) -> None:
+def process_batch(batch: DataFrame, out: FeedTables, batch_id: int = 0) -> None:
     """Apply one micro-batch of raw feed rows to every table of the feed."""
     spark = batch.sparkSession
     batch = batch.persist()
     try:
+        changed = (cleaning.clean_feed(batch).where(F.col("date").isNotNull())
+                   .select("date").distinct())
         months = upsert_feed_batch(batch, out)
         alerts = (cleaning.clean_feed(batch, keep=("loaded_at",))
                   .where(F.col("date").isNotNull() & F.col("stockout_flag"))
@@ -84,6 +88,12 @@ def process_batch(batch: DataFrame, out: FeedTables) -> None:
             daily = current.groupBy("date").agg(F.sum("units_sold").cast("long")
                                                  .alias("units_sold"))
             replace_rollup(daily, out.daily_sales, DAILY_SCHEMA, months)
+            updates = (spark.read.schema(DAILY_SCHEMA).parquet(out.daily_sales)
+                       .join(changed, "date", "left_semi")
+                       .withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
+            (updates.coalesce(1).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(out.daily_sales_updates))
             regions = (current.where(F.col("region").isNotNull()).groupBy("date", "region")
                        .agg(F.count(F.lit(1)).alias("rows"),
                             F.count_if(F.col("stockout_flag")).alias("stockouts")))
@@ -97,7 +107,7 @@ def run_feed_stream(spark: SparkSession, folder: str, out: FeedTables, checkpoin
     """Process every file available now, then stop; a later call resumes from
     the checkpoint and only reads files it has not committed."""
     query = (feed_source(spark, folder, pattern, files_per_batch).writeStream
-             .foreachBatch(lambda df, _batch_id: process_batch(df, out))
+             .foreachBatch(lambda df, batch_id: process_batch(df, out, batch_id))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -114,6 +124,12 @@ def daily_totals(spark: SparkSession, out: FeedTables) -> DataFrame:
     return _read(spark, out.daily_sales, DAILY_SCHEMA)
 
 
+def daily_sales_updates(spark: SparkSession, out: FeedTables) -> DataFrame:
+    """The totals each micro-batch emitted for the dates it changed."""
+    schema = T.StructType(list(DAILY_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
+    return _read(spark, out.daily_sales_updates, schema)
+
+
 def stockout_alerts(spark: SparkSession, out: FeedTables) -> DataFrame:
     """Every distinct stockout alert raised so far."""
     return _read(spark, out.alerts, ALERT_SCHEMA).select(*ALERT_COLUMNS)

@@ -58,6 +58,11 @@ def test_resumes_without_loss_or_double_counting(spark, sf_small, tmp_path):
                      con.execute(sql.STREAM_STOCKOUT_ALERTS_SQL).df())
     assert_same_rows(fs.region_stockout_rate(spark, out).toPandas(),
                      con.execute(sql.STREAM_REGION_STOCKOUT_RATE_SQL).df())
+    updates = fs.daily_sales_updates(spark, out).toPandas()
+    assert updates["batch_id"].nunique() == 6
+    final = fs.daily_totals(spark, out).toPandas().set_index("date")["units_sold"]
+    last = updates.sort_values("batch_id").groupby("date").tail(1).set_index("date")
+    assert (last["units_sold"] == final.loc[last.index]).all()
 
 
 def test_replayed_batch_changes_nothing(spark, sf_small, tmp_path):
