@@ -250,3 +250,26 @@ def top_stockout_series(product_kpis: DataFrame, n: int = 20) -> DataFrame:
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "store_id",
                       "product_id", "stockout_rate", "total_sales")
+
+
+def forecast_bias_by_category(daily: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Signed and absolute error of the external forecasts per category and month.
+
+    Pairs are the daily rows with a non-null matching forecast (repeats
+    multiply); the category is the daily row's own.  ``mean_error`` is
+    forecast minus units (positive means over-forecast) and ``bias_ratio``
+    is total forecast over total units, minus one (null without units).
+    """
+    fc = forecasts.where(F.col("forecast").isNotNull()).select(*JOIN_KEYS, "forecast")
+    pairs = (daily.where(F.col("category").isNotNull())
+             .select(*JOIN_KEYS, "category", zero_if_null("units_sold").alias("u"))
+             .join(fc, list(JOIN_KEYS), "inner"))
+    err = F.col("forecast") - F.col("u")
+    out = pairs.groupBy("category", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg(err).alias("mean_error"),
+        F.avg(F.abs(err)).alias("mean_abs_error"), F.sum("forecast").alias("_f"),
+        F.sum("u").alias("_u"))
+    return out.select("category", "month", F.col("pairs").cast("long"), "mean_error",
+                      "mean_abs_error",
+                      (F.try_divide(F.col("_f"), F.col("_u").cast("double")) - 1)
+                      .alias("bias_ratio"))

@@ -71,3 +71,25 @@ def series_attribute_changes(daily: DataFrame) -> DataFrame:
             .select(*SERIES_KEYS, F.col("categories").cast("long"),
                     F.col("regions").cast("long"),
                     (F.col("_rows") - mode_rows).cast("long").alias("changed_rows")))
+
+
+def lost_sales_by_region(daily: DataFrame) -> DataFrame:
+    """Demand lost to short shelves per region and month.
+
+    Per row, demand is units sold with returns (negatives) and nulls as 0,
+    and lost units are the demand above the opening stock (null stock as 0).
+    Rows count under their own region; rows without a region or date are
+    left out.
+    """
+    units = F.greatest(zero_if_null("units_sold"), F.lit(0))
+    stock = zero_if_null("inventory_level")
+    lost = F.greatest(units - stock, F.lit(0))
+    rows = daily.where(F.col("region").isNotNull() & F.col("date").isNotNull()).select(
+        "region", F.trunc("date", "month").alias("month"), units.alias("u"), lost.alias("l"))
+    out = rows.groupBy("region", "month").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("u").alias("demand_units"),
+        F.sum("l").alias("lost_units"))
+    return out.select("region", "month", F.col("rows").cast("long"),
+                      F.col("demand_units").cast("long"), F.col("lost_units").cast("long"),
+                      F.try_divide(F.col("lost_units").cast("double"),
+                                   F.col("demand_units").cast("double")).alias("lost_share"))

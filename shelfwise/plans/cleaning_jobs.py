@@ -15,16 +15,18 @@ from shelfwise.sources.sinks import replace_table
 CLEAN_TABLE = "retail_clean"
 PARTNER_CLEAN_TABLE = "partner_clean"
 PARTNER_COLUMNS_TABLE = "partner_feed_columns"
+FEED_LAYOUT = "layout-2"
 
 
 def feed_state_root(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
     """Folder holding the upserted tables of one landing feed.
 
     Each feed (identified by its folder) gets its own clean table, quarantine
-    and stream checkpoints, so feeds never merge into each other.
+    and stream checkpoints, so feeds never merge into each other.  The
+    layout version keeps tables of an older layout apart.
     """
     tag = xxhash.xxh64_hexdigest(data_dir.rstrip("/"))[:12]
-    return f"{(root or output_root(spark)).rstrip('/')}/feeds/{tag}"
+    return f"{(root or output_root(spark)).rstrip('/')}/feeds/{FEED_LAYOUT}/{tag}"
 
 
 def resolve_columns(spark: SparkSession, data_dir: str) -> DataFrame:

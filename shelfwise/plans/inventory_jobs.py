@@ -116,3 +116,9 @@ def forecast_lookup(spark: SparkSession, data_dir: str, store_id: str = "S000001
     if end:
         in_range = in_range & (F.col("date") <= F.lit(end).cast("date"))
     return pos.where(in_range).select("date", "units_sold", "forecast")
+
+
+def forecast_bias_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over- or under-forecasting of the external model per category and month."""
+    return inv.forecast_bias_by_category(tables.store_daily(spark, data_dir),
+                                         tables.demand_forecast(spark, data_dir))

@@ -190,3 +190,18 @@ SELECT p.date, p.units_sold, p.forecast
 FROM position p JOIN chosen c ON p.store_id = c.store_id AND p.product_id = c.product_id
 WHERE p.date BETWEEN DATE '2023-01-01' AND DATE '2023-03-31'
 """
+
+FORECAST_BIAS_BY_CATEGORY_SQL = """
+WITH pairs AS (
+  SELECT d.category, CAST(date_trunc('month', d.date) AS DATE) AS month,
+         coalesce(d.units_sold, 0) AS u, f.forecast
+  FROM store_daily d
+  JOIN demand_forecast f
+    ON d.date = f.date AND d.store_id = f.store_id AND d.product_id = f.product_id
+  WHERE f.forecast IS NOT NULL AND d.category IS NOT NULL
+)
+SELECT category, month, count(*) AS pairs, avg(forecast - u) AS mean_error,
+       avg(abs(forecast - u)) AS mean_abs_error,
+       CASE WHEN sum(u) = 0 THEN NULL ELSE sum(forecast) / sum(u) - 1 END AS bias_ratio
+FROM pairs GROUP BY category, month
+"""

@@ -150,3 +150,8 @@ def approx_series_count_by_region(spark: SparkSession, data_dir: str) -> DataFra
 def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact counts, means and extremes with approximate quartiles."""
     return profiling.approx_describe(_daily(spark, data_dir), APPROX_COLUMNS)
+
+
+def lost_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of demand lost to short shelves per region and month."""
+    return sales.lost_sales_by_region(_daily(spark, data_dir))

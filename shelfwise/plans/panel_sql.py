@@ -262,3 +262,16 @@ def _describe_series() -> str:
 
 
 DESCRIBE_SERIES_SQL = _describe_series()
+
+LOST_SALES_BY_REGION_SQL = """
+WITH r AS (
+  SELECT region, CAST(date_trunc('month', date) AS DATE) AS month,
+         greatest(coalesce(units_sold, 0), 0) AS u,
+         greatest(greatest(coalesce(units_sold, 0), 0) - coalesce(inventory_level, 0), 0) AS l
+  FROM store_daily WHERE region IS NOT NULL AND date IS NOT NULL
+)
+SELECT region, month, count(*) AS rows, CAST(sum(u) AS BIGINT) AS demand_units,
+       CAST(sum(l) AS BIGINT) AS lost_units,
+       CASE WHEN sum(u) = 0 THEN NULL ELSE sum(l) / sum(u) END AS lost_share
+FROM r GROUP BY region, month
+"""

@@ -20,6 +20,7 @@ CASES = [
     ("top_stockout_series", sql.TOP_STOCKOUT_SERIES_SQL),
     ("first_series_sample", sql.FIRST_SERIES_SAMPLE_SQL),
     ("forecast_lookup", sql.FORECAST_LOOKUP_SQL),
+    ("forecast_bias_by_category", sql.FORECAST_BIAS_BY_CATEGORY_SQL),
 ]
 
 
