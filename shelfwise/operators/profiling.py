@@ -60,7 +60,7 @@ def missing_value_profile(df: DataFrame) -> DataFrame:
                        "null_fraction")
 
 
-def _describe_aggs(types: dict[str, str] | None = None) -> list[Column]:
+def _describe_aggs() -> list[Column]:
     q = F.percentile(F.col("value"), list(QUARTILES))
     return [
         F.count("value").alias("count"),

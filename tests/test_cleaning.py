@@ -84,3 +84,47 @@ def test_missing_required_role_fails(spark):
     raw = spark.createDataFrame([("1", "2")], "store string, sku string")
     with pytest.raises(ValueError):
         cleaning.clean_feed(raw)
+
+
+def test_raw_csv_scan_then_clean(spark, tmp_path):
+    from shelfwise.sources.sinks import read_csv_raw
+    # A made-up landing file with the legacy headers and junk values.
+    path = tmp_path / "raw.csv"
+    path.write_text(" Date ,Store ID,SKU,Units Sold,Stock,Unit Price,Holiday/Promotion\n"
+                    "2022-01-01,S1,P1,3.9,10,2.5,1\n"
+                    "2022-01-02,S1,P1,abc,,x,\n"
+                    "bad,S1,P1,12,5,1.0,0\n")
+    raw = read_csv_raw(spark, str(path))
+    assert all(t == "string" for _, t in raw.dtypes)
+    rows = cleaning.clean_feed(raw).collect()
+    assert [str(r.date) for r in rows] == ["2022-01-01", "2022-01-02", "None"]
+    assert [(r.units_sold, r.inventory_level, r.price) for r in rows] == [
+        (3, 10, 2.5), (0, 0, 0.0), (12, 5, 1.0)]
+    assert [(r.is_promo, r.is_holiday) for r in rows] == [(1, 1), (0, 0), (0, 0)]
+    assert [r.revenue for r in rows] == [7.5, 0.0, 12.0]
+    assert [r.stockout_flag for r in rows] == [False, False, True]
+
+
+def test_absent_columns_take_defaults(spark):
+    # Made-up rows of a feed that has only the three required columns.
+    raw = spark.createDataFrame([("2022-01-01", "S1", "P1")], "day string, store string, sku string")
+    row = cleaning.clean_feed(raw).collect()[0]
+    assert (row.units_sold, row.inventory_level, row.is_promo, row.is_holiday) == (0, 0, 0, 0)
+    assert row.price is None and row.revenue is None
+    assert (row.category, row.region) == ("UNKNOWN", "UNKNOWN")
+    assert row.stockout_flag is False
+
+
+def test_typed_csv_round_trip(spark, tmp_path):
+    import datetime
+
+    from shelfwise.schemas import PANEL_SCHEMA
+    from shelfwise.sources.sinks import read_csv_typed, write_csv_folder
+    # Made-up rows with nulls, a trailing space and a quoted comma.
+    rows = [(None, "S1 ", "P1", "Toys, Games", None, 3, None, 2.5, 1, 0, "Rain "),
+            (datetime.date(2022, 1, 2), "S1", "P1", "Toys", "West", None, 4,
+             None, None, 1, None)]
+    df = spark.createDataFrame(rows, PANEL_SCHEMA)
+    write_csv_folder(df, str(tmp_path / "out"))
+    back = read_csv_typed(spark, str(tmp_path / "out"), PANEL_SCHEMA)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
