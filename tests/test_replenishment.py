@@ -101,3 +101,29 @@ def test_chunked_grid_equals_single_pass(spark, sf_small):
     a = one.sort_values(key).reset_index(drop=True)
     b = many.sort_values(key).reset_index(drop=True)
     assert a.equals(b)
+
+
+@settings(max_examples=25, deadline=None)
+@given(lengths=st.lists(st.integers(1, 40), min_size=1, max_size=5), seed=st.integers(0, 10**6))
+def test_batched_grid_equals_per_series_grid(lengths, seed):
+    rng = np.random.default_rng(seed)
+    p = 6
+    lead = rng.integers(1, 6, p)
+    factor = rng.uniform(0.5, 3.0, p)
+    cost = [rng.uniform(0, 2, p) for _ in range(3)]
+    width = max(lengths)
+    demand = np.zeros((len(lengths), width), dtype="int64")
+    forecast = np.zeros((len(lengths), width))
+    valid = np.zeros((len(lengths), width), dtype=bool)
+    openings = rng.integers(0, 60, (len(lengths), p))
+    for s, n in enumerate(lengths):
+        demand[s, :n] = rng.integers(-3, 40, n)
+        forecast[s, :n] = rng.uniform(-5, 50, n)
+        valid[s, :n] = True
+    total, lost, orders = rep.replay_grid_batch(demand, forecast, valid, openings, lead,
+                                                factor, *cost)
+    for s, n in enumerate(lengths):
+        t1, l1, o1 = rep.replay_grid(demand[s, :n], forecast[s, :n], openings[s], lead,
+                                     factor, *cost)
+        assert np.array_equal(lost[s], l1) and np.array_equal(orders[s], o1)
+        assert np.allclose(total[s], t1, rtol=1e-12, atol=1e-9)
