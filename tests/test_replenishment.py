@@ -104,13 +104,13 @@ def test_chunked_grid_equals_single_pass(spark, sf_small):
 
 
 @settings(max_examples=25, deadline=None)
-@given(lengths=st.lists(st.integers(1, 40), min_size=1, max_size=5), seed=st.integers(0, 10**6))
-def test_batched_grid_equals_per_series_grid(lengths, seed):
+@given(lengths=st.lists(st.integers(1, 40), min_size=1, max_size=5), seed=st.integers(0, 10**6),
+       cut=st.integers(1, 40))
+def test_batched_grid_equals_per_series_grid(lengths, seed, cut):
     rng = np.random.default_rng(seed)
     p = 6
     lead = rng.integers(1, 6, p)
     factor = rng.uniform(0.5, 3.0, p)
-    cost = [rng.uniform(0, 2, p) for _ in range(3)]
     width = max(lengths)
     demand = np.zeros((len(lengths), width), dtype="int64")
     forecast = np.zeros((len(lengths), width))
@@ -120,10 +120,36 @@ def test_batched_grid_equals_per_series_grid(lengths, seed):
         demand[s, :n] = rng.integers(-3, 40, n)
         forecast[s, :n] = rng.uniform(-5, 50, n)
         valid[s, :n] = True
-    total, lost, orders = rep.replay_grid_batch(demand, forecast, valid, openings, lead,
-                                                factor, *cost)
+    # Replay in two blocks of rows, carrying the state across the cut.
+    state = rep.GridState.opening(openings)
+    first = np.zeros(len(lengths), dtype="int64")
+    state = rep.replay_grid_batch(demand[:, :cut], forecast[:, :cut], valid[:, :cut], state,
+                                  first, lead, factor)
+    state = rep.replay_grid_batch(demand[:, cut:], forecast[:, cut:], valid[:, cut:], state,
+                                  first + cut, lead, factor)
+    ones = np.ones(p)
     for s, n in enumerate(lengths):
         t1, l1, o1 = rep.replay_grid(demand[s, :n], forecast[s, :n], openings[s], lead,
-                                     factor, *cost)
-        assert np.array_equal(lost[s], l1) and np.array_equal(orders[s], o1)
-        assert np.allclose(total[s], t1, rtol=1e-12, atol=1e-9)
+                                     factor, ones, ones, ones)
+        assert np.array_equal(state.lost_sum[s], l1) and np.array_equal(state.orders[s], o1)
+        total = state.stock_sum[s] + state.lost_sum[s] + state.orders[s]
+        assert np.allclose(total, t1, rtol=1e-12, atol=1e-9)
+
+
+def test_tiny_arrow_batches_give_the_same_replays(spark, sf_small):
+    from shelfwise.sources import tables
+    pos = jobs._position(spark, sf_small)
+    policies = tables.reorder_policies(spark, sf_small).where("policy_id < 140 or policy_id > 790")
+    key = ["store_id", "product_id", "policy_id"]
+    grid = rep.policy_grid(pos, policies).toPandas().sort_values(key).reset_index(drop=True)
+    ledger = (rep.replenishment_ledger(pos).toPandas()
+              .sort_values(["store_id", "product_id", "seq"]).reset_index(drop=True))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        small = rep.policy_grid(pos, policies).toPandas().sort_values(key).reset_index(drop=True)
+        small_ledger = (rep.replenishment_ledger(pos).toPandas()
+                        .sort_values(["store_id", "product_id", "seq"]).reset_index(drop=True))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert small.equals(grid)
+    assert small_ledger.equals(ledger)
