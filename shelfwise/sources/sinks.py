@@ -2,27 +2,40 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfwise.session import output_root
 
 
-def replace_table(df: DataFrame, name: str, output_dir: str | None = None,
-                  partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as table ``name``, replacing its earlier contents.
+def run_token() -> str:
+    """A fresh, sortable name for the output of one write."""
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+
+
+def replace_table(df: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
+    """Publish ``df`` as catalog table ``name``, replacing what it showed before.
 
-    The files live in ``output_dir/name`` (the session's warehouse folder by
-    default) and the table is registered in the catalog under ``name`` so SQL
-    tools can read it.  Returns the written table, read back, so later steps
-    start from stored data instead of re-running the lineage.
+    Each write goes to a new folder ``output_dir/name/<token>`` (the
+    session's warehouse folder by default); the external table ``name`` is
+    then repointed to it.  Readers see the old rows or the new ones, never a
+    half-written table, and no earlier files are deleted.  Returns the
+    written table, read back, so later steps start from stored data instead
+    of re-running the lineage.
     """
     spark = df.sparkSession
     root = (output_dir or output_root(spark)).rstrip("/")
-    writer = df.write.mode("overwrite").format("parquet").option("path", f"{root}/{name}")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    path = f"{root}/{name}/{run_token()}"
+    df.write.mode("errorifexists").parquet(path)
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"table {name} is {kind}; only external tables are replaced")
+        spark.sql(f"DROP TABLE `{name}`")
+    spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
 
 
@@ -39,12 +52,12 @@ CSV_OPTIONS = {
 
 
 def write_csv_folder(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with headed CSV text: one header line per file, no index.
+    """Write a new folder ``path`` of headed CSV text: one header line per file, no index.
 
     Nulls are written as empty fields, so reading back with the table's
     schema yields the same rows (an empty string also reads back as null).
     """
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -69,5 +82,10 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
-    """Replace a table of an external SQL database over JDBC."""
-    df.write.mode("overwrite").jdbc(url, table, properties=properties or {})
+    """Replace the rows of a table of an external SQL database over JDBC.
+
+    The table is emptied and refilled (``truncate``), keeping its definition,
+    indexes and grants.
+    """
+    (df.write.mode("overwrite").option("truncate", "true")
+     .jdbc(url, table, properties=properties or {}))

@@ -8,7 +8,10 @@ from tests.oracle import assert_same_rows, duck_connection
 
 
 def test_exports_round_trip(spark, folder, tmp_path):
-    out = export_jobs.export_results_csv(spark, folder, str(tmp_path / "exports"))
+    out = export_jobs.export_position_and_kpis(
+        inv.inventory_position(tables.store_daily(spark, folder),
+                               tables.demand_forecast(spark, folder)),
+        str(tmp_path / "exports"))
     counts = {r.output_name: r.row_count for r in out.collect()}
     con = duck_connection(folder)
     expected = {
@@ -33,10 +36,12 @@ def test_exports_round_trip(spark, folder, tmp_path):
         assert header.split(",") == schemas[name].fieldNames()
 
 
-def test_export_replaces_earlier_output(spark, sf_small, tmp_path):
+def test_each_export_run_gets_its_own_folder(spark, sf_small, tmp_path):
     target = str(tmp_path / "exports")
     first = {r.output_name: r.row_count for r in
              export_jobs.export_results_csv(spark, sf_small, target).collect()}
     again = {r.output_name: r.row_count for r in
              export_jobs.export_results_csv(spark, sf_small, target).collect()}
     assert first == again
+    runs = sorted(p.name for p in (tmp_path / "exports").iterdir())
+    assert len(runs) == 2 and runs[0] < runs[1]
