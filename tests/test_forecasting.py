@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators import forecasting as fc
 from shelfwise.plans import cleaning_sql
@@ -109,8 +110,6 @@ def test_fitted_accuracy_bounded_by_mean(spark, sf_small):
 
 
 def test_fitted_backtest_law(spark, sf_small):
-    from pyspark.sql import functions as F
-
     from shelfwise.operators import inventory as inv
     from shelfwise.operators import replenishment as rep
     from shelfwise.sources import tables
@@ -176,3 +175,29 @@ def test_no_series_fails_the_run(spark, sf_small):
     daily = tables.store_daily(spark, sf_small).limit(10)
     with pytest.raises(jobs.NoSeriesForecast):
         jobs.fitted_forecasts(daily, table="forecast_fitted_empty_check")
+
+
+def test_spark_fit_equals_numpy_fit(spark, sf_small):
+    from shelfwise.sources import tables
+    daily = tables.store_daily(spark, sf_small)
+    out = fc.fit_series(daily).toPandas()
+    rows = fc.qualifying_rows(daily).toPandas()
+    for (store, product), g in list(rows.groupby(["store_id", "product_id"]))[:4]:
+        days = fc._day_numbers(g["date"])
+        model = fc.fit_trend_seasonal(days, g["units_sold"].to_numpy(float))
+        mine = out[(out.store_id == store) & (out.product_id == product)]
+        expected = dict(zip(pd.to_datetime(g["date"]), model.predict(days)))
+        got = dict(zip(pd.to_datetime(mine["date"]), mine["forecast"]))
+        assert got.keys() == expected.keys()
+        for d, v in expected.items():
+            assert got[d] == pytest.approx(v, rel=1e-9, abs=1e-9)
+
+
+def test_weights_stand_for_repeated_rows():
+    days, _, y = _planted(n_days=200)
+    reps = np.random.default_rng(3).integers(1, 4, len(days))
+    full = fc.fit_trend_seasonal(np.repeat(days, reps), np.repeat(y, reps))
+    weighted = fc.fit_trend_seasonal(days, y, reps)
+    assert np.allclose(full.changepoints, weighted.changepoints)
+    assert full.weekly == weighted.weekly
+    assert np.allclose(full.predict(days), weighted.predict(days), rtol=1e-8, atol=1e-8)
