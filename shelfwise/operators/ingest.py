@@ -1,7 +1,7 @@
 """Upserts into partitioned tables without a table format that supports MERGE.
 
-A batch of incoming rows touches a few partitions (dates).  Those
-partitions are read back, combined with the batch by a deterministic rule
+A batch of incoming rows touches a few partitions (business or load
+months).  Those partitions are read back, combined with the batch by a deterministic rule
 (for example "latest version wins"), materialised by a reliable checkpoint,
 and written back with dynamic partition overwrite.  Untouched partitions
 are never read or rewritten.  Because every rule used here is idempotent,
@@ -44,7 +44,7 @@ def read_if_exists(spark: SparkSession, path: str,
 def touched_values(df: DataFrame, column: str, limit: int = 100_000) -> list:
     """Distinct partition values of a batch.
 
-    Partition values are dates (or similar calendar keys), bounded by the
+    Partition values are months (or similar calendar keys), bounded by the
     calendar, not by the data; the limit guards that assumption.
     """
     values = [r[0] for r in df.select(column).distinct().limit(limit + 1).collect()]
@@ -75,14 +75,13 @@ def merge_partitions(incoming: DataFrame, path: str, partition_col: str,
     # Reading and overwriting the same partitions: materialise first.
     merged = combine(rows).checkpoint(eager=True)
     # Rebalance lets AQE pack small partitions and split hot ones before the
-    # write, so each date gets a few right-sized files.
+    # write, so each partition gets a few right-sized files.
     (merged.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     return values
 
 
-
 # ---------------------------------------------------------------------------
 # The landing feed's upserted tables.
 
