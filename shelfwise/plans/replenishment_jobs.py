@@ -70,3 +70,10 @@ def policy_grid_chain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     policies = tables.reorder_policies(spark, data_dir)
     grid = rep.policy_grid(_position(spark, data_dir), policies)
     return rep.chain_totals(grid, policies)
+
+
+def cheapest_policy_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and lead time, the cheapest accepted policy in the backtest grid."""
+    policies = tables.reorder_policies(spark, data_dir)
+    grid = rep.policy_grid(_position(spark, data_dir), policies)
+    return rep.cheapest_by_lead_time(grid, policies)

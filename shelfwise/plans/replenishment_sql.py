@@ -134,3 +134,14 @@ FROM (
               WHEN initial_inventory < 0 THEN 'negative_opening_stock' END AS reason
   FROM reorder_policies)
 """
+
+CHEAPEST_POLICY_BY_LEAD_TIME_SQL = GRID_CTE + """
+SELECT store_id, product_id, lead_time_days, policy_id, total_cost, total_stockout,
+       orders_placed
+FROM (
+  SELECT g.*, p.lead_time_days,
+         row_number() OVER (PARTITION BY g.store_id, g.product_id, p.lead_time_days
+                            ORDER BY round(g.total_cost, 6), g.policy_id) AS rn
+  FROM grid g JOIN reorder_policies p ON p.policy_id = g.policy_id)
+WHERE rn = 1
+"""

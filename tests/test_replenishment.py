@@ -11,7 +11,8 @@ from shelfwise.plans import replenishment_sql as sql
 from tests.oracle import check_against_sql
 
 CASES = ["validate_policies", "replenishment_ledger", "replenishment_summary", "ledger_preview"]
-GRID_CASES = ["replenishment_policy_grid", "best_policy_per_series", "policy_grid_chain_totals"]
+GRID_CASES = ["replenishment_policy_grid", "best_policy_per_series", "policy_grid_chain_totals",
+              "cheapest_policy_by_lead_time"]
 
 
 @pytest.mark.parametrize("name", CASES)
