@@ -22,6 +22,20 @@ from shelfwise.session import checkpoint_dir
 #: monotonically_increasing_id keeps the record number in its low 33 bits.
 _RECORD_BITS = (1 << 33) - 1
 
+#: Target rows per range partition of a whole-table ordered scan.
+ROWS_PER_PARTITION = 1_000_000
+
+
+def scan_partitions(df: DataFrame, partitions: int | None = None) -> int:
+    """Range partitions for an ordered scan of ``df``: enough for about
+    ``ROWS_PER_PARTITION`` rows each, and at least the session's shuffle
+    partitions.  The row count of a plain table scan comes from file footers.
+    """
+    if partitions:
+        return int(partitions)
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(floor, -(-df.count() // ROWS_PER_PARTITION))
+
 
 def range_sorted(df: DataFrame, order: Sequence[Column], partitions: int | None = None,
                  split_copies: bool = True) -> DataFrame:
@@ -37,7 +51,7 @@ def range_sorted(df: DataFrame, order: Sequence[Column], partitions: int | None
     sort, so partition numbers and positions agree between the two and the
     shuffle runs once.  The checkpoint keeps the partitioning and order.
     """
-    n = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = scan_partitions(df, partitions)
     order = list(order)
     if split_copies:
         df = df.withColumn("_tie", F.monotonically_increasing_id())
@@ -76,7 +90,7 @@ def forward_fill_table(df: DataFrame, column: str, order: Sequence[Column],
     the last value of every earlier partition is carried in from the small
     per-partition summary.
     """
-    n = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = scan_partitions(df, partitions)
     s = range_sorted(df, order, n)
     local_name = "_local_fill"
 

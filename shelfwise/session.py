@@ -16,6 +16,7 @@ def build_session(app_name: str = "shelfwise", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.sql.requireAllClusterKeysForCoPartition", "false")
                .config("spark.ui.enabled", "false"))

@@ -46,7 +46,7 @@ REGION_DAILY_SCHEMA = T.StructType([T.StructField("date", T.DateType()),
 
 
 def feed_source(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                files_per_batch: int = 16) -> DataFrame:
+                files_per_batch: int = 1000) -> DataFrame:
     """The landing folder as a stream of raw rows with a declared schema."""
     return (spark.readStream.schema(FEED_SCHEMA)
             .option("pathGlobFilter", pattern)
@@ -103,7 +103,7 @@ def process_batch(batch: DataFrame, out: FeedTables, batch_id: int = 0) -> None:
 
 
 def run_feed_stream(spark: SparkSession, folder: str, out: FeedTables, checkpoint: str,
-                    pattern: str = "*.parquet", files_per_batch: int = 16) -> None:
+                    pattern: str = "*.parquet", files_per_batch: int = 1000) -> None:
     """Process every file available now, then stop; a later call resumes from
     the checkpoint and only reads files it has not committed."""
     query = (feed_source(spark, folder, pattern, files_per_batch).writeStream
