@@ -35,7 +35,7 @@ def replace_table(df: DataFrame, name: str, output_dir: str | None = None) -> Da
         if kind != "EXTERNAL":
             raise ValueError(f"table {name} is {kind}; only external tables are replaced")
         spark.sql(f"DROP TABLE `{name}`")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
     return spark.table(name)
 
 
