@@ -21,8 +21,8 @@ def replace_table(df: DataFrame, name: str, output_dir: str | None = None) -> Da
 
     Each write goes to a new folder ``output_dir/name/<token>`` (the
     session's warehouse folder by default); the external table ``name`` is
-    then repointed to it.  Readers see the old rows or the new ones, never a
-    half-written table, and no earlier files are deleted.  Returns the
+    then repointed to it.  A half-written table is never visible, and no
+    earlier files are deleted.  Returns the
     written table, read back, so later steps start from stored data instead
     of re-running the lineage.
     """
