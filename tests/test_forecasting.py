@@ -201,3 +201,14 @@ def test_weights_stand_for_repeated_rows():
     assert np.allclose(full.changepoints, weighted.changepoints)
     assert full.weekly == weighted.weekly
     assert np.allclose(full.predict(days), weighted.predict(days), rtol=1e-8, atol=1e-8)
+
+
+def test_a_failing_series_is_left_out():
+    # Made-up entries whose units cannot be read as numbers make the fit fail.
+    bad = pd.DataFrame({"date": pd.to_datetime(["2022-01-01", "2022-01-02"]).date,
+                        "units_sold": ["x", "y"], "n": [1, 1]})
+    assert fc._fit_dates(("S1", "P1"), bad).empty
+    good = pd.DataFrame({"date": pd.date_range("2022-01-01", periods=40).date,
+                         "units_sold": np.arange(40), "n": np.ones(40, dtype=int)})
+    out = fc._fit_dates(("S1", "P2"), good)
+    assert len(out) == 40 and np.isfinite(out["forecast"]).all()
