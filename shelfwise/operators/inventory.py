@@ -273,3 +273,27 @@ def forecast_bias_by_category(daily: DataFrame, forecasts: DataFrame) -> DataFra
                       "mean_abs_error",
                       (F.try_divide(F.col("_f"), F.col("_u").cast("double")) - 1)
                       .alias("bias_ratio"))
+
+
+def stockout_runs(position: DataFrame) -> DataFrame:
+    """Per series: stockout rows, runs of consecutive stockout rows, and the
+    longest run, in series order (``position`` needs ``seq``).
+
+    Classic gaps and islands: within a series, ``seq`` minus the row number
+    among its stockout rows is constant along a run.  Both windows are
+    partitioned by series; runs are then counted by aggregation.
+    """
+    keyed = position.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
+    out = keyed.where(F.col("stockout")).select(*SERIES_KEYS, "seq")
+    w = Window.partitionBy(*SERIES_KEYS).orderBy("seq")
+    runs = (out.withColumn("_run", F.col("seq") - F.row_number().over(w))
+            .groupBy(*SERIES_KEYS, "_run").agg(F.count(F.lit(1)).alias("_len")))
+    per_series = runs.groupBy(*SERIES_KEYS).agg(
+        F.sum("_len").alias("stockout_rows"), F.count(F.lit(1)).alias("stockout_runs"),
+        F.max("_len").alias("longest_run"))
+    series = keyed.select(*SERIES_KEYS).distinct()
+    return series.join(per_series, list(SERIES_KEYS), "left").select(
+        *SERIES_KEYS,
+        F.coalesce("stockout_rows", F.lit(0)).cast("long").alias("stockout_rows"),
+        F.coalesce("stockout_runs", F.lit(0)).cast("long").alias("stockout_runs"),
+        F.coalesce("longest_run", F.lit(0)).cast("long").alias("longest_run"))

@@ -122,3 +122,8 @@ def forecast_bias_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over- or under-forecasting of the external model per category and month."""
     return inv.forecast_bias_by_category(tables.store_daily(spark, data_dir),
                                          tables.demand_forecast(spark, data_dir))
+
+
+def stockout_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: how often and for how many consecutive rows it ran out of stock."""
+    return inv.stockout_runs(_position(spark, data_dir, keep=("seq",)))

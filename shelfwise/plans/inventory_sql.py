@@ -205,3 +205,27 @@ SELECT category, month, count(*) AS pairs, avg(forecast - u) AS mean_error,
        CASE WHEN sum(u) = 0 THEN NULL ELSE sum(forecast) / sum(u) - 1 END AS bias_ratio
 FROM pairs GROUP BY category, month
 """
+
+STOCKOUT_RUNS_SQL = f"""
+WITH {POSITION_CTE},
+keyed AS (SELECT * FROM position WHERE store_id IS NOT NULL AND product_id IS NOT NULL),
+runs AS (
+  SELECT store_id, product_id,
+         seq - row_number() OVER (PARTITION BY store_id, product_id ORDER BY seq) AS run
+  FROM keyed WHERE stockout
+),
+lengths AS (
+  SELECT store_id, product_id, run, count(*) AS len FROM runs GROUP BY ALL
+),
+per_series AS (
+  SELECT store_id, product_id, sum(len) AS stockout_rows, count(*) AS stockout_runs,
+         max(len) AS longest_run
+  FROM lengths GROUP BY ALL
+)
+SELECT s.store_id, s.product_id,
+       CAST(coalesce(p.stockout_rows, 0) AS BIGINT) AS stockout_rows,
+       CAST(coalesce(p.stockout_runs, 0) AS BIGINT) AS stockout_runs,
+       CAST(coalesce(p.longest_run, 0) AS BIGINT) AS longest_run
+FROM (SELECT DISTINCT store_id, product_id FROM keyed) s
+LEFT JOIN per_series p ON s.store_id = p.store_id AND s.product_id = p.product_id
+"""

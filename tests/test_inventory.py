@@ -21,6 +21,7 @@ CASES = [
     ("first_series_sample", sql.FIRST_SERIES_SAMPLE_SQL),
     ("forecast_lookup", sql.FORECAST_LOOKUP_SQL),
     ("forecast_bias_by_category", sql.FORECAST_BIAS_BY_CATEGORY_SQL),
+    ("stockout_runs", sql.STOCKOUT_RUNS_SQL),
 ]
 
 
