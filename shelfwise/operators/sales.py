@@ -93,3 +93,36 @@ def lost_sales_by_region(daily: DataFrame) -> DataFrame:
                       F.col("demand_units").cast("long"), F.col("lost_units").cast("long"),
                       F.try_divide(F.col("lost_units").cast("double"),
                                    F.col("demand_units").cast("double")).alias("lost_share"))
+
+
+#: Demand-pattern cut-offs of Syntetos and Boylan (2005): average demand
+#: interval 1.32 rows and squared coefficient of variation 0.49.
+ADI_CUTOFF = 1.32
+CV2_CUTOFF = 0.49
+
+
+def demand_classification(daily: DataFrame) -> DataFrame:
+    """Per series: how often and how evenly it sells, and its demand class.
+
+    ``adi`` is rows per row with positive units (the average demand
+    interval), ``cv2`` the squared coefficient of variation of the positive
+    quantities; the class is smooth, erratic, intermittent or lumpy by the
+    two cut-offs, or no_demand when nothing sold.  One aggregation per series.
+    """
+    rows = daily.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
+    units = zero_if_null("units_sold")
+    size = F.when(units > 0, units.cast("double"))
+    out = rows.groupBy(*SERIES_KEYS).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(size).alias("selling_rows"),
+        F.avg(size).alias("_mean"), F.stddev_pop(size).alias("_sd"))
+    adi = F.try_divide(F.col("rows").cast("double"), F.col("selling_rows").cast("double"))
+    cv2 = F.when(F.col("selling_rows") > 0, F.pow(F.col("_sd") / F.col("_mean"), 2))
+    cls = (F.when(F.col("selling_rows") == 0, F.lit("no_demand"))
+           .when((F.col("adi") < ADI_CUTOFF) & (F.col("cv2") < CV2_CUTOFF), F.lit("smooth"))
+           .when(F.col("adi") < ADI_CUTOFF, F.lit("erratic"))
+           .when(F.col("cv2") < CV2_CUTOFF, F.lit("intermittent"))
+           .otherwise(F.lit("lumpy")))
+    return (out.withColumns({"adi": adi, "cv2": cv2})
+            .select(*SERIES_KEYS, F.col("rows").cast("long"),
+                    F.col("selling_rows").cast("long"), "adi", "cv2",
+                    cls.alias("demand_class")))

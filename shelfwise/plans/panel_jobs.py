@@ -155,3 +155,8 @@ def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units of demand lost to short shelves per region and month."""
     return sales.lost_sales_by_region(_daily(spark, data_dir))
+
+
+def demand_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: demand interval, variability and smooth/erratic/intermittent/lumpy class."""
+    return sales.demand_classification(_daily(spark, data_dir))

@@ -275,3 +275,27 @@ SELECT region, month, count(*) AS rows, CAST(sum(u) AS BIGINT) AS demand_units,
        CASE WHEN sum(u) = 0 THEN NULL ELSE sum(l) / sum(u) END AS lost_share
 FROM r GROUP BY region, month
 """
+
+DEMAND_CLASSIFICATION_SQL = """
+WITH s AS (
+  SELECT store_id, product_id, count(*) AS rows,
+         count(CASE WHEN coalesce(units_sold, 0) > 0 THEN 1 END) AS selling_rows,
+         avg(CASE WHEN coalesce(units_sold, 0) > 0 THEN CAST(units_sold AS DOUBLE) END) AS m,
+         stddev_pop(CASE WHEN coalesce(units_sold, 0) > 0 THEN CAST(units_sold AS DOUBLE) END)
+           AS sd
+  FROM store_daily WHERE store_id IS NOT NULL AND product_id IS NOT NULL
+  GROUP BY store_id, product_id
+),
+c AS (
+  SELECT *, CASE WHEN selling_rows = 0 THEN NULL ELSE rows / selling_rows END AS adi,
+         CASE WHEN selling_rows > 0 THEN (sd / m) * (sd / m) END AS cv2
+  FROM s
+)
+SELECT store_id, product_id, rows, selling_rows, adi, cv2,
+       CASE WHEN selling_rows = 0 THEN 'no_demand'
+            WHEN adi < 1.32 AND cv2 < 0.49 THEN 'smooth'
+            WHEN adi < 1.32 THEN 'erratic'
+            WHEN cv2 < 0.49 THEN 'intermittent'
+            ELSE 'lumpy' END AS demand_class
+FROM c
+"""

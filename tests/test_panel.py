@@ -13,7 +13,7 @@ CASES = [
     "min_history_filter", "limit_series", "distinct_series", "preview_rows", "series_catalog",
     "future_dates", "duplicate_key_report", "table_overview", "missing_value_profile",
     "describe_numeric", "describe_categorical", "sales_distribution_by_weather",
-    "describe_series", "lost_sales_by_region",
+    "describe_series", "lost_sales_by_region", "demand_classification",
 ]
 
 
