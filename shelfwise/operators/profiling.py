@@ -73,8 +73,8 @@ def _describe_aggs() -> list[Column]:
 
 
 def _describe_select(keys: Sequence[str], date_columns: Sequence[str]) -> list[Column]:
-    std = F.when((F.col("count") >= 2) & ~F.col("column_name").isin(*date_columns or [""]),
-                 F.col("_std"))
+    is_date = F.col("column_name").isin(*date_columns) if date_columns else F.lit(False)
+    std = F.when((F.col("count") >= 2) & ~is_date, F.col("_std"))
     return [*keys, "column_name", F.col("count").cast("long"), "mean", std.alias("std"),
             "min", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
             F.col("_q")[2].alias("q75"), "max"]
