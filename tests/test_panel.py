@@ -33,9 +33,9 @@ def _rank_ok(values, value, p, tol):
     return bool(ranks) and min(abs(r - target) for r in ranks) <= tol * n
 
 
-def test_approx_quantiles_are_close_in_rank(spark, sf_small):
-    got = jobs.approx_sales_quantiles_by_weather(spark, sf_small).collect()
-    con = duck_connection(sf_small)
+def test_approx_quantiles_are_close_in_rank(spark, folder):
+    got = jobs.approx_sales_quantiles_by_weather(spark, folder).collect()
+    con = duck_connection(folder)
     for row in got:
         vals = [r[0] for r in con.execute(
             "SELECT units_sold FROM store_daily WHERE weather = ? AND units_sold IS NOT NULL",
@@ -46,9 +46,9 @@ def test_approx_quantiles_are_close_in_rank(spark, sf_small):
             assert _rank_ok(vals, v, p, 0.01)
 
 
-def test_approx_describe_is_exact_where_promised(spark, sf_small):
-    got = {r.column_name: r for r in jobs.approx_describe_numeric(spark, sf_small).collect()}
-    con = duck_connection(sf_small)
+def test_approx_describe_is_exact_where_promised(spark, folder):
+    got = {r.column_name: r for r in jobs.approx_describe_numeric(spark, folder).collect()}
+    con = duck_connection(folder)
     for c in ("units_sold", "inventory_level", "price"):
         vals = [r[0] for r in con.execute(
             f"SELECT CAST({c} AS DOUBLE) FROM store_daily WHERE {c} IS NOT NULL").fetchall()]
@@ -61,9 +61,9 @@ def test_approx_describe_is_exact_where_promised(spark, sf_small):
             assert _rank_ok(vals, v, p, 0.01)
 
 
-def test_approx_series_count(spark, sf_small):
-    got = jobs.approx_series_count_by_region(spark, sf_small).toPandas()
-    exact = duck_connection(sf_small).execute("""
+def test_approx_series_count(spark, folder):
+    got = jobs.approx_series_count_by_region(spark, folder).toPandas()
+    exact = duck_connection(folder).execute("""
         SELECT region, count(*) AS rows,
                count(DISTINCT CASE WHEN store_id IS NOT NULL AND product_id IS NOT NULL
                                    THEN store_id || chr(0) || product_id END) AS n
