@@ -82,9 +82,9 @@ def test_forecast_series_laws(spark, folder):
         assert mse <= 1.01 * base + 1e-9
 
 
-def test_forecast_total_laws(spark, sf_small):
-    out = jobs.forecast_total(spark, sf_small).toPandas().sort_values("date")
-    totals = duck_connection(sf_small).execute(
+def test_forecast_total_laws(spark, folder):
+    out = jobs.forecast_total(spark, folder).toPandas().sort_values("date")
+    totals = duck_connection(folder).execute(
         "SELECT date, sum(coalesce(units_sold, 0)) AS y FROM store_daily "
         "WHERE date IS NOT NULL GROUP BY date ORDER BY date").df()
     assert len(out) == len(totals) + 30
