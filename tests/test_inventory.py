@@ -44,6 +44,7 @@ def test_series_copartitioning_saves_a_shuffle(spark, sf_small):
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "true")
         plain = inv.kpi_by_product(inv.inventory_position(daily, fc))
         n_plain, rows = _exchanges(plain), plain.toPandas()
         spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
