@@ -116,16 +116,20 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, shortest: int = SHOR
                         F.xxhash64(F.lit(1), "line").alias("h2"))
     keyed = rows.select(F.xxhash64("line").alias("h1"), F.struct("doc_id", "place", "version")
                         .alias("at"), F.xxhash64(F.lit(1), "line").alias("h2"),
+                        F.length("line").alias("size"),
                         index_keys(F.col("line"), edits).alias("held"),
                         probe_keys(F.col("line"), edits).alias("asked"))
     # equal lines have equal keys: any of them will do
     classes = keyed.groupBy(*own).agg(F.min("at").alias("at"), F.count(F.lit(1)).alias("n"),
+                                      F.any_value("size").alias("size"),
                                       F.any_value("held").alias("held"),
                                       F.any_value("asked").alias("asked")).checkpoint()
 
-    held = classes.select(F.explode("held").alias("key"), F.col("h1").alias("a"))
-    asked = classes.select(F.explode("asked").alias("key"), F.col("h1").alias("b"))
-    pairs = (held.join(asked, "key").where("a != b")
+    held = classes.select(F.explode("held").alias("key"), F.col("h1").alias("a"), "size")
+    asked = classes.select(F.explode("asked").alias("key"), F.col("h1").alias("b"),
+                           F.col("size").alias("longer"))
+    # lines of one length find each other both ways: once is enough
+    pairs = (held.join(asked, "key").where("size < longer or a < b")
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     pairs = pairs.checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("h1")).distinct()
