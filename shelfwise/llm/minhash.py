@@ -171,66 +171,76 @@ def open_members(members: DataFrame) -> DataFrame:
     return members.join(mains, "band").where(F.col("component") != F.col("main"))
 
 
-def outside_pairs(apart: DataFrame, similarity: int) -> DataFrame:
-    """Distinct pairs of one band that both lie outside its largest component."""
-    other = apart.select("band", F.col("node").alias("b"), F.col("n").alias("m"),
-                         F.col("component").alias("other"))
-    return (apart.join(other, "band")
-            .where((F.col("node") < F.col("b")) & (F.col("component") != F.col("other"))
-                   & (F.least("n", "m") * 100 >= F.greatest("n", "m") * similarity))
-            .select(F.col("node").alias("a"), "b").distinct())
-
-
-def links_to_components(apart: DataFrame, labels: DataFrame, sets: DataFrame,
-                        similarity: int) -> DataFrame:
-    """A confirmed link from each class in ``apart`` to its bands' largest components.
-
-    One link joins two components, so the search for it stops at the first.
-    Components are read in blocks of bounded size; signatures choose the
-    members whose full sets are compared, the most alike first.
-    """
-    asked = apart.select(F.col("main").alias("component"), "node").distinct().join(sets, "node")
-    held = labels.join(asked.select("component").distinct(), "component").join(sets, "node")
+def links_in_blocks(asked: DataFrame, held: DataFrame, similarity: int) -> DataFrame:
+    """Confirmed links between rows of one ``key`` that join different components.
 
+    Both tables hold ``key, node, component, grams, low``.  They are read in
+    blocks of bounded size, so no pair becomes a row before it is confirmed.
+    Signatures choose whose full sets are compared, the most alike first, and
+    one link from a class to a component is enough.
+    """
     def blocks(rows: DataFrame, name: str) -> DataFrame:
-        total = rows.groupBy("component").agg(
+        total = rows.groupBy("key").agg(
             F.ceil(F.sum(F.size("grams") + 64) / BLOCK_GRAMS).alias("blocks"))
-        return (rows.join(total, "component")
-                .groupBy("component", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
-                .agg(F.collect_list(F.struct("node", "grams", "low")).alias(name))
-                .select("component", name))
+        return (rows.join(total, "key")
+                .groupBy("key", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+                .agg(F.collect_list(F.struct("node", "component", "grams", "low")).alias(name))
+                .select("key", name))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def fields(cell):
             v = cell.values
-            low = np.frombuffer(b"".join(v.field(2).to_pylist()), np.uint8)
-            return v.field(0).to_pylist(), v.field(1), low.reshape(len(v), -1)
+            low = np.frombuffer(b"".join(v.field(3).to_pylist()), np.uint8)
+            return (v.field(0).to_pylist(), v.field(1).to_pylist(), v.field(2),
+                    low.reshape(len(v), -1))
 
         for batch in batches:
             found = []
             for asked_cell, held_cell in zip(batch.column(0), batch.column(1), strict=True):
-                (x, gx, lx), (y, gy, ly) = fields(asked_cell), fields(held_cell)
+                (x, cx, gx, lx), (y, cy, gy, ly) = fields(asked_cell), fields(held_cell)
                 members = [g.values.to_numpy() for g in gy]
                 sizes = np.array([len(m) for m in members])
-                for node, grams, sig in zip(x, gx, lx, strict=True):
+                for node, component, grams, sig in zip(x, cx, gx, lx, strict=True):
+                    joined = {component}
                     own = grams.values.to_numpy()
                     alike = (ly == sig).mean(axis=1)
                     fits = np.minimum(sizes, len(own)) * 100 >= np.maximum(
                         sizes, len(own)) * similarity
                     near = np.flatnonzero(fits & (alike >= similarity / 100 - SLACK))
                     for i in near[np.argsort(-alike[near])]:
+                        if cy[i] in joined:
+                            continue
                         shared = len(np.intersect1d(own, members[i], assume_unique=True))
                         if shared * 100 >= (len(own) + sizes[i] - shared) * similarity:
                             found.append((node, y[i]))
-                            break
+                            joined.add(cy[i])
             links = np.array(found, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])],
                                              names=["a", "b"])
 
-    return (blocks(asked, "asked").join(blocks(held, "held"), "component")
+    return (blocks(asked, "asked").join(blocks(held, "held"), "key")
             .select("asked", "held").mapInArrow(search, "a long, b long"))
 
 
+def remaining_links(members: DataFrame, labels: DataFrame, sets: DataFrame,
+                    similarity: int) -> DataFrame:
+    """Links between all members that share a band but still no component.
+
+    Every such pair has a side outside the band's largest component.  Those
+    are compared with that component, and with each other inside the band.
+    """
+    apart = open_members(members).checkpoint()
+    asked = (apart.select(F.col("main").alias("key"), "node", "component").distinct()
+             .join(sets, "node"))
+    held = (labels.withColumn("key", F.col("component"))
+            .join(asked.select("key").distinct(), "key").join(sets, "node"))
+    outside = apart.select(F.col("band").alias("key"), "node", "component")
+    several = outside.groupBy("key").agg(F.count_distinct("component").alias("c")).where("c > 1")
+    outside = outside.join(several.select("key"), "key").join(sets, "node")
+    return (links_in_blocks(asked, held, similarity)
+            .union(links_in_blocks(outside, outside, similarity)))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -266,9 +276,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> Da
         labels = (sets.select("node").join(connected_components(links), "node", "left")
                   .select("node", F.coalesce("component", "node").alias("component")))
         members = bands.join(labels, "node")
-    apart = open_members(members).checkpoint()
-    links = (links.union(confirmed(outside_pairs(apart, similarity), sets, similarity))
-             .union(links_to_components(apart, labels, sets, similarity))).checkpoint()
+    links = links.union(remaining_links(members, labels, sets, similarity)).checkpoint()
     return _labelled(drawn, classes, links)
 
 
