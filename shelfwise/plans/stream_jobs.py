@@ -1,8 +1,7 @@
 """Streaming jobs over the landing feed.
 
-All four share one streaming query per feed (one checkpoint, one set of
-tables): running any of them processes the files not yet committed and
-then reads its own table.
+Each job keeps a checkpoint and tables of its own, so all of them can run at
+once: it processes the files it has not committed yet and reads its table.
 """
 
 from __future__ import annotations
@@ -11,35 +10,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.ingest import FeedTables, current_rows
 from shelfwise.plans.cleaning_jobs import feed_state_root
+from shelfwise.sources.tables import table_path
 from shelfwise.streaming import feed_stream as fs
 
 FEED_PATTERN = "inventory_feed*.parquet"
 
 
-def _run(spark: SparkSession, data_dir: str) -> FeedTables:
-    tables = FeedTables(feed_state_root(spark, data_dir) + "/stream")
+def feed_location(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The folder to stream and the names of its files.
+
+    A feed stored as a folder of part files is streamed itself; otherwise the
+    feed's files lie beside other tables and are told by their name.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "inventory_feed"))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return path.toString(), "*.parquet"
+    return data_dir, FEED_PATTERN
+
+
+def _run(spark: SparkSession, data_dir: str, job: str) -> FeedTables:
+    tables = FeedTables(f"{feed_state_root(spark, data_dir)}/stream-{job}")
     # The stream's progress lives beside the tables it updates, so the two
     # always describe the same state.
     checkpoint = f"{tables.root}/_checkpoint"
-    fs.run_feed_stream(spark, data_dir, tables, checkpoint, pattern=FEED_PATTERN)
+    folder, pattern = feed_location(spark, data_dir)
+    fs.run_feed_stream(spark, folder, tables, checkpoint, pattern=pattern)
     return tables
 
 
 def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing feed into its clean table, latest version per key."""
-    return current_rows(spark, _run(spark, data_dir))
+    return current_rows(spark, _run(spark, data_dir, "ingest"))
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain-wide units per date over the current version of every key."""
-    return fs.daily_totals(spark, _run(spark, data_dir))
+    return fs.daily_totals(spark, _run(spark, data_dir, "daily"))
 
 
 def stream_stockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct alert for a feed row selling more than its opening stock."""
-    return fs.stockout_alerts(spark, _run(spark, data_dir))
+    return fs.stockout_alerts(spark, _run(spark, data_dir, "alerts"))
 
 
 def stream_region_stockout_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and stockout rate per region over the current version of every key."""
-    return fs.region_stockout_rate(spark, _run(spark, data_dir))
+    return fs.region_stockout_rate(spark, _run(spark, data_dir, "regions"))
