@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.session import checkpoint_dir
+from shelfwise.llm.tables import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,20 +14,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass takes the smallest label among a node's neighbours and then the
     label of that label, so long chains shrink by half.  Labels are minima, so
     a hub's neighbours are combined before the shuffle.  Every pass is
-    checkpointed in the shared folder.
+    stored in the shared folder.
     """
-    checkpoint_dir(links.sparkSession)
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = (both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
-              .select("node", F.least("node", "m").alias("component"))).checkpoint()
+    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
+                    .select("node", F.least("node", "m").alias("component")))
     while True:
         near = (both.join(labels, both["b"] == labels["node"]).groupBy("a")
                 .agg(F.min("component").alias("near")))
         lower = labels.join(near, labels["node"] == near["a"]).select(
             "node", F.least("component", "near").alias("via"), F.col("component").alias("old"))
         jump = labels.select(F.col("node").alias("at"), F.col("component").alias("on"))
-        new = (lower.join(jump, lower["via"] == jump["at"], "left")
-               .select("node", F.least("via", "on").alias("component"), "old")).checkpoint()
+        new = stored(lower.join(jump, lower["via"] == jump["at"], "left")
+                     .select("node", F.least("via", "on").alias("component"), "old"))
         labels = new.select("node", "component")
         if new.where(F.col("component") < F.col("old")).isEmpty():
             return labels

@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.tables import documents, texts
-from shelfwise.session import checkpoint_dir
+from shelfwise.llm.tables import documents, stored, texts
 
 #: Places of the two permutations.
 PLACES = 1 << 20
@@ -229,7 +228,7 @@ def remaining_links(members: DataFrame, labels: DataFrame, sets: DataFrame,
     Every such pair has a side outside the band's largest component.  Those
     are compared with that component, and with each other inside the band.
     """
-    apart = open_members(members).checkpoint()
+    apart = stored(open_members(members))
     asked = (apart.select(F.col("main").alias("key"), "node", "component").distinct()
              .join(sets, "node"))
     held = (labels.withColumn("key", F.col("component"))
@@ -251,32 +250,31 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> Da
     Repeated rows are copies of each other.  An empty table gives an empty
     result.
     """
-    checkpoint_dir(docs.sparkSession)
-    drawn = sketches(docs, words).checkpoint()
-    classes = (drawn.where("n_shingles > 0").groupBy("digest")
-               .agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n"),
-                    F.first("bands").alias("bands"), F.first("low").alias("low"))
-               .withColumn("node", F.monotonically_increasing_id())).checkpoint()
+    drawn = stored(sketches(docs, words))
+    classes = stored(drawn.where("n_shingles > 0").groupBy("digest")
+                     .agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n"),
+                          F.first("bands").alias("bands"), F.first("low").alias("low"))
+                     .withColumn("node", F.monotonically_increasing_id()))
     bands = classes.select("node", "n", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("band")
-    bands = bands.join(shared, "band").checkpoint()
+    bands = stored(bands.join(shared, "band"))
 
     met = bands.select("node").distinct().join(classes.select("node", "first", "digest"), "node")
     source = texts(docs).join(met.withColumnRenamed("first", "doc_id"), "doc_id")
-    sets = (shingle_sets(source.select("node", "text"), words).join(
+    sets = stored(shingle_sets(source.select("node", "text"), words).join(
         classes.select("node", "n", "low"), "node").where(F.size("grams") == F.col("n"))
-        .dropDuplicates(["node"]).select("node", "grams", "low")).checkpoint()
+        .dropDuplicates(["node"]).select("node", "grams", "low"))
 
     members = bands.withColumn("component", F.col("node"))
     labels = sets.select("node", F.col("node").alias("component"))
     links = None
     for turn in range(PIVOT_PASSES):
-        found = confirmed(pivot_pairs(members, turn, similarity), sets, similarity).checkpoint()
+        found = stored(confirmed(pivot_pairs(members, turn, similarity), sets, similarity))
         links = found if links is None else links.union(found)
         labels = (sets.select("node").join(connected_components(links), "node", "left")
                   .select("node", F.coalesce("component", "node").alias("component")))
         members = bands.join(labels, "node")
-    links = links.union(remaining_links(members, labels, sets, similarity)).checkpoint()
+    links = stored(links.union(remaining_links(members, labels, sets, similarity)))
     return _labelled(drawn, classes, links)
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.session import checkpoint_dir
 from shelfwise.sources.tables import read_table
 
 
@@ -16,3 +19,15 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` alone, a null text as the empty one."""
     return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a new table in the shared checkpoint folder and read back.
+
+    This cuts the lineage as a checkpoint does.  The files' sizes also let
+    Spark choose joins, and read a small table in few tasks.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
