@@ -30,3 +30,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = new.select("node", "component")
         if new.where(F.col("component") < F.col("old")).isEmpty():
             return labels
+
+
+def merged_components(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels(node, component)`` after joining the components that ``links(a, b)`` connect.
+
+    Only links between different components are followed, with each
+    component as a single node.
+    """
+    left = labels.select(F.col("node").alias("a"), F.col("component").alias("ca"))
+    right = labels.select(F.col("node").alias("b"), F.col("component").alias("cb"))
+    between = stored(links.join(left, "a").join(right, "b").where("ca != cb")
+                     .select(F.col("ca").alias("a"), F.col("cb").alias("b")).distinct())
+    joined = connected_components(between).select(
+        F.col("node").alias("component"), F.col("component").alias("lowest"))
+    return stored(labels.join(joined, "component", "left")
+                  .select("node", F.coalesce("lowest", "component").alias("component")))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.components import connected_components
+from shelfwise.llm.components import merged_components
 from shelfwise.llm.tables import documents, stored, texts
 
 #: Places of the two permutations.
@@ -267,25 +267,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> Da
 
     members = bands.withColumn("component", F.col("node"))
     labels = sets.select("node", F.col("node").alias("component"))
-    links = None
     for turn in range(PIVOT_PASSES):
-        found = stored(confirmed(pivot_pairs(members, turn, similarity), sets, similarity))
-        links = found if links is None else links.union(found)
-        labels = (sets.select("node").join(connected_components(links), "node", "left")
-                  .select("node", F.coalesce("component", "node").alias("component")))
+        found = confirmed(pivot_pairs(members, turn, similarity), sets, similarity)
+        labels = merged_components(labels, found)
         members = bands.join(labels, "node")
-    links = stored(links.union(remaining_links(members, labels, sets, similarity)))
-    return _labelled(drawn, classes, links)
+    labels = merged_components(labels, remaining_links(members, labels, sets, similarity))
+    return _labelled(drawn, classes, labels)
 
 
-def _labelled(drawn: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
+def _labelled(drawn: DataFrame, classes: DataFrame, labels: DataFrame) -> DataFrame:
     """Give each document the smallest doc_id of its class's component."""
-    named = classes.join(connected_components(links), "node", "left").select(
+    named = classes.join(labels, "node", "left").select(
         "digest", "first", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    labels = named.join(least, "component").select("digest", "component_id")
+    named = named.join(least, "component").select("digest", "component_id")
     own = F.coalesce("component_id", "doc_id")
-    return drawn.join(labels, "digest", "left").select(
+    return drawn.join(named, "digest", "left").select(
         "doc_id", "n_shingles", own.alias("component_id"), (F.col("doc_id") == own).alias("kept"))
 
 
