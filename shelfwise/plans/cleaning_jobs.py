@@ -15,7 +15,7 @@ from shelfwise.sources.sinks import replace_table
 CLEAN_TABLE = "retail_clean"
 PARTNER_CLEAN_TABLE = "partner_clean"
 PARTNER_COLUMNS_TABLE = "partner_feed_columns"
-FEED_LAYOUT = "layout-2"
+FEED_LAYOUT = "layout-3"
 
 
 def feed_state_root(spark: SparkSession, data_dir: str, root: str | None = None) -> str:

@@ -32,7 +32,6 @@ from shelfwise.operators.ingest import (LATEST_SCHEMA, FeedTables, merge_partiti
                                         month_of, read_if_exists, upsert_feed_batch)
 from shelfwise.operators import cleaning
 from shelfwise.schemas import FEED_SCHEMA
-from shelfwise.session import checkpoint_dir
 
 ALERT_COLUMNS = ("date", "store_id", "product_id", "units_sold", "inventory_level", "loaded_at")
 ALERT_SCHEMA = T.StructType([LATEST_SCHEMA[c] for c in ALERT_COLUMNS]
@@ -54,19 +53,41 @@ def feed_source(spark: SparkSession, folder: str, pattern: str = "*.parquet",
             .parquet(folder))
 
 
+def rollup_versions(spark: SparkSession, path: str) -> tuple[str | None, str]:
+    """The newest complete version of a rollup, if any, and the folder for the next one."""
+    Path = spark._jvm.org.apache.hadoop.fs.Path
+    root = Path(path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [f.getPath() for f in files.listStatus(root)] if files.exists(root) else []
+    found.sort(key=lambda p: p.getName(), reverse=True)
+    complete = next((p.toString() for p in found if files.exists(Path(p, "_SUCCESS"))), None)
+    last = int(found[0].getName().removeprefix("v")) if found else 0
+    return complete, f"{path}/v{last + 1:012d}"
+
+
 def replace_rollup(fresh: DataFrame, path: str, schema: T.StructType, months: list) -> None:
     """Replace the rows of ``months`` in a small per-date rollup table.
 
     A rollup has at most one row per date (and region): its size follows the
-    calendar, not the data, so it is rewritten whole, after a checkpoint
-    because it is read and overwritten in the same step.
+    calendar, not the data, so each change writes it whole as a new version.
+    Readers take the newest complete version, so a write cut short loses
+    nothing.
     """
-    old = read_if_exists(fresh.sparkSession, path, schema)
+    current, target = rollup_versions(fresh.sparkSession, path)
     rows = fresh.select(*schema.fieldNames())
-    if old is not None:
-        rows = old.where(~month_of(F.col("date")).isin(months)).unionByName(rows)
-    checkpoint_dir(fresh.sparkSession)
-    rows.coalesce(1).checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    if current is not None:
+        old = fresh.sparkSession.read.schema(schema).parquet(current)
+        kept = F.coalesce(~month_of(F.col("date")).isin(months), F.lit(True))
+        rows = old.where(kept).unionByName(rows)
+    rows.repartition(1).write.parquet(target)
+
+
+def read_rollup(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest complete version of a rollup; empty before the first one."""
+    current, _ = rollup_versions(spark, path)
+    if current is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(current)
 
 
 def process_batch(batch: DataFrame, out: FeedTables, batch_id: int = 0) -> None:
@@ -88,10 +109,10 @@ def process_batch(batch: DataFrame, out: FeedTables, batch_id: int = 0) -> None:
             daily = current.groupBy("date").agg(F.sum("units_sold").cast("long")
                                                  .alias("units_sold"))
             replace_rollup(daily, out.daily_sales, DAILY_SCHEMA, months)
-            updates = (spark.read.schema(DAILY_SCHEMA).parquet(out.daily_sales)
+            updates = (read_rollup(spark, out.daily_sales, DAILY_SCHEMA)
                        .join(changed, "date", "left_semi")
                        .withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
-            (updates.coalesce(1).write.mode("overwrite")
+            (updates.repartition(1).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(out.daily_sales_updates))
             regions = (current.where(F.col("region").isNotNull()).groupBy("date", "region")
@@ -121,7 +142,7 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def daily_totals(spark: SparkSession, out: FeedTables) -> DataFrame:
     """Units sold per date over the current version of every key."""
-    return _read(spark, out.daily_sales, DAILY_SCHEMA)
+    return read_rollup(spark, out.daily_sales, DAILY_SCHEMA)
 
 
 def daily_sales_updates(spark: SparkSession, out: FeedTables) -> DataFrame:
@@ -137,7 +158,7 @@ def stockout_alerts(spark: SparkSession, out: FeedTables) -> DataFrame:
 
 def region_stockout_rate(spark: SparkSession, out: FeedTables) -> DataFrame:
     """Rows and stockout rate per region over the current version of every key."""
-    df = _read(spark, out.region_daily, REGION_DAILY_SCHEMA)
+    df = read_rollup(spark, out.region_daily, REGION_DAILY_SCHEMA)
     agg = df.groupBy("region").agg(F.sum("rows").alias("rows"),
                                    F.sum("stockouts").alias("_stockouts"))
     return agg.select("region", F.col("rows").cast("long"),

@@ -74,3 +74,18 @@ def test_replayed_batch_changes_nothing(spark, sf_small, tmp_path):
     fs.process_batch(raw, out)
     assert_same_rows(current_rows(spark, out).toPandas(), first)
     assert fs.stockout_alerts(spark, out).count() == alerts
+
+
+def test_rollup_write_cut_short_loses_nothing(spark, sf_small, tmp_path):
+    raw = tables.inventory_feed_text(spark, sf_small)
+    out = FeedTables(str(tmp_path / "state"))
+    fs.process_batch(raw, out)
+    totals = fs.daily_totals(spark, out).toPandas()
+    rates = fs.region_stockout_rate(spark, out).toPandas()
+    for path in (out.daily_sales, out.region_daily):
+        _, unfinished = fs.rollup_versions(spark, path)
+        (tmp_path / unfinished / "_temporary").mkdir(parents=True)
+    assert_same_rows(fs.daily_totals(spark, out).toPandas(), totals)
+    fs.process_batch(raw.limit(50), out)  # a part of the batch comes again
+    assert_same_rows(fs.daily_totals(spark, out).toPandas(), totals)
+    assert_same_rows(fs.region_stockout_rate(spark, out).toPandas(), rates)
