@@ -3,7 +3,8 @@
 A line within ``t`` edits of another shares one of its ``t + 1`` segments
 unchanged, at nearly the same place.  Distinct lines are indexed by their
 segments and lengths, longer lines probe the few substrings that could match,
-and candidates are verified with a banded bit-parallel edit distance.
+and candidates are verified with a banded bit-parallel edit distance.  Short
+lines repeat only their exact copies, as few edits make another phrase of them.
 Everything runs as DataFrame functions.
 """
 
@@ -17,30 +18,47 @@ from pyspark.sql import functions as F
 from shelfwise.llm.tables import documents
 
 #: Edits between lines that count as repeats.
-MAX_EDITS = 1
+MAX_EDITS = 3
 
-#: Shorter lines, in characters, are common phrases and are always kept.
+#: Characters from which a line also repeats lines that differ by edits.
 SHORTEST = 25
 
+#: Lengths that share their keys, so that most substrings are looked up once for all of them.
+LENGTHS = 16
+
 LINE_BREAK = "\n"
 
+#: Found in every text that is not blank.
+VISIBLE = r"\S"
+
 
-def segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
+def segment(length: Column, i: Column, parts: int) -> tuple[Column, Column]:
     """Start (from 0) and length of segment ``i`` when a line is cut into even parts."""
     base, short = F.floor(length / parts), F.lit(parts) - length % parts
-    return (base * i + F.greatest(F.lit(0), F.lit(i) - short),
-            base + (F.lit(i) >= short).cast("int"))
+    return base * i + F.greatest(F.lit(0), i - short), base + (i >= short).cast("int")
+
 
+def _keys(line: Column, parts: int, places: list[tuple[int, int, int]]) -> Column:
+    """A key for each ``(less, i, shift)``: segment ``i`` of a line ``less`` characters shorter.
+
+    The places are an array that one small function runs over, since code
+    written out for each of them grows too large to be compiled.
+    """
+    def key(length: Column, place: Column) -> Column:
+        shorter = length - place["less"]
+        start, size = segment(shorter, place["i"], parts)
+        return F.xxhash64(F.floor(shorter / LENGTHS).cast("int"), place["i"], line.substr(
+            (start + place["shift"] + 1).cast("int"), size.cast("int")))
 
-def _key(line: Column, length: Column, i: int, parts: int, shift: int = 0) -> Column:
-    start, size = segment(length, i, parts)
-    return F.xxhash64(length.cast("int"), F.lit(i),
-                      line.substr((start + shift + 1).cast("int"), size.cast("int")))
+    table = F.array(*[F.struct(F.lit(less).alias("less"), F.lit(i).alias("i"),
+                               F.lit(shift).alias("shift")) for less, i, shift in places])
+    return F.get(F.transform(F.array(F.length(line)), lambda length: F.transform(
+        table, lambda place: key(length, place))), F.lit(0))
 
 
 def index_keys(line: Column, edits: int) -> Column:
     """One key for each segment of a line."""
-    return F.array(*[_key(line, F.length(line), i, edits + 1) for i in range(edits + 1)])
+    return _keys(line, edits + 1, [(0, i, 0) for i in range(edits + 1)])
 
 
 def probe_keys(line: Column, edits: int) -> Column:
@@ -49,13 +67,9 @@ def probe_keys(line: Column, edits: int) -> Column:
     A segment can only have moved by as many places as edits lie before it,
     and the edits after it must still make up the rest of the difference.
     """
-    keys = []
-    for less in range(edits + 1):
-        for i in range(edits + 1):
-            after = edits - i
-            keys += [_key(line, F.length(line) - less, i, edits + 1, shift)
-                     for shift in range(max(-i, less - after), min(i, less + after) + 1)]
-    return F.array_distinct(F.array(*keys))
+    places = [(less, i, shift) for less in range(edits + 1) for i in range(edits + 1)
+              for shift in range(max(-i, less - edits + i), min(i, less + edits - i) + 1)]
+    return F.array_distinct(_keys(line, edits + 1, places))
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -105,20 +119,22 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, shortest: int = SHOR
 
     ``version`` is a hash of the text, which tells rows with one id apart;
     ``place`` counts the document's lines from 0, and ``first_doc`` holds the
-    earlier line.  Lines are ordered by ``doc_id``, then place.
+    earlier line.  Lines are ordered by ``doc_id``, then place.  Those of less
+    than ``shortest`` characters repeat exact copies only, and blank ones nothing.
     """
-    rows = docs.where(F.length("text") >= shortest).select(
+    rows = docs.select(
         "doc_id", F.xxhash64("text").alias("version"),
         F.posexplode(F.split("text", LINE_BREAK)).alias("place", "line")
-    ).where(F.length("line") >= shortest)
+    ).where(F.col("line").rlike(VISIBLE))
+    long = F.length("line") >= shortest
     own = ["h1", "h2"]
     lines = rows.select("doc_id", "version", "place", F.xxhash64("line").alias("h1"),
                         F.xxhash64(F.lit(1), "line").alias("h2"))
     keyed = rows.select(F.xxhash64("line").alias("h1"), F.struct("doc_id", "place", "version")
                         .alias("at"), F.xxhash64(F.lit(1), "line").alias("h2"),
                         F.length("line").alias("size"),
-                        index_keys(F.col("line"), edits).alias("held"),
-                        probe_keys(F.col("line"), edits).alias("asked"))
+                        F.when(long, index_keys(F.col("line"), edits)).alias("held"),
+                        F.when(long, probe_keys(F.col("line"), edits)).alias("asked"))
     # equal lines have equal keys: any of them will do
     classes = keyed.groupBy(*own).agg(F.min("at").alias("at"), F.count(F.lit(1)).alias("n"),
                                       F.any_value("size").alias("size"),
@@ -129,7 +145,9 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, shortest: int = SHOR
     asked = classes.select(F.explode("asked").alias("key"), F.col("h1").alias("b"),
                            F.col("size").alias("longer"))
     # lines of one length find each other both ways: once is enough
-    pairs = (held.join(asked, "key").where("size < longer or a < b")
+    pairs = (held.join(asked, "key")
+             .where((F.col("longer") - F.col("size")).between(0, edits)
+                    & ((F.col("size") < F.col("longer")) | (F.col("a") < F.col("b"))))
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     pairs = pairs.checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("h1")).distinct()
@@ -180,7 +198,7 @@ def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
         F.array_join(kept, LINE_BREAK))
     cleaned = rows.select("row", text.alias("_text")).where(
         (F.col("_text") == F.col("row.text")) | F.col("row.text").isNull()
-        | (F.length(F.trim("_text")) > 0))
+        | F.col("_text").rlike(VISIBLE))
     new = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
     return cleaned.select([new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 

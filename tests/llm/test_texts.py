@@ -53,7 +53,7 @@ def test_groups_match_brute_force(spark):
     assert near_duplicates(table(spark, texts).limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("edits", [1, 2])
+@pytest.mark.parametrize("edits", [1, 2, 3])
 def test_edit_join_agrees_with_edit_distance(spark, edits):
     draw, rows = random.Random(2), []
     for _ in range(200):
@@ -78,6 +78,15 @@ def test_repeated_lines_go(spark):
     assert kept == {0: texts[0], 1: "second\nend", 3: None, 4: "", 5: "short"}
 
 
+def test_short_lines_and_three_edits_repeat(spark):
+    line = "The quick brown fox jumps over the lazy dog near the river."
+    near, far = line.replace("quick", "quack").replace("dog", "dg") + "!", line.replace("quick", "slow")
+    texts = [f"{line}\nAll rights reserved.\n\nend", f"{near}\n\nAll rights reserved.\nnew",
+             f"All rights reserved!\n{far}", "end\n\n\nnew"]
+    kept = {r.doc_id: r.text for r in drop_repeated_lines(table(spark, texts)).collect()}
+    assert kept == {0: texts[0], 1: "\nnew", 2: texts[2]}
+
+
 def test_mix_reaches_targets(spark):
     draw = random.Random(5)
     docs = table(spark, [" ".join(words(draw, draw.randrange(1, 40))) for _ in range(900)] + [None],
