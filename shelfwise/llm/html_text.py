@@ -1,10 +1,10 @@
 """Main text of web pages by line-block distribution.
 
-Markup is stripped so that each block element leaves one line.  The lengths of
-a few neighbouring lines are summed over the page: where the sum surges, the
-main text begins, and where it dives to nothing, the text ends.  Menus,
-adverts and other furniture count as empty lines, and text that is all links
-has no weight outside an article.
+Markup is stripped so that each block element leaves one line.  An article says
+what belongs to it and is taken whole.  On other pages the unlinked text of a
+few neighbouring lines is summed: where the sum surges, a stretch of main text
+begins, and where it dives to nothing, the stretch ends.  Empty lines, menus,
+adverts and other furniture are left out of the sums.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ SELF_CLOSING = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"
 #: Lines whose lengths are summed.
 SPAN = 3
 
-#: Characters at which a sum surges on a page with long text.
-SURGE = 80
+#: Found in unlinked text, but not in what merely separates links.
+WORD = re.compile(r"\w")
 
 #: A tag cut off by the end of the page.
 CUT_TAG = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
@@ -60,13 +60,16 @@ class Lines(HTMLParser):
         self.open: list[tuple[str, bool]] = []  # element, and whether it is furniture
         self.hidden = self.links = self.articles = 0
         self.words: list[str] = []
-        self.linked = 0
+        self.unlinked: list[str] = []
         self.lines: list[tuple[str, int, bool]] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.words).split())
-        self.lines.append((text, max(0, len(text) - self.linked), self.articles > 0))
-        self.words, self.linked = [], 0
+        own = " ".join("".join(self.unlinked).split())
+        weight = len(own) if own == text or WORD.search(own) else 0
+        if text:
+            self.lines.append((text, weight, self.articles > 0))
+        self.words, self.unlinked = [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -105,27 +108,25 @@ class Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.words.append(data)
-            self.linked += len(data.strip()) if self.links else 0
+            if not self.links:
+                self.unlinked.append(data)
 
 
-def main_stretches(weights: list[int], least: float = 1 / 3) -> list[tuple[int, int]]:
+def main_stretches(weights: list[int]) -> list[tuple[int, int]]:
     """Line ranges from a surge of the summed weights to their dive.
 
-    Ranges with less than the share ``least`` of the largest one's text are
-    left out; with 0, any text at all is a surge.
+    Any weight is a surge, so short paragraphs count beside long ones.  A few
+    lines without weight inside a range, such as linked headings, belong to it.
     """
     sums = [sum(weights[i:i + SPAN]) for i in range(len(weights))]
-    if not any(sums):
-        return []
-    surge, found, begin = min(SURGE, max(sums) / 4) if least else 1, [], None
-    for i, s in enumerate([*sums, 0]):
-        if begin is None and s >= surge and s:
+    found, begin = [], None
+    for i, (weight, s) in enumerate(zip([*weights, 0], [*sums, 0], strict=True)):
+        if begin is None and weight:
             begin = i
         elif begin is not None and not s:
             found.append((begin, i))
             begin = None
-    size = [sum(weights[a:b]) for a, b in found]
-    return [r for r, n in zip(found, size, strict=True) if n >= least * max(size)]
+    return found
 
 
 def main_text(html: str) -> str:
@@ -134,15 +135,11 @@ def main_text(html: str) -> str:
     page.feed(CUT_TAG.sub("", html))
     page.close()
     page.end_line()
-    if any(inside and text for text, _, inside in page.lines):
-        # an article says what belongs to it: its links count, and nothing outside does
-        weights = [len(text) if inside else 0 for text, _, inside in page.lines]
-        ranges = main_stretches(weights, least=0)
-    else:
-        weights = [weight for _, weight, _ in page.lines]
-        ranges = main_stretches(weights)
-    kept = [page.lines[i][0] for a, b in ranges for i in range(a, b) if weights[i]]
-    return "\n\n".join(text for text in kept if text)
+    kept = [text for text, _, inside in page.lines if inside]
+    if not kept:
+        ranges = main_stretches([weight for _, weight, _ in page.lines])
+        kept = [text for a, b in ranges for text, _, _ in page.lines[a:b]]
+    return "\n\n".join(kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
