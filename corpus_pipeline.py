@@ -16,6 +16,7 @@ from shelfwise.llm.lexicon import encode_and_decode
 from shelfwise.llm.line_dedup import drop_repeated_lines
 from shelfwise.llm.minhash import near_duplicates
 from shelfwise.llm.mixing import mixed_documents
+from shelfwise.llm.tables import numbered
 from shelfwise.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_score
 from shelfwise.session import checkpoint_dir
 from shelfwise.sources.tables import read_table
@@ -31,13 +32,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that an earlier document already has."""
-    return drop_repeated_lines(docs.select(*COLUMNS))
+    rows = numbered(docs.select(*COLUMNS)).withColumn("doc_id", F.struct("doc_id", "row_key"))
+    return drop_repeated_lines(rows.select(*COLUMNS)).withColumn("doc_id", F.col("doc_id.doc_id"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near-duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(kept, "doc_id", "left_semi")
+    """The first document of every group of near-duplicates: a single row, by id if it has one."""
+    rows = numbered(docs.select(*COLUMNS))
+    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    kept = (rows.select("doc_id", "row_key").join(groups, "row_key").groupBy("component_id")
+            .agg(F.min(order).alias("first")).select(F.col("first.row_key").alias("row_key")))
+    return rows.join(kept, "row_key", "left_semi").select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,3 +31,8 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a unique ``row_key``, which tells rows without an id and copies apart."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()))

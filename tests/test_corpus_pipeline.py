@@ -1,0 +1,21 @@
+"""Pipeline stages on rows without an id and on repeated rows."""
+
+import pytest
+
+from corpus_pipeline import drop_lines, drop_near_duplicates
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def rows(spark, *docs):
+    return spark.createDataFrame([(i, t, None, None, len(t or "")) for i, t in docs], SCHEMA)
+
+
+@pytest.mark.parametrize("stage", [drop_lines, drop_near_duplicates])
+def test_rows_without_id_stay_and_copies_go(spark, stage):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(30)) for w in ("river", "stone", "cloud"))
+    docs = rows(spark, (None, one), (None, two), (7, three), (7, three), (8, three), (9, None))
+    kept = stage(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text or "") for r in kept.collect()) == sorted(
+        [("None", one), ("None", two), ("7", three), ("9", "")])
