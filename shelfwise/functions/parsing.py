@@ -48,8 +48,13 @@ def parse_decimal(c: Column | str) -> Column:
 
 
 def parse_count(c: Column | str) -> Column:
-    """A count: a plain decimal truncated toward zero; anything else gives 0."""
-    return F.coalesce(parse_decimal(c).try_cast("long"), F.lit(0).cast("long"))
+    """A count: a plain decimal truncated toward zero; anything else gives 0.
+
+    The digits before the point are read as they stand, so large counts keep every digit.
+    """
+    t = _text(c)
+    whole = F.regexp_extract(t, r"^[+-]?[0-9]*", 0)
+    return F.coalesce(F.when(t.rlike(PLAIN_DECIMAL), whole.try_cast("long")), F.lit(0).cast("long"))
 
 
 def parse_price(c: Column | str) -> Column:

@@ -19,6 +19,9 @@ from shelfwise.schemas import SERIES_KEYS
 
 JOIN_KEYS = ("date", "store_id", "product_id")
 
+#: Ending stock above this many times the mean units sold is overstock.
+OVERSTOCK_FACTOR = 2.0
+
 
 def series_copartitioning(spark) -> bool:
     """Whether joins may reuse a partitioning on a subset of their keys.
@@ -99,14 +102,30 @@ def rolling_forecast_fallback(joined: DataFrame, rows: int = 7,
                             "inventory_level": zero_if_null("inventory_level")})
 
 
-def position_flags(df: DataFrame, overstock_factor: float = 2.0) -> DataFrame:
+def mean_position_units(daily: DataFrame, forecasts: DataFrame | None) -> Column:
+    """Mean units sold over all position rows, as a scalar, without joining the tables.
+
+    A daily row stands in the position once per matching forecast.  So the
+    daily table gives the sums, and only keys that several forecasts share
+    add their further copies.
+    """
+    units = zero_if_null("units_sold")
+    sums = daily.agg(F.count(F.lit(1)).alias("n"), F.sum(units).alias("units"))
+    if forecasts is not None:
+        repeated = (forecasts.groupBy(*JOIN_KEYS).agg((F.count(F.lit(1)) - 1).alias("_more"))
+                    .where(F.col("_more") > 0))
+        copies = daily.select(*JOIN_KEYS, units.alias("_units")).join(repeated, list(JOIN_KEYS))
+        sums = sums.unionByName(copies.agg(F.sum("_more").alias("n"),
+                                           F.sum(F.col("_more") * F.col("_units")).alias("units")))
+    return sums.select(F.try_divide(F.sum("units").cast("double"), F.sum("n").cast("double"))).scalar()
+
+
+def position_flags(df: DataFrame, mean_units: Column, overstock_factor: float = OVERSTOCK_FACTOR) -> DataFrame:
     """Ending stock, forecast ending stock and the stockout and overstock flags.
 
     Overstock compares ending stock with ``overstock_factor`` times the mean
-    units sold over the whole table.  The mean is a scalar subquery: one
-    global aggregate computed once, never a window over the whole table.
+    units sold over the whole table.
     """
-    mean_units = df.select(F.avg("units_sold")).scalar()
     ending = F.col("inventory_level") - F.col("units_sold")
     return df.withColumns({
         "ending_inventory": ending,
@@ -121,7 +140,7 @@ POSITION_EXTRA = ("forecast", "ending_inventory", "forecast_ending_inventory",
 
 
 def inventory_position(daily: DataFrame, forecasts: DataFrame | None,
-                       fallback: bool = True, overstock_factor: float = 2.0,
+                       fallback: bool = True, overstock_factor: float = OVERSTOCK_FACTOR,
                        keep: Sequence[str] = ()) -> DataFrame:
     """Row-level stock position of every daily row.
 
@@ -147,7 +166,7 @@ def inventory_position(daily: DataFrame, forecasts: DataFrame | None,
         if "seq" in keep:
             w = series_window(panel, ["forecast"])
             rolled = rolled.withColumn("seq", (F.row_number().over(w) - 1).cast("int"))
-    flagged = position_flags(rolled, overstock_factor)
+    flagged = position_flags(rolled, mean_position_units(daily, forecasts), overstock_factor)
     return flagged.select(*panel, *POSITION_EXTRA, *keep)
 
 

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-import xxhash
+from collections.abc import Mapping
+from functools import reduce
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import cleaning
-from shelfwise.operators.ingest import FeedTables, current_rows, upsert_feed_batch
+from shelfwise.operators.history import version_history
+from shelfwise.operators.ingest import (FEED_META, FeedTables, current_rows,
+                                        upsert_feed_batch)
+from shelfwise.operators.reports import monthly_report
 from shelfwise.session import output_root
 from shelfwise.sources import tables
-from shelfwise.sources.sinks import replace_table
+from shelfwise.sources.sinks import read_csv_raw, replace_table
 
 CLEAN_TABLE = "retail_clean"
 PARTNER_CLEAN_TABLE = "partner_clean"
 PARTNER_COLUMNS_TABLE = "partner_feed_columns"
-FEED_LAYOUT = "layout-3"
+FEED_LAYOUT = "layout-4"
+HISTORY_TABLE = "feed_versions"
+REPORT_TABLE = "monthly_sales_report"
+DROPS_TABLE = "csv_drops_clean"
 
 
 def feed_state_root(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
@@ -25,7 +34,7 @@ def feed_state_root(spark: SparkSession, data_dir: str, root: str | None = None)
     and stream checkpoints, so feeds never merge into each other.  The
     layout version keeps tables of an older layout apart.
     """
-    tag = xxhash.xxh64_hexdigest(data_dir.rstrip("/"))[:12]
+    tag = sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{(root or output_root(spark)).rstrip('/')}/feeds/{FEED_LAYOUT}/{tag}"
 
 
@@ -94,3 +103,32 @@ def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     counts = [(name, df.count()) for name, df in published.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def feed_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each daily figure with the time it was current; replaces its table."""
+    clean = cleaning.clean_feed(tables.inventory_feed_text(spark, data_dir), keep=FEED_META)
+    return replace_table(version_history(clean), HISTORY_TABLE)
+
+
+def monthly_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales, revenue, stockouts and growth by region and category; replaces its table.
+
+    Only the current version of each date, store and product counts.
+    """
+    clean = cleaning.clean_feed(tables.inventory_feed_text(spark, data_dir), keep=FEED_META)
+    current = cleaning.latest_versions(clean.where(F.col("date").isNotNull()))
+    return replace_table(monthly_report(current), REPORT_TABLE)
+
+
+def load_csv_drops(spark: SparkSession, drops: Mapping[str, str]) -> DataFrame:
+    """Load CSV folders of unknown layouts into one clean daily table, replacing earlier output.
+
+    ``drops`` maps each source's name to its folder.  Every field is read as
+    text and headers are matched to roles by the alias rules; a folder without
+    a date, store or product column fails the load.  Every row is kept and
+    named by its source in ``source_table``.
+    """
+    cleaned = [cleaning.clean_feed(read_csv_raw(spark, path)).select(
+        F.lit(name).alias("source_table"), "*") for name, path in drops.items()]
+    return replace_table(reduce(DataFrame.unionByName, cleaned), DROPS_TABLE)

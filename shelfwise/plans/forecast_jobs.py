@@ -18,6 +18,7 @@ from shelfwise.sources import tables
 from shelfwise.sources.sinks import replace_table
 
 FORECAST_TABLE = "forecast_fitted"
+BACKTEST_FORECAST_TABLE = "replenishment_forecast_fitted"
 TOTAL_FORECAST_TABLE = "forecast_total"
 KPI_ALL_TABLE = "inventory_kpi_all_levels"
 FORECAST_COLUMNS = ("date", "store_id", "product_id", "category", "region", "forecast")
@@ -75,10 +76,11 @@ def forecast_accuracy_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
 def replenishment_with_fitted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default-policy backtest driven by the fitted model instead of the external forecast.
 
-    Rows of series that were not fitted take the rolling fallback.
+    Rows of series that were not fitted take the rolling fallback.  Fails when
+    no series qualifies.
     """
     daily = tables.store_daily(spark, data_dir)
-    fitted = fc.fit_series(daily).select(*FORECAST_COLUMNS)
+    fitted = fitted_forecasts(daily, BACKTEST_FORECAST_TABLE)
     position = inv.inventory_position(daily, fitted, keep=("seq",))
     return rep.ledger_summary(rep.replenishment_ledger(position))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfwise.session import output_root
@@ -39,11 +39,15 @@ def replace_table(df: DataFrame, name: str, output_dir: str | None = None) -> Da
     return spark.table(name)
 
 
-#: CSV settings shared by the writer and the reader: nulls are empty fields,
-#: text keeps its leading and trailing spaces, dates are ISO days.
+#: CSV settings shared by the writer and the reader.  A null is an empty field
+#: and empty text a quoted one; a quote inside text is doubled; spaces,
+#: backslashes and line breaks stay as they are; dates are ISO days.
 CSV_OPTIONS = {
     "header": "true",
-    "nullValue": "",
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -54,26 +58,39 @@ CSV_OPTIONS = {
 def write_csv_folder(df: DataFrame, path: str) -> None:
     """Write a new folder ``path`` of headed CSV text: one header line per file, no index.
 
-    Nulls are written as empty fields, so reading back with the table's
-    schema yields the same rows (an empty string also reads back as null).
+    Reading it back with the table's schema yields the same rows.
     """
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    (df.write.mode("errorifexists").options(**CSV_OPTIONS)
+     .option("nullValue", "").option("emptyValue", '""').option("quoteAll", "false").csv(path))
+
+
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that tells an empty field from a quoted one.
+
+    The reader marks empty fields with its null text and then compares every
+    field with it, so that text must occur in no file: it is drawn anew.
+    ``multiLine`` keeps quoted line breaks; a file is then read by one task.
+    """
+    return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
+            .option("nullValue", uuid.uuid4().hex).option("emptyValue", ""))
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV folder with a declared schema (no inference).
 
-    ``multiLine`` keeps quoted fields with line breaks whole; malformed rows
-    fail the read instead of being dropped.
+    Malformed rows fail the read instead of being dropped.
     """
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
-            .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+    return _csv_reader(spark).schema(schema).csv(path)
 
 
 def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV of unknown layout with every column as text."""
-    return (spark.read.option("header", "true").option("inferSchema", "false")
-            .option("multiLine", "true").csv(path))
+    """Read a headed CSV of unknown layout with every column as text.
+
+    The names come from the first file; a file of the folder with another
+    header fails the read, so its columns can't be taken for others.
+    """
+    names = _csv_reader(spark).option("inferSchema", "false").csv(path).schema
+    return _csv_reader(spark).schema(names).option("enforceSchema", "false").csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
