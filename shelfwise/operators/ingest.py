@@ -1,13 +1,4 @@
-"""Upserts into partitioned tables without a table format that supports MERGE.
-
-A batch of incoming rows touches a few partitions (business or load
-months).  Those partitions are read back, combined with the batch by a deterministic rule
-(for example "latest version wins"), materialised by a reliable checkpoint,
-and written back with dynamic partition overwrite.  Untouched partitions
-are never read or rewritten.  Because every rule used here is idempotent,
-re-applying a batch after a failure leaves the table as it was, which is
-what makes micro-batch replays after a restart safe.
-"""
+"""The tables that a landing feed keeps, and what one batch of raw rows adds to them."""
 
 from __future__ import annotations
 
@@ -17,141 +8,108 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
-from shelfwise.functions.parsing import utc_day
 from shelfwise.operators import cleaning
-from shelfwise.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
-from shelfwise.session import checkpoint_dir
-
-
-def read_if_exists(spark: SparkSession, path: str,
-                   schema: StructType | None = None) -> DataFrame | None:
-    """The parquet table at ``path``, or None when nothing was written yet.
-
-    With ``schema`` the partition column keeps its declared type instead of
-    one inferred from folder names.
-    """
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    try:
-        df = reader.parquet(path)
-        return df.select(*schema.fieldNames()) if schema is not None else df
-    except AnalysisException:
-        return None
-
-
-def touched_values(df: DataFrame, column: str, limit: int = 100_000) -> list:
-    """Distinct partition values of a batch.
-
-    Partition values are months (or similar calendar keys), bounded by the
-    calendar, not by the data; the limit guards that assumption.
-    """
-    values = [r[0] for r in df.select(column).distinct().limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"a batch touches more than {limit} partitions of {column}")
-    return values
-
-
-def merge_partitions(incoming: DataFrame, path: str, partition_col: str,
-                     combine: Callable[[DataFrame], DataFrame]) -> list:
-    """Upsert ``incoming`` into the table at ``path``, partitioned by ``partition_col``.
-
-    Returns the partition values that were rewritten.
-    """
-    spark = incoming.sparkSession
-    values = touched_values(incoming, partition_col)
-    if not values:
-        return values
-    existing = read_if_exists(spark, path, incoming.schema)
-    rows = incoming
-    if existing is not None:
-        present = [v for v in values if v is not None]
-        old = existing.where(F.col(partition_col).isin(present))
-        if None in values:
-            old = old.unionByName(existing.where(F.col(partition_col).isNull()))
-        rows = old.unionByName(incoming.select(*existing.columns))
-    checkpoint_dir(spark)
-    # Reading and overwriting the same partitions: materialise first.
-    merged = combine(rows).checkpoint(eager=True)
-    # Rebalance lets AQE pack small partitions and split hot ones before the
-    # write, so each partition gets a few right-sized files.
-    (merged.hint("rebalance", partition_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-    return values
-
-
-# ---------------------------------------------------------------------------
-# The landing feed's upserted tables.
+from shelfwise.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, FEED_SCHEMA
+from shelfwise.sources.change_table import ChangeTable
 
+KEYS = ("date", "store_id", "product_id")
 FEED_META = ("source_file", "loaded_at")
 
 LATEST_SCHEMA = T.StructType(list(CLEAN_SCHEMA.fields) + [
     T.StructField("source_file", T.StringType()),
     T.StructField("loaded_at", T.TimestampType()),
     T.StructField("date_month", T.DateType())])
+ALERT_COLUMNS = ("date", "store_id", "product_id", "units_sold", "inventory_level", "loaded_at")
+ALERT_SCHEMA = T.StructType([LATEST_SCHEMA[c] for c in ALERT_COLUMNS])
+DAILY_SCHEMA = T.StructType([T.StructField("date", T.DateType()),
+                             T.StructField("units_sold", T.LongType())])
+UPDATE_SCHEMA = T.StructType([*DAILY_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+REGION_SCHEMA = T.StructType([T.StructField("region", T.StringType()),
+                              T.StructField("rows", T.LongType()),
+                              T.StructField("stockouts", T.LongType())])
+
+
+def added_up(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A rule for tables of changes in totals: one row per key, the other columns summed."""
+    def settle(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
+    return settle
 
 
 @dataclass(frozen=True)
 class FeedTables:
-    """Where one landing feed keeps its upserted tables.
-
-    The current-rows table is partitioned by business month: a batch
-    rewrites only the months its rows (late ones included) fall in.
-    """
+    """Where one landing feed keeps its tables."""
 
     root: str
 
     @property
-    def latest(self) -> str:
-        return f"{self.root}/latest"
+    def latest(self) -> ChangeTable:
+        """The latest version of every key, its base by business month."""
+        return ChangeTable(f"{self.root}/latest", LATEST_SCHEMA, cleaning.latest_versions, "date_month")
 
     @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+    def quarantine(self) -> ChangeTable:
+        """Raw rows whose date can't be read, repeats included."""
+        return ChangeTable(f"{self.root}/quarantine", FEED_SCHEMA)
 
     @property
-    def alerts(self) -> str:
-        return f"{self.root}/stockout_alerts"
+    def alerts(self) -> ChangeTable:
+        return ChangeTable(f"{self.root}/stockout_alerts", ALERT_SCHEMA, DataFrame.distinct)
 
     @property
-    def daily_sales(self) -> str:
-        return f"{self.root}/daily_sales"
+    def daily_sales(self) -> ChangeTable:
+        return ChangeTable(f"{self.root}/daily_sales", DAILY_SCHEMA, added_up("date"))
 
     @property
-    def region_daily(self) -> str:
-        return f"{self.root}/region_daily"
+    def daily_sales_updates(self) -> ChangeTable:
+        return ChangeTable(f"{self.root}/daily_sales_updates", UPDATE_SCHEMA)
 
     @property
-    def daily_sales_updates(self) -> str:
-        return f"{self.root}/daily_sales_updates"
+    def regions(self) -> ChangeTable:
+        return ChangeTable(f"{self.root}/regions", REGION_SCHEMA, added_up("region"))
 
 
-def month_of(c) -> Column:
+def month_of(c: Column | str) -> Column:
     return F.trunc(c, "month")
 
 
-def upsert_feed_batch(raw: DataFrame, out: FeedTables) -> list:
-    """Clean a batch of raw feed rows and upsert it; returns the months rewritten.
+def dated_rows(raw: DataFrame) -> DataFrame:
+    """Cleaned rows with a date, in the columns of the current-rows table."""
+    clean = cleaning.clean_feed(raw, keep=FEED_META).where(F.col("date").isNotNull())
+    return clean.withColumn("date_month", month_of("date"))
+
+
+def undated_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows whose date can't be read."""
+    return raw.where(cleaning.parsed_date(raw).isNull())
+
+
+def replaced_rows(rows: DataFrame, latest: ChangeTable) -> DataFrame:
+    """What ``rows`` would change in the current-rows table: its rows with a ``sign``.
 
-    Dated rows merge into the current-rows table (the latest version per
-    date, store and product wins); rows whose date does not parse go to the
-    quarantine table with their source file and raw fields.  Both merges
-    are idempotent, so a replayed batch changes nothing.
+    A key's row after the change has sign 1, the one before it -1; sums over
+    both are the change in any total.  Only months between the batch's first
+    and last date are read.
     """
-    clean = cleaning.clean_feed(raw, keep=FEED_META)
-    dated = (clean.where(F.col("date").isNotNull())
-             .withColumn("date_month", month_of(F.col("date"))))
-    months = merge_partitions(dated, out.latest, "date_month", cleaning.latest_versions)
-    bad = (raw.where(cleaning.parsed_date(raw).isNull())
-           .withColumn("load_month", month_of(utc_day("loaded_at"))))
-    merge_partitions(bad, out.quarantine, "load_month", lambda df: df.distinct())
-    return months
+    spark = rows.sparkSession
+    first, last = rows.agg(F.min("date_month"), F.max("date_month")).first()
+    if first is None:
+        return rows.withColumn("sign", F.lit(1))
+    held = latest.read(spark, F.col("date_month").between(first, last)).alias("held")
+    ours = rows.select(*KEYS).distinct().alias("ours")
+    same = [F.col(f"held.{k}").eqNullSafe(F.col(f"ours.{k}")) for k in KEYS]
+    held = held.join(ours, same, "left_semi").withColumn("_held", F.lit(True))
+    rest = [c for c in rows.columns if c not in (*KEYS, *cleaning.VERSION_ORDER)]
+    version = F.struct(*cleaning.VERSION_ORDER, *rest)
+    both = held.unionByName(rows.withColumn("_held", F.lit(False))).groupBy(*KEYS).agg(
+        F.max(version).alias("new"), F.max(F.when(F.col("_held"), version)).alias("old"))
+    signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")),
+                     F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")))
+    return (both.select(*KEYS, F.inline(signed)).where(F.col("row").isNotNull())
+            .select(*KEYS, "sign", "row.*"))
 
 
 def current_rows(spark: SparkSession, out: FeedTables) -> DataFrame:
     """The current version of every key, in canonical column order."""
-    df = read_if_exists(spark, out.latest, LATEST_SCHEMA)
-    df = df if df is not None else spark.createDataFrame([], LATEST_SCHEMA)
-    return df.select(*CLEAN_COLUMNS, *FEED_META)
+    return out.latest.read(spark).select(*CLEAN_COLUMNS, *FEED_META)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import cleaning
 from shelfwise.operators.history import version_history
-from shelfwise.operators.ingest import (FEED_META, FeedTables, current_rows,
-                                        upsert_feed_batch)
+from shelfwise.operators.ingest import (FEED_META, FeedTables, current_rows, dated_rows,
+                                        undated_rows)
 from shelfwise.operators.reports import monthly_report
 from shelfwise.session import output_root
 from shelfwise.sources import tables
@@ -22,6 +22,7 @@ CLEAN_TABLE = "retail_clean"
 PARTNER_CLEAN_TABLE = "partner_clean"
 PARTNER_COLUMNS_TABLE = "partner_feed_columns"
 FEED_LAYOUT = "layout-4"
+QUARANTINE_TABLE = "feed_quarantine"
 HISTORY_TABLE = "feed_versions"
 REPORT_TABLE = "monthly_sales_report"
 DROPS_TABLE = "csv_drops_clean"
@@ -86,10 +87,23 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.late_arrivals(tables.inventory_feed_text(spark, data_dir))
 
 
+def files_name(table: DataFrame) -> str:
+    """A name for the files that ``table`` reads, by path, size and time of change."""
+    files = table.select("_metadata.file_path", "_metadata.file_size",
+                         "_metadata.file_modification_time").distinct()
+    return str(files.agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0).replace("-", "n")
+
+
 def ingest_feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the whole landing feed into its clean table; return the table."""
+    """Upsert the whole landing feed into its clean table; return the table.
+
+    A feed whose files haven't changed since the last run adds nothing.  Rows
+    without a readable date replace the quarantine table.
+    """
     out = FeedTables(feed_state_root(spark, data_dir))
-    upsert_feed_batch(tables.inventory_feed_text(spark, data_dir), out)
+    raw = tables.inventory_feed_text(spark, data_dir)
+    out.latest.add(dated_rows(raw), files_name(tables.read_table(spark, data_dir, "inventory_feed")))
+    replace_table(undated_rows(raw), QUARANTINE_TABLE)
     return current_rows(spark, out)
 
 

@@ -1,47 +1,31 @@
-"""Streaming ingestion of the landing feed with exactly-once table updates.
-
-One streaming query reads the landing folder (files in arrival order, a
-bounded number per micro-batch) and, for each micro-batch:
-
-1. cleans the rows and upserts them into the current-rows table (latest
-   ``loaded_at`` per date, store and product wins), partitioned by month,
-   so late rows of any age and restatements land on their own date and no
-   watermark ever drops a row;
-2. quarantines rows whose date does not parse;
-3. records stockout alerts (units sold above opening stock), deduplicated
-   across batches;
-4. recomputes the per-date rollups (units sold, and rows and stockouts per
-   region) of the months the batch touched, from the current rows, and
-   emits the new totals of the dates the batch changed to an updates table
-   keyed by batch id.
-
-Every step is a deterministic function of the current state and the batch,
-so a micro-batch replayed after a crash (its checkpoint commit had not
-happened) rewrites the same partitions with the same rows: nothing is lost
-or counted twice.  Only the partitions a batch touches are read or written.
+"""Streaming ingestion of the landing feed, each file applied exactly once.
+
+A streaming query reads the landing folder, a bounded number of files per
+micro-batch, and applies the steps that its job needs:
+
+- ``sum_daily_sales`` and ``count_regions`` add what the batch changes in the
+  totals per date and per region, late rows and restatements included;
+- ``raise_alerts`` records rows that sold more than the opening stock;
+- ``keep_current`` adds the rows to the current-rows table and sets rows
+  without a readable date aside.
+
+Every table takes a micro-batch once, by its id, so a batch that is replayed
+after a stop finishes what was left open and repeats nothing.  The totals come
+before the current rows, which they compare with.  No watermark drops late rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shelfwise.functions.parsing import utc_day
-from shelfwise.operators.ingest import (LATEST_SCHEMA, FeedTables, merge_partitions,
-                                        month_of, read_if_exists, upsert_feed_batch)
-from shelfwise.operators import cleaning
+from shelfwise.operators.ingest import (ALERT_COLUMNS, FeedTables, dated_rows, replaced_rows,
+                                        undated_rows)
 from shelfwise.schemas import FEED_SCHEMA
 
-ALERT_COLUMNS = ("date", "store_id", "product_id", "units_sold", "inventory_level", "loaded_at")
-ALERT_SCHEMA = T.StructType([LATEST_SCHEMA[c] for c in ALERT_COLUMNS]
-                            + [T.StructField("load_month", T.DateType())])
-DAILY_SCHEMA = T.StructType([T.StructField("date", T.DateType()),
-                             T.StructField("units_sold", T.LongType())])
-REGION_DAILY_SCHEMA = T.StructType([T.StructField("date", T.DateType()),
-                                    T.StructField("region", T.StringType()),
-                                    T.StructField("rows", T.LongType()),
-                                    T.StructField("stockouts", T.LongType())])
+Step = Callable[[DataFrame, FeedTables, int], None]
 
 
 def feed_source(spark: SparkSession, folder: str, pattern: str = "*.parquet",
@@ -53,113 +37,83 @@ def feed_source(spark: SparkSession, folder: str, pattern: str = "*.parquet",
             .parquet(folder))
 
 
-def rollup_versions(spark: SparkSession, path: str) -> tuple[str | None, str]:
-    """The newest complete version of a rollup, if any, and the folder for the next one."""
-    Path = spark._jvm.org.apache.hadoop.fs.Path
-    root = Path(path)
-    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = [f.getPath() for f in files.listStatus(root)] if files.exists(root) else []
-    found.sort(key=lambda p: p.getName(), reverse=True)
-    complete = next((p.toString() for p in found if files.exists(Path(p, "_SUCCESS"))), None)
-    last = int(found[0].getName().removeprefix("v")) if found else 0
-    return complete, f"{path}/v{last + 1:012d}"
-
-
-def replace_rollup(fresh: DataFrame, path: str, schema: T.StructType, months: list) -> None:
-    """Replace the rows of ``months`` in a small per-date rollup table.
-
-    A rollup has at most one row per date (and region): its size follows the
-    calendar, not the data, so each change writes it whole as a new version.
-    Readers take the newest complete version, so a write cut short loses
-    nothing.
-    """
-    current, target = rollup_versions(fresh.sparkSession, path)
-    rows = fresh.select(*schema.fieldNames())
-    if current is not None:
-        old = fresh.sparkSession.read.schema(schema).parquet(current)
-        kept = F.coalesce(~month_of(F.col("date")).isin(months), F.lit(True))
-        rows = old.where(kept).unionByName(rows)
-    rows.repartition(1).write.parquet(target)
-
-
-def read_rollup(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The newest complete version of a rollup; empty before the first one."""
-    current, _ = rollup_versions(spark, path)
-    if current is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(current)
-
-
-def process_batch(batch: DataFrame, out: FeedTables, batch_id: int = 0) -> None:
-    """Apply one micro-batch of raw feed rows to every table of the feed."""
-    spark = batch.sparkSession
+def sum_daily_sales(batch: DataFrame, out: FeedTables, batch_id: int) -> None:
+    """Add the batch's changes to the totals per date and emit the new totals of those dates."""
+    spark, name = batch.sparkSession, str(batch_id)
+    if not out.daily_sales.holds(spark, name):
+        changes = replaced_rows(dated_rows(batch), out.latest)
+        out.daily_sales.add(changes.select(
+            "date", (F.col("sign") * F.col("units_sold")).alias("units_sold")), name)
+    if not out.daily_sales_updates.holds(spark, name):
+        dates = dated_rows(batch).select("date").distinct()
+        out.daily_sales_updates.add(daily_totals(spark, out).join(dates, "date", "left_semi").withColumn(
+            "batch_id", F.lit(batch_id).cast("long")), name)
+
+
+def count_regions(batch: DataFrame, out: FeedTables, batch_id: int) -> None:
+    """Add the batch's changes to the rows and stockouts of each region."""
+    if not out.regions.holds(batch.sparkSession, str(batch_id)):
+        changes = replaced_rows(dated_rows(batch), out.latest).where(F.col("region").isNotNull())
+        out.regions.add(changes.select(
+            "region", F.col("sign").cast("long").alias("rows"),
+            (F.col("sign") * F.col("stockout_flag").cast("long")).alias("stockouts")), str(batch_id))
+
+
+def raise_alerts(batch: DataFrame, out: FeedTables, batch_id: int) -> None:
+    """Record every row that sold more than its opening stock."""
+    out.alerts.add(dated_rows(batch).where("stockout_flag").select(*ALERT_COLUMNS), str(batch_id))
+
+
+def keep_current(batch: DataFrame, out: FeedTables, batch_id: int) -> None:
+    """Add the batch to the current-rows table; rows without a readable date go to the quarantine."""
+    out.latest.add(dated_rows(batch), str(batch_id))
+    out.quarantine.add(undated_rows(batch), str(batch_id))
+
+
+#: All steps, in the order in which a batch has to take them.
+STEPS: tuple[Step, ...] = (sum_daily_sales, count_regions, raise_alerts, keep_current)
+
+
+def process_batch(batch: DataFrame, out: FeedTables, batch_id: int = 0,
+                  steps: Sequence[Step] = STEPS) -> None:
+    """Apply ``steps`` to one micro-batch of raw feed rows."""
     batch = batch.persist()
     try:
-        changed = (cleaning.clean_feed(batch).where(F.col("date").isNotNull())
-                   .select("date").distinct())
-        months = upsert_feed_batch(batch, out)
-        alerts = (cleaning.clean_feed(batch, keep=("loaded_at",))
-                  .where(F.col("date").isNotNull() & F.col("stockout_flag"))
-                  .select(*ALERT_COLUMNS)
-                  .withColumn("load_month", month_of(utc_day("loaded_at"))))
-        merge_partitions(alerts, out.alerts, "load_month", lambda df: df.distinct())
-        if months:
-            current = (spark.read.schema(LATEST_SCHEMA).parquet(out.latest)
-                       .where(F.col("date_month").isin(months)))
-            daily = current.groupBy("date").agg(F.sum("units_sold").cast("long")
-                                                 .alias("units_sold"))
-            replace_rollup(daily, out.daily_sales, DAILY_SCHEMA, months)
-            updates = (read_rollup(spark, out.daily_sales, DAILY_SCHEMA)
-                       .join(changed, "date", "left_semi")
-                       .withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
-            (updates.repartition(1).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(out.daily_sales_updates))
-            regions = (current.where(F.col("region").isNotNull()).groupBy("date", "region")
-                       .agg(F.count(F.lit(1)).alias("rows"),
-                            F.count_if(F.col("stockout_flag")).alias("stockouts")))
-            replace_rollup(regions, out.region_daily, REGION_DAILY_SCHEMA, months)
+        for step in steps:
+            step(batch, out, batch_id)
     finally:
         batch.unpersist()
 
 
 def run_feed_stream(spark: SparkSession, folder: str, out: FeedTables, checkpoint: str,
-                    pattern: str = "*.parquet", files_per_batch: int = 1000) -> None:
+                    pattern: str = "*.parquet", files_per_batch: int = 1000,
+                    steps: Sequence[Step] = STEPS) -> None:
     """Process every file available now, then stop; a later call resumes from
     the checkpoint and only reads files it has not committed."""
     query = (feed_source(spark, folder, pattern, files_per_batch).writeStream
-             .foreachBatch(lambda df, batch_id: process_batch(df, out, batch_id))
+             .foreachBatch(lambda df, batch_id: process_batch(df, out, batch_id, steps))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    df = read_if_exists(spark, path, schema)
-    return df if df is not None else spark.createDataFrame([], schema)
-
-
 def daily_totals(spark: SparkSession, out: FeedTables) -> DataFrame:
     """Units sold per date over the current version of every key."""
-    return read_rollup(spark, out.daily_sales, DAILY_SCHEMA)
+    return out.daily_sales.read(spark)
 
 
 def daily_sales_updates(spark: SparkSession, out: FeedTables) -> DataFrame:
-    """The totals each micro-batch emitted for the dates it changed."""
-    schema = T.StructType(list(DAILY_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
-    return _read(spark, out.daily_sales_updates, schema)
+    """The totals each micro-batch emitted for the dates it holds."""
+    return out.daily_sales_updates.read(spark)
 
 
 def stockout_alerts(spark: SparkSession, out: FeedTables) -> DataFrame:
     """Every distinct stockout alert raised so far."""
-    return _read(spark, out.alerts, ALERT_SCHEMA).select(*ALERT_COLUMNS)
+    return out.alerts.read(spark)
 
 
 def region_stockout_rate(spark: SparkSession, out: FeedTables) -> DataFrame:
     """Rows and stockout rate per region over the current version of every key."""
-    df = read_rollup(spark, out.region_daily, REGION_DAILY_SCHEMA)
-    agg = df.groupBy("region").agg(F.sum("rows").alias("rows"),
-                                   F.sum("stockouts").alias("_stockouts"))
-    return agg.select("region", F.col("rows").cast("long"),
-                      (F.col("_stockouts") / F.col("rows")).alias("stockout_rate"))
+    return out.regions.read(spark).where("rows > 0").select(
+        "region", "rows", (F.col("stockouts") / F.col("rows")).alias("stockout_rate"))

@@ -2,10 +2,12 @@
 
 import pytest
 
-from shelfwise.operators.ingest import FeedTables, current_rows
+from shelfwise.operators.ingest import (DAILY_SCHEMA, FeedTables, added_up, current_rows,
+                                        undated_rows)
 from shelfwise.plans import stream_jobs as jobs
 from shelfwise.plans import stream_sql as sql
 from shelfwise.sources import tables
+from shelfwise.sources.change_table import ChangeTable
 from shelfwise.streaming import feed_stream as fs
 from tests.oracle import assert_same_rows, check_against_sql, duck_connection
 
@@ -76,16 +78,33 @@ def test_replayed_batch_changes_nothing(spark, sf_small, tmp_path):
     assert fs.stockout_alerts(spark, out).count() == alerts
 
 
-def test_rollup_write_cut_short_loses_nothing(spark, sf_small, tmp_path):
+def test_batch_cut_short_is_finished_without_repeats(spark, sf_small, tmp_path):
     raw = tables.inventory_feed_text(spark, sf_small)
-    out = FeedTables(str(tmp_path / "state"))
-    fs.process_batch(raw, out)
-    totals = fs.daily_totals(spark, out).toPandas()
-    rates = fs.region_stockout_rate(spark, out).toPandas()
-    for path in (out.daily_sales, out.region_daily):
-        _, unfinished = fs.rollup_versions(spark, path)
-        (tmp_path / unfinished / "_temporary").mkdir(parents=True)
-    assert_same_rows(fs.daily_totals(spark, out).toPandas(), totals)
-    fs.process_batch(raw.limit(50), out)  # a part of the batch comes again
-    assert_same_rows(fs.daily_totals(spark, out).toPandas(), totals)
-    assert_same_rows(fs.region_stockout_rate(spark, out).toPandas(), rates)
+    whole, cut = FeedTables(str(tmp_path / "whole")), FeedTables(str(tmp_path / "cut"))
+    first, second = raw.where("loaded_at < '2023-01-01'"), raw.where("loaded_at >= '2023-01-01'")
+    for batch_id, batch in enumerate((first, second)):
+        fs.process_batch(batch, whole, batch_id)
+        # the first try ends within a write, after some of the steps
+        fs.process_batch(batch, cut, batch_id, fs.STEPS[:1 + batch_id])
+        (tmp_path / "cut" / "latest" / "changes" / f"{2 * batch_id:012d}-{batch_id}" / "_temporary").mkdir(
+            parents=True)
+        fs.process_batch(batch, cut, batch_id)
+    for read in (current_rows, fs.daily_totals, fs.stockout_alerts, fs.region_stockout_rate,
+                 lambda s, out: out.quarantine.read(s)):
+        assert_same_rows(read(spark, cut).toPandas(), read(spark, whole).toPandas())
+    bad = whole.quarantine.read(spark)
+    assert bad.count() == undated_rows(raw).count() > 0
+
+
+def test_new_base_changes_no_rows_and_no_files(spark, tmp_path):
+    table = ChangeTable(str(tmp_path / "t"), DAILY_SCHEMA, added_up("date"))
+    day = spark.sql("select date'2023-01-01' as date, 1L as units_sold")
+    assert table.read(spark).count() == 0
+    files = set()
+    for i in range(20):
+        table.add(day, f"b{i}")
+        table.add(day, f"b{i}")  # comes again
+        assert files <= set((tmp_path / "t").rglob("*.parquet"))
+        files = set((tmp_path / "t").rglob("*.parquet"))
+        assert [r["units_sold"] for r in table.read(spark).collect()] == [i + 1]
+    assert 1 <= len(list((tmp_path / "t" / "base").iterdir())) <= 3
