@@ -235,26 +235,23 @@ def kpi_all_levels(position: DataFrame) -> DataFrame:
 def forecast_coverage(daily: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Per series: joined rows, rows with a forecast, rows needing the fallback,
     and forecast rows whose date and series have no daily row."""
-    joined = join_forecast(daily, forecasts)
     keyed = F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
-    actual = (joined.where(keyed).groupBy(*SERIES_KEYS).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count("forecast").alias("matched_rows")))
-    daily_keys = daily.select(*JOIN_KEYS).where(F.col("date").isNotNull()).distinct()
-    fc = forecasts.select(*JOIN_KEYS).where(keyed)
-    orphans = (fc.join(daily_keys, list(JOIN_KEYS), "left_anti")
-               .groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("orphan_forecasts")))
-    fc_series = fc.select(*SERIES_KEYS).distinct()
-    series = actual.select(*SERIES_KEYS).unionByName(fc_series).distinct()
-    out = (series.join(actual, list(SERIES_KEYS), "left")
-           .join(orphans, list(SERIES_KEYS), "left"))
-    return out.select(
-        *SERIES_KEYS,
-        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-        F.coalesce("matched_rows", F.lit(0)).cast("long").alias("matched_rows"),
-        (F.coalesce("rows", F.lit(0)) - F.coalesce("matched_rows", F.lit(0))).cast("long")
-        .alias("fallback_rows"),
-        F.coalesce("orphan_forecasts", F.lit(0)).cast("long").alias("orphan_forecasts"))
+    # both sides are counted per key first, so repeats never multiply into rows
+    zero = F.lit(0).cast("long")
+    sides = daily.where(keyed).select(*JOIN_KEYS, F.lit(1).alias("d"), zero.alias("f"), zero.alias("known")
+                                      ).unionByName(forecasts.where(keyed).select(
+                                          *JOIN_KEYS, zero.alias("d"), F.lit(1).alias("f"),
+                                          F.col("forecast").isNotNull().cast("long").alias("known")))
+    days = sides.groupBy(*JOIN_KEYS).agg(*[F.sum(c).alias(c) for c in ("d", "f", "known")])
+    dated = F.col("date").isNotNull()
+    days = days.select(
+        *SERIES_KEYS, (F.col("d") * F.when(dated & (F.col("f") > 0), F.col("f")).otherwise(1)).alias("rows"),
+        F.when(dated, F.col("d") * F.col("known")).otherwise(0).alias("matched_rows"),
+        F.when(dated & (F.col("d") > 0), 0).otherwise(F.col("f")).alias("orphan_forecasts"))
+    return days.groupBy(*SERIES_KEYS).agg(
+        F.sum("rows").alias("rows"), F.sum("matched_rows").alias("matched_rows"),
+        (F.sum("rows") - F.sum("matched_rows")).alias("fallback_rows"),
+        F.sum("orphan_forecasts").alias("orphan_forecasts"))
 
 
 def top_stockout_series(product_kpis: DataFrame, n: int = 20) -> DataFrame:

@@ -11,8 +11,10 @@ is safe to broadcast back.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,29 +88,28 @@ def forward_fill_table(df: DataFrame, column: str, order: Sequence[Column],
     """Fill nulls of ``column`` with the nearest earlier non-null value in ``order``,
     across the whole table.  Leading nulls stay null.
 
-    Each range partition is filled locally by an Arrow-batched pandas pass;
-    the last value of every earlier partition is carried in from the small
-    per-partition summary.
+    Each range partition is filled locally, batch by batch in Arrow, which leaves
+    all other columns as they are; the last value of every earlier partition is
+    carried in from the small per-partition summary.
     """
     n = scan_partitions(df, partitions)
     s = range_sorted(df, order, n)
     local_name = "_local_fill"
 
-    def fill_partition(batches):
+    def fill_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carry = None
-        for pdf in batches:
-            pdf = pdf.sort_values("_pos", kind="mergesort")
-            filled = pdf[column].ffill()
+        for batch in batches:
+            filled = pc.fill_null_forward(batch.column(column))
             if carry is not None:
-                filled = filled.where(filled.notna(), carry)
-            known = filled.dropna()
-            if len(known):
-                carry = known.iloc[-1]
-            yield pdf.assign(**{local_name: filled.astype(object).where(filled.notna(), None)})
+                filled = pc.fill_null(filled, carry)
+            if len(filled) and filled[-1].is_valid:
+                carry = filled[-1]
+            yield pa.RecordBatch.from_arrays([*batch.columns, filled],
+                                             names=[*batch.schema.names, local_name])
 
     out_schema = T.StructType(list(s.schema.fields)
                               + [T.StructField(local_name, s.schema[column].dataType)])
-    local = s.mapInPandas(fill_partition, out_schema)
+    local = s.mapInArrow(fill_partition, out_schema)
     last_in_part = (s.where(F.col(column).isNotNull()).groupBy("_part")
                     .agg(F.max_by(column, "_pos").alias("_last")))
     # Every partition needs a carry, also those without a value of their own.

@@ -24,12 +24,12 @@ def keyed(df: DataFrame) -> DataFrame:
 def min_history_filter(daily: DataFrame, min_points: int = 30) -> DataFrame:
     """Rows of series (both keys present) with at least ``min_points`` rows.
 
-    Counts rows, repeats and null dates included, not distinct dates.  One
-    shuffle by series; a series is bounded by its calendar span.
+    Counts rows, repeats and null dates included, not distinct dates.  The
+    counts are combined map-side; the rows meet one line per series.
     """
-    w = Window.partitionBy(*SERIES_KEYS)
-    counted = keyed(daily).withColumn("_rows", F.count(F.lit(1)).over(w))
-    return counted.where(F.col("_rows") >= min_points).select(*daily.columns)
+    long = (keyed(daily).groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") >= min_points).select(*SERIES_KEYS))
+    return daily.join(long, list(SERIES_KEYS), "left_semi").select(*daily.columns)
 
 
 def limit_series(daily: DataFrame, n: int | None = 20, min_points: int = 30) -> DataFrame:
@@ -77,7 +77,7 @@ def preview_rows(daily: DataFrame, n: int = 5) -> DataFrame:
                       *daily.columns)
 
 
-def _first_key(columns: Sequence[str]) -> Column:
+def first_key(columns: Sequence[str]) -> Column:
     """A sort key for 'first row in series order' within one date: the remaining
     columns ascending with nulls first."""
     parts = []
@@ -96,7 +96,7 @@ def series_catalog(daily: DataFrame) -> DataFrame:
     per_day = keyed(daily).groupBy(*SERIES_KEYS, "date").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(zero_if_null("units_sold")).alias("_units"),
-        F.min_by(F.struct("category", "region"), _first_key(rest)).alias("_first"))
+        F.min_by(F.struct("category", "region"), first_key(rest)).alias("_first"))
     date_key = F.struct(F.col("date").isNull(), F.col("date"))
     out = per_day.groupBy(*SERIES_KEYS).agg(
         F.min("date").alias("first_date"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import inventory as inv
+from shelfwise.operators.panel import has_series_key
 from shelfwise.sources import tables
 from shelfwise.sources.sinks import replace_table
 
@@ -82,11 +83,15 @@ def top_stockout_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_series_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual and forecast units of the first series in key order."""
-    pos = _position(spark, data_dir)
-    keyed = pos.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
-    first = keyed.select("store_id", "product_id").orderBy("store_id", "product_id").limit(1)
-    return keyed.join(first, ["store_id", "product_id"], "left_semi").select(
+    """Actual and forecast units of the first series in key order.
+
+    The series is found first, so its filter reaches both scans.
+    """
+    daily, forecasts = tables.store_daily(spark, data_dir), tables.demand_forecast(spark, data_dir)
+    first = daily.where(has_series_key()).agg(F.min(F.struct("store_id", "product_id")).alias("k")
+                                              ).select("k.*").first()
+    key = (F.col("store_id") == F.lit(first["store_id"])) & (F.col("product_id") == F.lit(first["product_id"]))
+    return inv.inventory_position(daily.where(key), forecasts.where(key)).select(
         "date", "units_sold", "forecast")
 
 

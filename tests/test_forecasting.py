@@ -155,19 +155,21 @@ def test_daily_run_fixed_columns(spark, sf_medium):
         UNION ALL
         SELECT 'category', category, avg(CAST(ending < 0 AS INT)), avg(CAST(over AS INT)),
                sum(units_sold), avg(ending)
-        FROM pos WHERE category IS NOT NULL GROUP BY category""").df()
-    got = out[out.level != "product"].copy()
-    got["k"] = got["region"].where(got.level == "region", got["category"])
+        FROM pos WHERE category IS NOT NULL GROUP BY category
+        UNION ALL
+        SELECT 'product', store_id || '/' || product_id, avg(CAST(ending < 0 AS INT)),
+               avg(CAST(over AS INT)), sum(units_sold), avg(ending)
+        FROM pos WHERE store_id IS NOT NULL AND product_id IS NOT NULL
+        GROUP BY store_id, product_id""").df()
+    got = out.copy()
+    got["k"] = (got["region"].where(got.level == "region", got["category"])
+                .where(got.level != "product", got["store_id"] + "/" + got["product_id"]))
     merged = got.merge(expected, on=["level", "k"])
     assert len(merged) == len(expected) == len(got)
     assert np.allclose(merged.stockout_rate, merged.so)
     assert np.allclose(merged.overstock_rate, merged.os)
     assert (merged.total_sales == merged.ts).all()
     assert np.allclose(merged.avg_inventory, merged.ai)
-    for level in ("product", "category", "region"):
-        part = out[out.level == level]
-        assert part.total_sales.sum() == out[out.level == "region"].total_sales.sum() or \
-            out.region.isna().any()
 
 
 def test_no_series_fails_the_run(spark, sf_small):

@@ -31,9 +31,8 @@ def test_series_windows_are_partitioned(spark, sf_small):
 def test_table_wide_fill_has_no_unpartitioned_window_over_rows(spark, sf_small):
     plan = _plan(panel_jobs.forward_fill_weather_table_wide(spark, sf_small))
     # The only ordered windows run over one row per range partition.
-    for spec in re.findall(r"Window \[(.*?)\], \[(.*?)\]", plan):
-        if spec[1] == "":
-            assert "_last" in spec[0]
+    windows = re.findall(r"Window \[(.*?)\], \[(.*?)\]", plan)
+    assert windows and all("_last" in computed or "_part" in order for computed, order in windows)
 
 
 def test_key_filter_reaches_both_scans(spark, sf_small):
