@@ -173,15 +173,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, n: int = TRAINING_TEXTS) ->
     """Train on up to ``n`` labelled texts of each class, drawn by a hash of their id.
 
     Held-out rows, null labels and texts above ``TRAINING_CHARS`` take no part.
+    Ids are drawn from narrow columns, and only the drawn rows' texts are
+    fetched; of repeated ids the least text counts.  Equal input gives an equal
+    model; without labels of both kinds every score is near 0.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct()
-    rows = (texts(docs).where(~held_out(F.col("doc_id"))
-                              & (F.length("text") <= TRAINING_CHARS)).join(known, "doc_id"))
+    rows = texts(docs).where(~held_out(F.col("doc_id")) & (F.length("text") <= TRAINING_CHARS))
+    usable = rows.select("doc_id").distinct().join(known, "doc_id")
     total = dict(known.groupBy("toxic").count().collect())
-    drawn = []
-    for kind in (0, 1):
-        drawn += [(r["text"], kind) for r in rows.where(F.col("toxic") == kind).orderBy(
-            F.xxhash64("doc_id", "text")).select("text").limit(n).collect()]
+    chosen = [usable.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+              for kind in (0, 1)]
+    ids = docs.sparkSession.createDataFrame(chosen[0].union(chosen[1]).collect(), usable.schema)
+    found = (rows.join(F.broadcast(ids), "doc_id").groupBy("doc_id", "toxic")  # at most 2 * n ids
+             .agg(F.min("text").alias("text")).orderBy(F.xxhash64("doc_id"), "doc_id").collect())
+    drawn = [(r["text"], kind) for kind in (0, 1) for r in found if r["toxic"] == kind]
     share = [sum(y == kind for _, y in drawn) / max(1, total.get(kind, 0)) for kind in (0, 1)]
     return train(drawn, share[1] / share[0] if all(share) else 1.0)
 
