@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.encoding import TextEncoder, read_definition, tokenizer_path
-from shelfwise.llm.tables import documents, texts
+from shelfwise.llm.tables import documents, stored, texts
 from shelfwise.session import checkpoint_dir
 
 #: Ids after which a block is closed.
@@ -130,14 +130,20 @@ class Coder:
 
 
 def token_blocks(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
-    """Whole documents as ids in ascending ``doc_id`` order, about a million ids a row."""
+    """Whole documents as ids in ascending ``doc_id`` order, about a million ids a row.
+
+    ``seen`` and ``times`` count the row's ids.
+    """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = TextEncoder(definition), np.array([end_id], np.uint32)
         part, before, docs_in, ids_in = TaskContext.get().partitionId(), 0, [], []
 
         def block():
             ids = np.concatenate(ids_in)
+            times = np.bincount(ids)
+            seen = np.flatnonzero(times)
             return pa.RecordBatch.from_pydict({
+                "seen": [seen], "times": [times[seen]],
                 "part": [part], "before": [before], "n_ids": [len(ids)], "doc_ids": [docs_in],
                 "lengths": [[len(i) for i in ids_in]], "ids": [ids.astype("<u4").tobytes()]})
 
@@ -155,24 +161,14 @@ def token_blocks(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
 
     order = ["doc_id", F.xxhash64("text")]
     return (texts(docs).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        pack, "part long, before long, n_ids long, doc_ids array<long>, lengths array<long>, "
-              "ids binary"))
+        pack, "seen array<long>, times array<long>, part long, before long, n_ids long, "
+              "doc_ids array<long>, lengths array<long>, ids binary"))
 
 
 def id_counts(blocks: DataFrame) -> np.ndarray:
     """How often each id occurs; one row per id of the vocabulary reaches the driver."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for cell in batch.column(0):
-                n = np.bincount(np.frombuffer(cell.as_buffer(), "<u4"), minlength=len(total))
-                n[:len(total)] += total
-                total = n
-        ids = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], names=["id", "n"])
-
-    rows = (blocks.select("ids").mapInArrow(count, "id long, n long")
-            .groupBy("id").agg(F.sum("n")).collect())
+    rows = (blocks.select(F.inline(F.arrays_zip("seen", "times")))
+            .groupBy("seen").agg(F.sum("times")).collect())
     counts = np.zeros(max((r[0] for r in rows), default=0) + 1, np.int64)
     for i, n in rows:
         counts[i] = n
@@ -188,8 +184,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int,
     once: the ids wait in the shared checkpoint folder for the frequency table.
     """
     spark = docs.sparkSession
-    checkpoint_dir(spark)
-    blocks = token_blocks(docs, read_definition(tokenizer or tokenizer_path()), end_id).checkpoint()
+    blocks = stored(token_blocks(docs, read_definition(tokenizer or tokenizer_path()), end_id))
     frequencies = scaled_frequencies(id_counts(blocks))
     spark.createDataFrame([(i, int(f)) for i, f in enumerate(frequencies)],
                           "id int, frequency long").coalesce(1).write.parquet(f"{path}/frequencies")
