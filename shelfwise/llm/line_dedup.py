@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import documents
+from shelfwise.llm.tables import documents, stored
 
 #: Edits between lines that count as repeats.
 MAX_EDITS = 3
@@ -26,6 +26,9 @@ SHORTEST = 25
 #: Lengths that share their keys, so that most substrings are looked up once for all of them.
 LENGTHS = 16
 
+#: A key that more lines hold is searched in blocks of this many lines.
+CROWD, BLOCK = 32, 256
+
 LINE_BREAK = "\n"
 
 #: Found in every text that is not blank.
@@ -47,7 +50,7 @@ def _keys(line: Column, parts: int, places: list[tuple[int, int, int]]) -> Colum
     def key(length: Column, place: Column) -> Column:
         shorter = length - place["less"]
         start, size = segment(shorter, place["i"], parts)
-        return F.xxhash64(F.floor(shorter / LENGTHS).cast("int"), place["i"], line.substr(
+        return F.hash(F.floor(shorter / LENGTHS).cast("int"), place["i"], line.substr(
             (start + place["shift"] + 1).cast("int"), size.cast("int")))
 
     table = F.array(*[F.struct(F.lit(less).alias("less"), F.lit(i).alias("i"),
@@ -114,6 +117,38 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return (F.abs(F.length(a) - F.length(b)) <= edits) & (reached == 1)
 
 
+def near(a: Column, b: Column, edits: int) -> Column:
+    """Whether two lines are at most ``edits`` apart.
+
+    Spark's own bounded distance, which is compiled, turns most candidates away
+    before the diagonals are followed.
+    """
+    return F.when(F.levenshtein(a, b, edits) >= 0, within_edits(a, b, edits)).otherwise(False)
+
+
+def _in_pairs(asked: DataFrame, held: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """``h1, near``: the earliest line near each line, from pairs that share a key."""
+    pairs = (held.join(asked.select("key", F.col("h1").alias("b")), "key").where("h1 != b")
+             .select(F.least("h1", "b").alias("a"), F.greatest("h1", "b").alias("b")).distinct())
+    a, b = (lines.select(F.col("h1").alias(x), F.col("at").alias(f"at_{x}"), F.col("line").alias(f"line_{x}"))
+            for x in "ab")
+    return (pairs.join(a, "a").join(b, "b").where(near(F.col("line_a"), F.col("line_b"), edits))
+            .select(F.when(F.col("at_a") > F.col("at_b"), F.col("a")).otherwise(F.col("b")).alias("h1"),
+                    F.least("at_a", "at_b").alias("near")))
+
+
+def _in_blocks(ours: DataFrame, others: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """As ``_in_pairs`` for crowded keys: each of ``ours`` meets ``others`` in blocks, not one by one."""
+    sizes = others.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    block = F.pmod("h1", F.ceil(F.col("n") / BLOCK))
+    blocks = (others.join(sizes, "key").join(lines, "h1").withColumn("block", block).groupBy("key", "block")
+              .agg(F.collect_list(F.struct("at", "line")).alias("lines")))
+    earlier = F.filter("lines", lambda x: (x["at"] < F.col("at")) & near(x["line"], F.col("line"), edits))
+    return (ours.select("key", "h1").join(lines, "h1").join(blocks, "key")
+            .select("h1", F.array_min(F.transform(earlier, lambda x: x["at"])).alias("near"))
+            .where("near is not null"))
+
+
 def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, shortest: int = SHORTEST) -> DataFrame:
     """``doc_id, version, place, first_doc`` for every line that an earlier line repeats.
 
@@ -121,55 +156,41 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, shortest: int = SHOR
     ``place`` counts the document's lines from 0, and ``first_doc`` holds the
     earlier line.  Lines are ordered by ``doc_id``, then place.  Those of less
     than ``shortest`` characters repeat exact copies only, and blank ones nothing.
+    A null text has no lines; exact copies of a row, and rows without an id, are
+    not told apart; other columns don't matter; an empty table gives no rows.
     """
     rows = docs.select(
         "doc_id", F.xxhash64("text").alias("version"),
         F.posexplode(F.split("text", LINE_BREAK)).alias("place", "line")
-    ).where(F.col("line").rlike(VISIBLE))
-    long = F.length("line") >= shortest
+    ).where(F.col("line").rlike(VISIBLE)).select(
+        "doc_id", "version", "place", "line", F.xxhash64("line").alias("h1"),
+        F.xxhash64(F.lit(1), "line").alias("h2"))
     own = ["h1", "h2"]
-    lines = rows.select("doc_id", "version", "place", F.xxhash64("line").alias("h1"),
-                        F.xxhash64(F.lit(1), "line").alias("h2"))
-    keyed = rows.select(F.xxhash64("line").alias("h1"), F.struct("doc_id", "place", "version")
-                        .alias("at"), F.xxhash64(F.lit(1), "line").alias("h2"),
-                        F.length("line").alias("size"),
-                        F.when(long, index_keys(F.col("line"), edits)).alias("held"),
-                        F.when(long, probe_keys(F.col("line"), edits)).alias("asked"))
-    # equal lines have equal keys: any of them will do
-    classes = keyed.groupBy(*own).agg(F.min("at").alias("at"), F.count(F.lit(1)).alias("n"),
-                                      F.any_value("size").alias("size"),
-                                      F.any_value("held").alias("held"),
-                                      F.any_value("asked").alias("asked")).checkpoint()
-
-    held = classes.select(F.explode("held").alias("key"), F.col("h1").alias("a"), "size")
-    asked = classes.select(F.explode("asked").alias("key"), F.col("h1").alias("b"),
-                           F.col("size").alias("longer"))
-    # lines of one length find each other both ways: once is enough
-    pairs = (held.join(asked, "key")
-             .where((F.col("longer") - F.col("size")).between(0, edits)
-                    & ((F.col("size") < F.col("longer")) | (F.col("a") < F.col("b"))))
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    pairs = pairs.checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("h1")).distinct()
-    places = wanted.join(classes.select("h1", "at"), "h1").select(
-        "h1", "at", F.col("at.doc_id").alias("doc"), F.col("at.version").alias("version"))
-    source = docs.select(F.col("doc_id").alias("doc"), "text",
-                         F.xxhash64("text").alias("version"))
-    found = places.join(source, ["doc", "version"]).select(
-        "h1", "at", F.get(F.split("text", LINE_BREAK), F.col("at.place")).alias("line"))
-    left = found.select(*[F.col(c).alias(f"{c}_a") for c in found.columns])
-    right = found.select(*[F.col(c).alias(f"{c}_b") for c in found.columns])
-    near = (pairs.join(left, F.col("a") == F.col("h1_a")).join(right, F.col("b") == F.col("h1_b"))
-            .where(within_edits(F.col("line_a"), F.col("line_b"), edits))
-            .select(F.when(F.col("at_a") > F.col("at_b"), F.col("a")).otherwise(F.col("b"))
-                    .alias("h1"), F.least("at_a", "at_b").alias("near"))
-            .groupBy("h1").agg(F.min("near").alias("near")))
-
-    known = (classes.select(*own, "at", "n").join(near, "h1", "left")
-             .where("n > 1 or near is not null")
+    # one row per distinct line; the text of short ones is not needed again
+    classes = stored(rows.select(
+        *own, F.struct("doc_id", "place", "version").alias("at"),
+        F.when(F.length("line") >= shortest, F.col("line")).alias("line")).groupBy(*own).agg(
+            F.min("at").alias("at"), F.count(F.lit(1)).alias("copies"), F.any_value("line").alias("line")))
+
+    lines = classes.where("line is not null").select("h1", "at", "line")
+    held, asked = (lines.select(F.explode(keys(F.col("line"), edits)).alias("key"), "h1")
+                   for keys in (index_keys, probe_keys))
+    holders = held.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min("h1").alias("one"))
+    # most substrings are no other line's segment: the few that are go on
+    hits = stored(asked.join(holders, "key").where("holders > 1 or one != h1").drop("one"))
+    met = stored(held.join(hits.select("key", "holders").distinct(), "key"))
+    lines = stored(lines.join(hits.select("h1").union(met.select("h1")).distinct(), "h1", "left_semi"))
+    few, many = ([side.where(part) for side in (hits, met)]
+                 for part in (F.col("holders") <= CROWD, F.col("holders") > CROWD))
+    many = [side.drop("holders") for side in many]
+    found = (_in_pairs(*few, lines, edits).union(_in_blocks(*many, lines, edits))
+             .union(_in_blocks(*many[::-1], lines, edits)).groupBy("h1").agg(F.min("near").alias("near")))
+
+    known = (classes.select(*own, "at", "copies").join(found, "h1", "left")
+             .where("copies > 1 or near is not null")
              .select(*own, "at", F.least("at", "near").alias("first")))
     here = F.struct("doc_id", "place", "version")
-    return (lines.join(known, own).where(here != F.col("first"))
+    return (rows.drop("line").join(known, own).where(here != F.col("first"))
             .select("doc_id", "version", "place", F.col("first.doc_id").alias("first_doc")))
 
 
