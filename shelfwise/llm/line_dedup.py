@@ -178,13 +178,10 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, shortest: int = SHOR
     holders = held.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min("h1").alias("one"))
     # most substrings are no other line's segment: the few that are go on
     hits = stored(asked.join(holders, "key").where("holders > 1 or one != h1").drop("one"))
-    met = stored(held.join(hits.select("key", "holders").distinct(), "key"))
-    lines = stored(lines.join(hits.select("h1").union(met.select("h1")).distinct(), "h1", "left_semi"))
-    few, many = ([side.where(part) for side in (hits, met)]
-                 for part in (F.col("holders") <= CROWD, F.col("holders") > CROWD))
-    many = [side.drop("holders") for side in many]
-    found = (_in_pairs(*few, lines, edits).union(_in_blocks(*many, lines, edits))
-             .union(_in_blocks(*many[::-1], lines, edits)).groupBy("h1").agg(F.min("near").alias("near")))
+    few, many = hits.where(F.col("holders") <= CROWD), hits.where(F.col("holders") > CROWD)
+    crowded = stored(held.join(many.select("key").distinct(), "key"))
+    found = (_in_pairs(few, held, lines, edits).union(_in_blocks(many, crowded, lines, edits))
+             .union(_in_blocks(crowded, many, lines, edits)).groupBy("h1").agg(F.min("near").alias("near")))
 
     known = (classes.select(*own, "at", "copies").join(found, "h1", "left")
              .where("copies > 1 or near is not null")
