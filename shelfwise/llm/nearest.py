@@ -1,11 +1,13 @@
 """Approximate nearest neighbours with balanced posting lists.
 
-Vectors are grouped around centroids into lists of even length; a vector near
-the border of several groups is put into each of them.  The centroids form a
-graph in memory, which is walked to find the lists closest to a query, and
-lists much farther away than the closest one are skipped.  The lists found are
-searched exactly.  Inner products become distances by one more coordinate that
-gives all vectors the same length.
+Vectors are grouped around centroids into lists of even length, and each is put
+into the lists of several close centroids, so that none is lost at a border.
+The centroids form a graph in memory, which is walked to find the lists closest
+to a query; lists much farther away than the closest one are skipped.  How many
+lists to search, and how far, is measured: a few queries are answered by a full
+scan first, and both limits are set so that their neighbours are found.  The
+lists chosen are searched exactly.  Inner products become distances by one more coordinate that gives all
+vectors the same length.
 """
 
 from __future__ import annotations
@@ -18,22 +20,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.tables import stored
 from shelfwise.sources.tables import read_table
 
-#: Vectors drawn at random to place the centroids.
-SAMPLE = 20_000
+#: Vectors drawn at random to place the centroids, and how many of them each centroid needs.
+SAMPLE, SAMPLE_PER_LIST = 20_000, 16
 
-#: Vectors in a list, as planned, and most centroids.
-LIST_LENGTH, MOST_LISTS = 256, 4_096
+#: Lists for each square root of the number of vectors, so lists and their number grow alike.
+LISTS_PER_ROOT = 0.4
 
-#: Copies of a vector, and how much farther than the nearest centroid its others may be.
-COPIES, BORDER = 4, 1.15
+#: Copies of a vector at most, and how much farther than the nearest centroid their lists may be.
+COPIES, BORDER = 4, 1.25
 
-#: Lists searched for a query: at most, at least, and how much farther than the nearest.
-PROBES, LEAST_PROBES, REACH = 24, 8, 1.6
+#: Queries answered by a full scan, and the shares of their neighbours that must lie within the
+#: number of lists searched and within the distance ratio.
+TRIALS, IN_LISTS, IN_RATIO = 256, 0.965, 0.995
 
-#: Vectors or queries that one task row holds.
-BLOCK = 1_024
+#: Vectors of a list that one row holds, and vectors compared or assigned at once.
+BLOCK, STEP = 16_384, 1_024
 
 
 @dataclass
@@ -50,55 +54,61 @@ class CentroidGraph:
             0.0, self.longest ** 2 - (vectors ** 2).sum(axis=1)))
         return np.column_stack([vectors, rest])
 
-    def closest(self, points: np.ndarray, n: int, width: int = 48
-                ) -> tuple[np.ndarray, np.ndarray]:
-        """About the ``n`` closest centroids of each point, nearest first, and their distances."""
+    def closest(self, point: np.ndarray, most: int, ratio: float, width: int = 32) -> np.ndarray:
+        """The ``most`` closest centroids, nearest first, up to ``ratio`` times as far as the first.
+
+        The walk goes on until it has visited all of these and the ``width`` closest.
+        """
         size = len(self.centroids)
-        width = min(max(width, n), size)
-        out = np.zeros((len(points), min(n, size)), np.int64), np.zeros((len(points), min(n, size)))
-        entry = np.unique(np.linspace(0, size - 1, min(size, 32)).astype(np.int64))
-        for row, p in enumerate(points):
-            seen = np.zeros(size, bool)
-            seen[entry] = True
-            pool, walked = entry, np.zeros(size, bool)
-            far = ((self.centroids[pool] - p) ** 2).sum(axis=1)
-            while True:
-                order = np.argsort(far, kind="stable")[:width]
-                pool, far = pool[order], far[order]
-                ahead = pool[~walked[pool]][:8]
-                if not len(ahead):
-                    break
-                walked[ahead] = True
-                new = np.unique(self.links[ahead])
-                new = new[~seen[new]]
-                seen[new] = True
-                pool = np.concatenate([pool, new])
-                far = np.concatenate([far, ((self.centroids[new] - p) ** 2).sum(axis=1)])
-            out[0][row], out[1][row] = pool[:n], np.sqrt(far[:n])
-        return out
-
-
-def build_graph(sample: np.ndarray, n_lists: int, longest: float, rounds: int = 8,
+        pool = np.unique(np.linspace(0, size - 1, min(size, 32)).astype(np.int64))
+        seen, walked = np.zeros(size, bool), np.zeros(size, bool)
+        seen[pool] = True
+        far = np.sqrt(((self.centroids[pool] - point) ** 2).sum(axis=1))
+        while True:
+            order = np.argsort(far, kind="stable")
+            pool, far = pool[order], far[order]
+            reached = min(most, int(np.searchsorted(far, far[0] * ratio + 1e-12, side="right")))
+            ahead = pool[:max(width, reached)]
+            ahead = ahead[~walked[ahead]]
+            if not len(ahead):
+                return pool[:reached]
+            walked[ahead] = True
+            new = np.unique(self.links[ahead])
+            new = new[~seen[new]]
+            seen[new] = True
+            pool = np.concatenate([pool, new])
+            far = np.concatenate([far, np.sqrt(((self.centroids[new] - point) ** 2).sum(axis=1))])
+
+
+def build_graph(sample: np.ndarray, n_lists: int, longest: float, passes: int = 12,
                 degree: int = 24) -> CentroidGraph:
-    """Place ``n_lists`` centroids so that the sample spreads evenly over them."""
-    graph = CentroidGraph(np.empty(0), np.empty(0), longest)
-    points = graph.lifted(sample, queries=False)
+    """Place ``n_lists`` centroids so that the sample spreads evenly over them.
+
+    Centroids are as long as the vectors, since shorter ones would draw vectors
+    from all sides.  After each pass but the last few, the thinnest lists start
+    anew inside the most crowded ones.
+    """
+    points = CentroidGraph(np.empty(0), np.empty(0), longest).lifted(sample, queries=False)
     draw = np.random.default_rng(5)
     centroids = points[draw.permutation(len(points))[:n_lists]].copy()
-    load = np.ones(len(centroids))
-    for _ in range(rounds):
-        # a crowded list looks farther away, so its border vectors move to the next one
-        far = ((points ** 2).sum(axis=1)[:, None] - 2 * points @ centroids.T
-               + (centroids ** 2).sum(axis=1)) * load ** 0.25
-        own = far.argmin(axis=1)
+    mean = len(points) / len(centroids)
+    for turn in range(passes):
+        own = np.concatenate([(part @ centroids.T).argmax(axis=1) for part in np.array_split(
+            points, len(points) // STEP + 1)])
         count = np.bincount(own, minlength=len(centroids))
         total = np.zeros_like(centroids)
         np.add.at(total, own, points)
-        full = count > 0
-        centroids[full] = total[full] / count[full, None]
-        load = np.maximum(count, 1) / max(1.0, count.mean())
-    near = (centroids ** 2).sum(axis=1) - 2 * centroids @ centroids.T
-    return CentroidGraph(centroids, np.argsort(near, axis=1)[:, :degree], longest)
+        size = np.sqrt((total ** 2).sum(axis=1))
+        full = size > 1e-9 * longest
+        centroids[full] = total[full] / size[full, None] * longest
+        if turn < passes - 3:
+            crowded = np.argsort(-count, kind="stable")
+            crowded = crowded[count[crowded] > 1.5 * mean]
+            thin = np.argsort(count, kind="stable")[:len(crowded)]
+            for old, new in zip(crowded, thin[count[thin] < mean], strict=False):
+                centroids[new] = points[draw.choice(np.flatnonzero(own == old))]
+    return CentroidGraph(centroids, np.argsort(-centroids @ centroids.T, axis=1)[:, :degree],
+                         longest)
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -113,18 +123,17 @@ def _matrix(cells: pa.Array) -> np.ndarray:
     return cells.flatten().to_numpy().reshape(len(cells), -1)
 
 
-def in_lists(vectors: DataFrame, graph: CentroidGraph, least: int, most: int, ratio: float,
+def in_lists(vectors: DataFrame, graph: CentroidGraph, most: int, ratio: float,
              queries: bool) -> DataFrame:
     """``vec_id, vector, list``: each vector once for every list it goes to or asks."""
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(i, BLOCK) for i in range(0, len(batch), BLOCK)):
-                lists, far = graph.closest(graph.lifted(_matrix(part.column(1)), queries), most)
-                chosen = far <= far[:, :1] * ratio + 1e-12
-                chosen[:, :least] = True
-                row, place = np.nonzero(chosen)
+            for part in (batch.slice(i, STEP) for i in range(0, len(batch), STEP)):
+                lists = [graph.closest(p, most, ratio)
+                         for p in graph.lifted(_matrix(part.column(1)), queries)]
+                row = pa.array(np.repeat(np.arange(len(part)), [len(x) for x in lists]))
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.take(pa.array(row)) for c in part.columns), pa.array(lists[row, place])],
+                    [*(c.take(row) for c in part.columns), pa.array(np.concatenate(lists))],
                     names=["vec_id", "vector", "list"])
 
     return vectors.mapInArrow(assign, "vec_id long, vector array<double>, list long")
@@ -138,6 +147,24 @@ def in_blocks(rows: DataFrame, name: str) -> DataFrame:
             .agg(F.collect_list(F.struct("vec_id", "vector")).alias(name)).select("list", name))
 
 
+def best_of(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
+            k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's ``k`` best vectors but itself: query's row, vector's row, inner product."""
+    out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for start in range(0, len(queries), STEP):
+        rough = queries[start:start + STEP] @ vectors.T
+        rough[query_ids[start:start + STEP, None] == ids] = -np.inf
+        for i, scores in enumerate(rough, start):
+            cut = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+            slack = 1e-9 * (1 + abs(cut)) if np.isfinite(cut) else 0.0
+            near = np.flatnonzero((scores >= cut - slack) & np.isfinite(scores))
+            # summed alike for every pair, so equal vectors score equal
+            exact = (vectors[near] * queries[i]).sum(axis=1)
+            top = np.lexsort((ids[near], -exact))[:k]
+            out.append((np.full(len(top), i), near[top], exact[top]))
+    return tuple(np.concatenate(c) for c in zip(*out, strict=True))
+
+
 def best_in_blocks(pairs: DataFrame, k: int) -> DataFrame:
     """``query_id, vec_id, score``: each query's ``k`` best of every block it asks."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,51 +172,84 @@ def best_in_blocks(pairs: DataFrame, k: int) -> DataFrame:
             for asked, held in zip(batch.column(0), batch.column(1), strict=True):
                 (qi, q), (vi, v) = ((c.values.field(0).to_numpy(), _matrix(c.values.field(1)))
                                     for c in (asked, held))
-                rough = q @ v.T
-                rough[qi[:, None] == vi] = -np.inf
-                out = []
-                for i, scores in enumerate(rough):
-                    cut = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
-                    slack = 1e-9 * (1 + abs(cut)) if np.isfinite(cut) else 0.0
-                    near = np.flatnonzero((scores >= cut - slack) & np.isfinite(scores))
-                    # summed alike for every pair, so equal vectors score equal
-                    exact = (v[near] * q[i]).sum(axis=1)
-                    top = np.lexsort((vi[near], -exact))[:k]
-                    out.append((np.full(len(top), qi[i]), vi[near][top], exact[top]))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(
-                    *out, strict=True)], names=["query_id", "vec_id", "score"])
+                query, near, score = best_of(qi, q, vi, v, k)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(qi[query]), pa.array(vi[near]), pa.array(score)],
+                    names=["query_id", "vec_id", "score"])
 
     return pairs.mapInArrow(search, "query_id long, vec_id long, score double")
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+def best_ranked(found: DataFrame, k: int) -> DataFrame:
+    """Number each query's rows, best first, and keep ``k``."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def measured_reach(held: DataFrame, trials: pa.Table, graph: CentroidGraph, k: int
+                   ) -> tuple[int, float]:
+    """How many lists a query must search, and how much farther than its closest they may be.
+
+    The trial queries, ``TRIALS`` at most, are compared with every vector.  Each
+    neighbour found tells the place and the distance of the first list that holds it.
+    """
+    ids, asked = trials.column(0).to_numpy(), _matrix(trials.column(1).combine_chunks())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            query, near, score = best_of(ids, asked, batch.column(0).to_numpy(),
+                                         _matrix(batch.column(1)), k)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(query), *(c.take(pa.array(near)) for c in batch.columns),
+                 pa.array(score)], names=["query_id", "vec_id", "vector", "score"])
+
+    best = best_ranked(held.mapInArrow(
+        scan, "query_id long, vec_id long, vector array<double>, score double"), k).toArrow()
+    if not len(best):
+        return 1, 1.0
+    near = graph.lifted(_matrix(best.column("vector").combine_chunks()), queries=False)
+    far = np.sqrt(((graph.lifted(asked, queries=True)[:, None] - graph.centroids) ** 2).sum(axis=2))
+    place = far.argsort(axis=1).argsort(axis=1)
+    lists, ratio = [], []
+    for q, p in zip(best.column("query_id").to_numpy(), near, strict=True):
+        own = graph.closest(p, COPIES, BORDER)
+        lists.append(place[q, own].min() + 1)
+        ratio.append(far[q, own].min() / max(far[q].min(), 1e-12))
+    return (int(np.quantile(lists, IN_LISTS, method="higher")),
+            float(np.quantile(ratio, IN_RATIO, method="higher")))
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20,
+                       lists: int | None = None) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` largest inner products found per query.
 
     Both tables hold ``vec_id, embedding``; a query never finds its own id.
     Null, zero and non-finite vectors take no part, and ties go to the smaller
     id.  Of equal vectors only the ``k + 1`` smallest ids are indexed, since no
-    others can be among a query's best.  Without usable vectors the result is
-    empty.
+    others can be among a query's best.  Without usable vectors or queries the
+    result is empty.  ``lists`` sets the number of lists, which otherwise follows
+    the number of vectors.
     """
     held, asked = usable(vectors), usable(queries)
     same = Window.partitionBy("vector").orderBy("vec_id")
-    held = (held.distinct().withColumn("copy", F.row_number().over(same))
-            .where(F.col("copy") <= k + 1).drop("copy"))
+    held = stored(held.distinct().withColumn("copy", F.row_number().over(same))
+                  .where(F.col("copy") <= k + 1).drop("copy"))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     n, longest = held.agg(F.count(F.lit(1)), F.max(length)).first()
-    if not n:
-        return held.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id",
-                           F.lit(0.0).alias("score"))
-    sample = np.array([r[0] for r in held.orderBy(F.xxhash64("vec_id")).limit(SAMPLE)
-                       .select("vector").collect()])
-    lists = int(np.clip(n // LIST_LENGTH, 1, min(MOST_LISTS, len(sample))))
+    trials = asked.orderBy(F.xxhash64("vec_id", F.lit(1))).limit(TRIALS).toArrow()
+    if not n or not len(trials):
+        return held.limit(0).select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"),
+                                    "vec_id", F.lit(0.0).alias("score"))
+    sample = _matrix(held.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("vector").toArrow()
+                     .column(0).combine_chunks())
+    lists = int(np.clip(lists or LISTS_PER_ROOT * n ** 0.5, 1,
+                        max(1, len(sample) // SAMPLE_PER_LIST)))
     graph = build_graph(sample, lists, longest)
-    pairs = (in_blocks(in_lists(asked, graph, LEAST_PROBES, PROBES, REACH, True), "asked")
-             .join(in_blocks(in_lists(held, graph, 1, COPIES, BORDER, False), "held"), "list")
+    most, ratio = measured_reach(held, trials, graph, k)
+    pairs = (in_blocks(in_lists(asked, graph, most, ratio, True), "asked")
+             .join(in_blocks(in_lists(held, graph, COPIES, BORDER, False), "held"), "list")
              .select("asked", "held"))
-    found = best_in_blocks(pairs, k).distinct()
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (best_ranked(best_in_blocks(pairs, k).distinct(), k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
