@@ -1,44 +1,40 @@
 """Fingerprints of documents as invertible Bloom lookup sketches.
 
-A text's paragraphs are hashed, and every digest is added to three cells of a
-small table.  Subtracting two tables cancels all shared digests; peeling cells
-that hold a single one recovers the digests that differ.  Long texts are
-compared with several tables, each for its share of the digests, and if one
-can't be peeled, all are built again four times as many.  Everything runs as
-DataFrame functions.
+A text is cut into passages, and every passage's digest is added to three cells
+of a small table.  Subtracting two tables cancels all shared digests; peeling
+cells that hold a single one recovers the digests that differ.  Texts that
+differ in more than their fingerprints can tell are compared again with larger
+tables.  A cell is a row while tables are built, subtracted and peeled, so the
+work grows with the passages of a text, however many it has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import documents, texts
-from shelfwise.session import checkpoint_dir
+from shelfwise.llm.tables import documents, stored, texts
 
 #: Cells of a fingerprint, a multiple of three.
 CELLS = 96
 
-#: Cells of each table in a comparison, and the digests meant for it.
-TABLE_CELLS, TABLE_DIGESTS = 48, 28
+#: Where a text is cut into passages: at line breaks, after sentences, and after words that end
+#: in n, so that a long sentence also shares digests with a version changed elsewhere.
+PASSAGE_END = r"\n+|(?<=[.!?n]) +"
+
+#: Turns of peeling before a table counts as too small.
+PEELS = 8
 
-#: Where a text is cut into paragraphs: at line breaks and after sentences.
-PARAGRAPH_END = r"\n+|(?<=[.!?]) +"
+#: Digests that one task compares, on average.
+DIGESTS = 400_000
 
 #: Documents that one window over neighbours holds, on average.
 NEIGHBOURS = 1_000
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def digests(text: Column) -> Column:
-    """Distinct 64-bit digests of the text's paragraphs; none without text."""
-    parts = F.filter(F.split(text, PARAGRAPH_END), lambda p: F.length(p) > 0)
+    """Distinct 64-bit digests of the text's passages; none without text."""
+    parts = F.filter(F.split(text, PASSAGE_END), lambda p: F.length(p) > 0)
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
@@ -46,97 +42,132 @@ def _check(key: Column) -> Column:
     return F.xxhash64(key, F.lit(17))
 
 
-def _places(key: Column, cells: int) -> Column:
-    """The key's cell in each third of the table."""
-    third = cells // 3
-    return F.array(*[(F.pmod(F.xxhash64(key, F.lit(i)), F.lit(third)) + i * third).cast("int")
-                     for i in range(3)])
-
-
-def _cell(n: Column, key: Column, check: Column) -> Column:
-    return F.struct(n.cast("int").alias("n"), key.alias("key"), check.alias("check"))
-
-
-def _add(cells: Column, entries: Column, sign: int) -> Column:
-    """Add ``entries`` (``n, key, check, places``) to their cells, or take them out."""
-    return let(entries, lambda known: F.transform(cells, lambda cell, i: F.aggregate(
-        F.filter(known, lambda e: F.array_contains(e["places"], i)), cell,
-        lambda s, e: _cell(s["n"] + e["n"] * sign, s["key"].bitwiseXOR(e["key"]),
-                           s["check"].bitwiseXOR(e["check"])))))
-
-
-def _entry(n: Column, key: Column, cells: int) -> Column:
-    return F.struct(n.cast("int").alias("n"), key.alias("key"), _check(key).alias("check"),
-                    _places(key, cells).alias("places"))
+def _places(key: Column, cells: Column) -> list[Column]:
+    """The key's cell in each third of a table."""
+    third = (cells / 3).cast("int")
+    return [(F.pmod(F.xxhash64(key, F.lit(i)), third) + third * i).cast("int") for i in range(3)]
 
 
-def sketch(keys: Column, cells: int = CELLS) -> Column:
-    """The table of an array of digests: ``n, key, check`` for each cell."""
-    zero = F.lit(0).cast("long")
-    empty = F.array_repeat(_cell(F.lit(0), zero, zero), cells)
-    return _add(empty, F.transform(keys, lambda k: _entry(F.lit(1), k, cells)), 1)
+def _sums(prefix: str = "") -> list[Column]:
+    """Cells added up: how many digests, and their keys and checks combined."""
+    return [F.sum(f"{prefix}n").alias("n"), F.bit_xor(f"{prefix}key").alias("key"),
+            F.bit_xor(f"{prefix}check").alias("check")]
 
 
-def difference(left: Column, right: Column, cells: int = CELLS) -> Column:
-    """The digests that two tables don't share, or null if they can't all be recovered."""
-    apart = F.zip_with(left, right, lambda a, b: _cell(
-        a["n"] - b["n"], a["key"].bitwiseXOR(b["key"]), a["check"].bitwiseXOR(b["check"])))
+def sketches(keys: DataFrame) -> DataFrame:
+    """The filled cells of every table: ``row_key, side, cells, cell, n, key, check``.
 
-    def peel(state: Column, _: Column) -> Column:
-        single = F.array_distinct(F.transform(
-            F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1)
-                     & (_check(c["key"]) == c["check"])),
-            lambda c: _entry(c["n"], c["key"], cells)))
-        return let(single, lambda found: F.when(F.size(found) == 0, state).otherwise(F.struct(
-            _add(state["cells"], found, -1).alias("cells"),
-            F.concat(state["keys"], F.transform(found, lambda e: e["key"])).alias("keys"))))
-
-    start = F.struct(apart.alias("cells"), F.array().cast("array<bigint>").alias("keys"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(cells // 6)), start, peel, lambda s: F.when(
-        F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["key"] == 0)), s["keys"]))
-
-
-def count_differing(left: str, right: str, tables: Column, seed: int) -> Column:
-    """Digests that two columns don't share, by ``tables`` small tables; null if one fails."""
-    def part(keys: str, table: Column) -> Column:
-        return sketch(F.filter(keys, lambda k: F.pmod(F.xxhash64(k, F.lit(seed)), tables) == table),
-                      TABLE_CELLS)
-
-    return F.aggregate(F.sequence(F.lit(0), tables - 1), F.lit(0), lambda n, table: n + F.array_size(
-        difference(part(left, table), part(right, table), TABLE_CELLS)))
+    ``keys`` holds ``row_key, cells`` and an array of digests for each side
+    (``own``, ``changed``, ``following``).
+    """
+    sides = F.explode(F.array(*[F.struct(F.lit(name).alias("side"), F.col(name).alias("keys"))
+                                for name in ("own", "changed", "following")])).alias("s")
+    single = (keys.select("row_key", "cells", sides)
+              .select("row_key", "cells", "s.side", F.explode("s.keys").alias("key")))
+    return (single.select("*", F.lit(1).alias("n"), _check(F.col("key")).alias("check"),
+                          F.explode(F.array(*_places(F.col("key"), F.col("cells")))).alias("cell"))
+            .groupBy("row_key", "side", "cells", "cell").agg(*_sums()))
+
+
+def fingerprints(tables: DataFrame) -> DataFrame:
+    """Each table as text: its filled cells' places, counts, keys and checks in hexadecimal."""
+    cell = F.concat_ws(":", F.lpad(F.hex("cell"), 2, "0"), *(F.hex(c) for c in ("n", "key", "check")))
+    return (tables.groupBy("row_key").pivot("side", ["own", "changed"])
+            .agg(F.array_join(F.sort_array(F.collect_list(cell)), ","))
+            .withColumnsRenamed({"own": "fingerprint", "changed": "edited_fingerprint"}))
+
+
+def subtracted(tables: DataFrame) -> DataFrame:
+    """The tables of the edited and of the next text taken from the text's own, cell by cell."""
+    def part(pair: str, sign: int) -> Column:
+        return F.struct(F.lit(pair).alias("pair"), F.lit(sign).alias("sign"))
+
+    pairs = (F.when(F.col("side") == "own", F.array(part("edited", 1), part("next", 1)))
+             .when(F.col("side") == "changed", F.array(part("edited", -1)))
+             .otherwise(F.array(part("next", -1))))
+    return (tables.select("*", F.explode(pairs).alias("p"))
+            .select("row_key", "cells", "p.pair", "cell", (F.col("n") * F.col("p.sign")).alias("n"),
+                    "key", "check")
+            .groupBy("row_key", "cells", "pair", "cell").agg(*_sums())
+            .withColumn("found", F.lit(0).cast("long")))
+
+
+def peeled(cells: DataFrame) -> DataFrame:
+    """One turn: take every digest that is alone in some cell out of all its cells.
+
+    A digest may be alone in several cells but is taken out once.  ``found``
+    counts it in the first of its cells.
+    """
+    alone = (F.abs("n") == 1) & (_check(F.col("key")) == F.col("check"))
+
+    def entry(cell: Column, taken: Column, n: Column, found: Column) -> Column:
+        return F.struct(cell.alias("cell"), taken.alias("taken"), n.alias("n"),
+                        F.col("key").alias("key"), F.col("check").alias("check"),
+                        found.alias("found"))
+
+    kept = entry(F.col("cell"), F.lit(None).cast("long"), F.col("n"), F.col("found"))
+    out = [entry(place, F.col("key"), -F.col("n"), F.lit(int(i == 0)).cast("long"))
+           for i, place in enumerate(_places(F.col("key"), F.col("cells")))]
+    table = ["row_key", "cells", "pair"]
+    return (cells.select(*table, F.explode(F.when(alone, F.array(kept, *out))
+                                           .otherwise(F.array(kept))).alias("e"))
+            .select(*table, "e.*")
+            .groupBy(*table, "cell", "taken").agg(*(F.max(c).alias(c)
+                                                    for c in ("n", "key", "check", "found")))
+            .groupBy(*table, "cell").agg(*_sums(), F.sum("found").alias("found"))
+            .where("n != 0 or key != 0 or check != 0 or found != 0"))
+
+
+def differing(tables: DataFrame) -> DataFrame:
+    """``row_key, edited, next``: digests not shared with either text, null if not all are found.
+
+    A row without any differing digest is absent.
+    """
+    cells = subtracted(tables)
+    for _ in range(PEELS):
+        cells = peeled(cells)
+    left = F.max((F.col("n") != 0) | (F.col("key") != 0) | (F.col("check") != 0))
+    count = F.when(left, F.lit(-1)).otherwise(F.sum("found"))
+    return cells.groupBy("row_key").pivot("pair", ["edited", "next"]).agg(count)
 
 
-def likeness(pairs: DataFrame, left: str, right: str, name: str) -> DataFrame:
-    """Add ``name``: the share of digests that two digest columns have in common, 0 to 1.
+def likeness(keys: DataFrame) -> DataFrame:
+    """``row_key, near_edited, near_next``: the share of digests in common, 0 to 1.
 
-    Rows with a table that can't be peeled are tried again with four times as
-    many until none is left.  Two empty columns are alike.
+    The fingerprints are compared first.  Texts that differ in too many digests
+    for them are compared again with tables made for all their digests, twice as
+    large each time, until every difference is recovered.  Texts without digests
+    are alike.
     """
-    checkpoint_dir(pairs.sparkSession)
-    open_rows, more, done = pairs, 1, []
-    total = F.size(left) + F.size(right)
+    every = F.size("own") + F.size("changed") + F.size("following")
+    done, left, cells, size = [], keys, F.lit(CELLS), 1
     while True:
-        tables = (F.ceil(total / TABLE_DIGESTS) * more).cast("int")
-
-        tried = open_rows.withColumn("_differ", F.when(total == 0, F.lit(0)).otherwise(
-            count_differing(left, right, tables, more))).checkpoint()
-        failed = F.coalesce(F.col("_differ"), F.lit(-1)) < 0
+        found = differing(sketches(left.withColumn("cells", cells)))
+        tried = stored(left.join(found, "row_key", "left").fillna(0, ["edited", "next"]))
+        failed = (F.col("edited") < 0) | (F.col("next") < 0)
         done.append(tried.where(~failed))
-        open_rows, more = tried.where(failed).drop("_differ"), more * 4
-        if open_rows.isEmpty():
+        left = tried.where(failed).select(*keys.columns)
+        if left.isEmpty():
             break
+        left = left.repartition(_tasks(left), "row_key")
+        size *= 2
+        cells = F.greatest(F.lit(CELLS), F.ceil(every / 4) * 3).cast("int") * size
     out = done[0]
     for rows in done[1:]:
         out = out.union(rows)
-    return out.withColumn(name, F.when(total == 0, F.lit(1.0)).otherwise(
-        1 - F.col("_differ") / total)).drop("_differ")
+
+    def near(other: str, differ: str) -> Column:
+        total = F.size("own") + F.size(other)
+        return F.when(total == 0, F.lit(1.0)).otherwise(1 - F.col(differ) / total)
+
+    return out.select("row_key", near("changed", "edited").alias("near_edited"),
+                      near("following", "next").alias("near_next"))
 
 
-def fingerprint(keys: Column) -> Column:
-    """The table as text: the cells' counts, keys and checks in hexadecimal."""
-    return F.array_join(F.transform(sketch(keys), lambda c: F.when(c["n"] == 0, F.lit(""))
-                                    .otherwise(F.concat(F.hex(c["n"]), F.lit(":"), F.hex(c["key"]),
-                                                        F.lit(":"), F.hex(c["check"])))), ",")
+def _tasks(keys: DataFrame) -> int:
+    """Tasks for a table of digests, so that each gets about ``DIGESTS``."""
+    total = keys.agg(F.sum(F.size("own") + F.size("changed") + F.size("following"))).first()[0]
+    return 1 + (total or 0) // DIGESTS
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -170,22 +201,24 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     A null text is empty; an empty text equals its edited version.  Repeated
     rows follow each other.  An empty table gives an empty result.
     """
-    checkpoint_dir(docs.sparkSession)
     pairs = with_next_text(docs)
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.col("text").substr(F.lit(1), n - half),
                       F.col("next_text").substr(F.lit(1), half))
-    keyed = (pairs.withColumn("edited", edited).select(
-        "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("changed"),
-        digests(F.col("next_text")).alias("following"))).checkpoint()  # digests are reused often
-    compared = likeness(likeness(keyed, "own", "changed", "near_edited"),
-                        "own", "following", "near_next")
-    return compared.select("doc_id", "n_chars", "edited_sha256",
-                           fingerprint(F.col("own")).alias("fingerprint"),
-                           fingerprint(F.col("changed")).alias("edited_fingerprint"),
-                           "near_edited", "near_next")
+    rows = stored(pairs.withColumn("edited", edited).select(
+        F.monotonically_increasing_id().alias("row_key"), "doc_id", n.cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"), digests(F.col("text")).alias("own"),
+        digests(F.col("edited")).alias("changed"), digests(F.col("next_text")).alias("following")))
+    keys = rows.select("row_key", "own", "changed", "following")
+    keys = keys.repartition(_tasks(keys), "row_key")
+    return (rows.select("row_key", "doc_id", "n_chars", "edited_sha256")
+            .join(fingerprints(sketches(keys.withColumn("cells", F.lit(CELLS)))), "row_key", "left")
+            .join(likeness(keys), "row_key")
+            .select("doc_id", "n_chars", "edited_sha256",
+                    *(F.coalesce(c, F.lit("")).alias(c)
+                      for c in ("fingerprint", "edited_fingerprint")),
+                    "near_edited", "near_next"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
