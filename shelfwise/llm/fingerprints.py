@@ -18,9 +18,8 @@ from shelfwise.llm.tables import documents, stored, texts
 #: Cells of a fingerprint, a multiple of three.
 CELLS = 96
 
-#: Where a text is cut into passages: at line breaks, after sentences, and after words that end
-#: in n, so that a long sentence also shares digests with a version changed elsewhere.
-PASSAGE_END = r"\n+|(?<=[.!?n]) +"
+#: Where a text is cut into passages: at line breaks and after sentences.
+PASSAGE_END = r"\n+|(?<=[.!?]) +"
 
 #: Turns of peeling before a table counts as too small.
 PEELS = 8
@@ -131,37 +130,36 @@ def differing(tables: DataFrame) -> DataFrame:
     return cells.groupBy("row_key").pivot("pair", ["edited", "next"]).agg(count)
 
 
-def likeness(keys: DataFrame) -> DataFrame:
-    """``row_key, near_edited, near_next``: the share of digests in common, 0 to 1.
+def all_differing(keys: DataFrame) -> DataFrame:
+    """``row_key, edited, next``: digests not shared with either text; without any, no row.
 
     The fingerprints are compared first.  Texts that differ in too many digests
     for them are compared again with tables made for all their digests, twice as
-    large each time, until every difference is recovered.  Texts without digests
-    are alike.
+    large each time, until every difference is recovered.
     """
     every = F.size("own") + F.size("changed") + F.size("following")
-    done, left, cells, size = [], keys, F.lit(CELLS), 1
+    cells, size, left, done = F.lit(CELLS), 1, keys, []
     while True:
-        found = differing(sketches(left.withColumn("cells", cells)))
-        tried = stored(left.join(found, "row_key", "left").fillna(0, ["edited", "next"]))
-        failed = (F.col("edited") < 0) | (F.col("next") < 0)
+        spread = left.repartition(_tasks(left), "row_key")
+        tried = stored(differing(sketches(spread.withColumn("cells", cells))))
+        failed = (F.coalesce("edited", F.lit(0)) < 0) | (F.coalesce("next", F.lit(0)) < 0)
         done.append(tried.where(~failed))
-        left = tried.where(failed).select(*keys.columns)
-        if left.isEmpty():
+        again = tried.where(failed).select("row_key")
+        if again.isEmpty():
             break
-        left = left.repartition(_tasks(left), "row_key")
         size *= 2
+        left = keys.join(again, "row_key", "left_semi")
         cells = F.greatest(F.lit(CELLS), F.ceil(every / 4) * 3).cast("int") * size
     out = done[0]
     for rows in done[1:]:
         out = out.union(rows)
+    return out
 
-    def near(other: str, differ: str) -> Column:
-        total = F.size("own") + F.size(other)
-        return F.when(total == 0, F.lit(1.0)).otherwise(1 - F.col(differ) / total)
 
-    return out.select("row_key", near("changed", "edited").alias("near_edited"),
-                      near("following", "next").alias("near_next"))
+def likeness(other: str, differ: str) -> Column:
+    """The share of digests that a text has in common with another, 0 to 1; 1 without digests."""
+    total = F.col("n_own") + F.col(f"n_{other}")
+    return F.when(total == 0, F.lit(1.0)).otherwise(1 - F.coalesce(differ, F.lit(0)) / total)
 
 
 def _tasks(keys: DataFrame) -> int:
@@ -209,12 +207,18 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     rows = stored(pairs.withColumn("edited", edited).select(
         F.monotonically_increasing_id().alias("row_key"), "doc_id", n.cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"), digests(F.col("text")).alias("own"),
-        digests(F.col("edited")).alias("changed"), digests(F.col("next_text")).alias("following")))
+        digests(F.col("edited")).alias("changed"), digests(F.col("next_text")).alias("following"))
+                  .withColumns({f"n_{c}": F.size(c) for c in ("own", "changed", "following")}))
     keys = rows.select("row_key", "own", "changed", "following")
-    keys = keys.repartition(_tasks(keys), "row_key")
-    return (rows.select("row_key", "doc_id", "n_chars", "edited_sha256")
-            .join(fingerprints(sketches(keys.withColumn("cells", F.lit(CELLS)))), "row_key", "left")
-            .join(likeness(keys), "row_key")
+    differ = all_differing(keys)
+    own = keys.withColumn("following", F.array().cast("array<bigint>"))  # has its own row
+    prints = fingerprints(sketches(own.repartition(_tasks(own), "row_key")
+                                   .withColumn("cells", F.lit(CELLS))))
+    return (rows.drop("own", "changed", "following").join(differ, "row_key", "left")
+            .select("row_key", "doc_id", "n_chars", "edited_sha256",
+                    likeness("changed", "edited").alias("near_edited"),
+                    likeness("following", "next").alias("near_next"))
+            .join(prints, "row_key", "left")
             .select("doc_id", "n_chars", "edited_sha256",
                     *(F.coalesce(c, F.lit("")).alias(c)
                       for c in ("fingerprint", "edited_fingerprint")),
