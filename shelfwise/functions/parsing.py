@@ -21,6 +21,10 @@ DATE_LAYOUTS = (
 )
 
 
+#: The same with days written first, as some partners do.
+DATE_LAYOUTS_DAY_FIRST = (*DATE_LAYOUTS, (r"^[0-9]{2}[.][0-9]{2}[.][0-9]{4}$", "dd.MM.yyyy"))
+
+
 def _text(c: Column | str) -> Column:
     return F.trim(F.col(c) if isinstance(c, str) else c)
 

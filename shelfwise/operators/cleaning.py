@@ -76,7 +76,7 @@ def resolution_report(spark: SparkSession, tables: Mapping[str, Sequence[str]])
     return spark.createDataFrame(rows, "source_table string, role string, source_column string")
 
 
-def _expressions(mapping: Mapping[str, str | None]) -> dict[str, Column]:
+def _expressions(mapping: Mapping[str, str | None], layouts=P.DATE_LAYOUTS) -> dict[str, Column]:
     missing = [r for r in REQUIRED_ROLES if not mapping.get(r)]
     if missing:
         raise ValueError(f"no column resolves to the required roles {missing}")
@@ -100,7 +100,7 @@ def _expressions(mapping: Mapping[str, str | None]) -> dict[str, Column]:
     price = P.parse_price(src("price")) if src("price") is not None \
         else F.lit(None).cast("double")
     return {
-        "date": P.parse_date(src("date")),
+        "date": P.parse_date(src("date"), layouts),
         "store_id": text("store_id", None),
         "product_id": text("product_id", None),
         "category": text("category", "UNKNOWN"),
@@ -120,14 +120,15 @@ def parsed_date(raw: DataFrame, mapping: Mapping[str, str | None] | None = None)
 
 
 def clean_feed(raw: DataFrame, mapping: Mapping[str, str | None] | None = None,
-               keep: Sequence[str] = ()) -> DataFrame:
+               keep: Sequence[str] = (), layouts=P.DATE_LAYOUTS) -> DataFrame:
     """Clean raw text rows into the 12 canonical columns, one row per input row.
 
     Nothing is dropped or deduplicated.  ``keep`` carries raw columns such
-    as ``source_file`` and ``loaded_at`` through unchanged.
+    as ``source_file`` and ``loaded_at`` through unchanged; ``layouts`` are
+    the accepted ways to write a date.
     """
     mapping = mapping or resolve_columns(raw.columns)
-    typed = raw.select(*[e.alias(k) for k, e in _expressions(mapping).items()], *keep)
+    typed = raw.select(*[e.alias(k) for k, e in _expressions(mapping, layouts).items()], *keep)
     out = typed.withColumns({"revenue": revenue("units_sold", "price"),
                              "stockout_flag": stockout_flag("units_sold", "inventory_level")})
     return out.select(*CLEAN_COLUMNS, *keep)

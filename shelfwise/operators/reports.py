@@ -17,6 +17,32 @@ def plain_label(c: str) -> Column:
     return F.translate(F.trim(c), UPPER, LOWER)
 
 
+def month_revisions(versions: DataFrame) -> DataFrame:
+    """How far each month's sales moved after its books closed, per region.
+
+    ``versions`` is ``version_history``'s result.  A month closes at 00:00 UTC
+    on the 2nd of the next one.  A key's closing version was current then; a
+    key without one came late, and one whose closing version has been replaced
+    was restated.  Keys count under their current version's region.
+    """
+    closes = (F.unix_date(F.add_months(F.trunc("date", "month"), 1)) + 1).cast("long") * 86_400_000_000
+    closing = (F.unix_micros("valid_from") <= closes) & (
+        F.col("valid_to").isNull() | (F.unix_micros("valid_to") > closes))
+    current = F.col("valid_to").isNull()
+    figures = F.struct("version", "units_sold", "revenue", plain_label("region").alias("region"))
+    keys = versions.groupBy("date", "store_id", "product_id").agg(
+        F.max(F.when(closing, figures)).alias("closed"), F.max(F.when(current, figures)).alias("current"))
+
+    def total(c: str) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0))
+
+    return keys.groupBy(F.trunc("date", "month").alias("month"), F.col("current.region").alias("region")).agg(
+        total("closed.units_sold").alias("closed_units"), total("current.units_sold").alias("current_units"),
+        total("closed.revenue").alias("closed_revenue"), total("current.revenue").alias("current_revenue"),
+        F.count_if(F.col("closed").isNull()).alias("late_rows"),
+        F.count_if(F.col("closed.version") != F.col("current.version")).alias("restated_rows"))
+
+
 def monthly_report(current: DataFrame) -> DataFrame:
     """Sales, revenue, stockout rate and revenue growth per month, for every level of ``LEVELS``.
 

@@ -13,7 +13,8 @@ from shelfwise.operators import cleaning
 from shelfwise.operators.history import version_history
 from shelfwise.operators.ingest import (FEED_META, FeedTables, current_rows, dated_rows,
                                         undated_rows)
-from shelfwise.operators.reports import monthly_report
+from shelfwise.operators.reports import month_revisions, monthly_report
+from shelfwise.operators.unified import labelled_rows, rows_without_key, unified_rows
 from shelfwise.session import output_root
 from shelfwise.sources import tables
 from shelfwise.sources.sinks import read_csv_raw, replace_table
@@ -25,7 +26,10 @@ FEED_LAYOUT = "layout-4"
 QUARANTINE_TABLE = "feed_quarantine"
 HISTORY_TABLE = "feed_versions"
 REPORT_TABLE = "monthly_sales_report"
+REVISIONS_TABLE = "monthly_report_revisions"
 DROPS_TABLE = "csv_drops_clean"
+UNIFIED_TABLE = "unified_daily_sales"
+UNIFIED_QUARANTINE_TABLE = "unified_daily_sales_quarantine"
 
 
 def feed_state_root(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
@@ -135,6 +139,24 @@ def monthly_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(monthly_report(current), REPORT_TABLE)
 
 
+def monthly_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's sales moved after its books closed; replaces its table."""
+    clean = cleaning.clean_feed(tables.inventory_feed_text(spark, data_dir), keep=FEED_META)
+    return replace_table(month_revisions(version_history(clean)), REVISIONS_TABLE)
+
+
+def unified_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain's and the partner's feeds in one table that counts each sale once.
+
+    Rows without a date, store or product go to a quarantine table as they
+    were sent.  Both tables replace earlier output.
+    """
+    rows = labelled_rows(tables.inventory_feed_text(spark, data_dir), "inventory_feed", own=True).unionByName(
+        labelled_rows(tables.partner_feed_text(spark, data_dir), "partner_feed", own=False))
+    replace_table(rows_without_key(rows), UNIFIED_QUARANTINE_TABLE)
+    return replace_table(unified_rows(rows), UNIFIED_TABLE)
+
+
 def load_csv_drops(spark: SparkSession, drops: Mapping[str, str]) -> DataFrame:
     """Load CSV folders of unknown layouts into one clean daily table, replacing earlier output.
 

@@ -95,3 +95,47 @@ FROM months m LEFT JOIN months p
   ON p.month = m.month - INTERVAL 1 MONTH AND p.level = m.level
   AND p.region IS NOT DISTINCT FROM m.region AND p.category IS NOT DISTINCT FROM m.category
 """
+
+MONTHLY_REPORT_REVISIONS_SQL = f"""
+WITH versions AS ({FEED_VERSION_HISTORY_SQL}),
+timed AS (
+  SELECT *, timezone('UTC', date_trunc('month', date) + INTERVAL 1 MONTH + INTERVAL 1 DAY) AS closes
+  FROM versions),
+closed AS (SELECT * FROM timed WHERE valid_from <= closes AND (valid_to IS NULL OR valid_to > closes))
+SELECT CAST(date_trunc('month', n.date) AS DATE) AS month, {LABEL.format("n.region").replace("AS n.", "AS ")},
+       CAST(coalesce(sum(c.units_sold), 0) AS BIGINT) AS closed_units,
+       CAST(sum(n.units_sold) AS BIGINT) AS current_units,
+       coalesce(sum(c.revenue), 0) AS closed_revenue, sum(n.revenue) AS current_revenue,
+       count(*) FILTER (c.version IS NULL) AS late_rows,
+       count(*) FILTER (c.version <> n.version) AS restated_rows
+FROM timed n LEFT JOIN closed c
+  ON c.date = n.date AND c.store_id IS NOT DISTINCT FROM n.store_id
+  AND c.product_id IS NOT DISTINCT FROM n.product_id
+WHERE n.valid_to IS NULL GROUP BY 1, 2
+"""
+
+UNIFIED_DAILY_SALES_SQL = f"""
+WITH own AS ({clean_select("date", "store_id", "product_id", "category", "region", "units_sold",
+                           "inventory_level", "price", "holiday_promotion", "holiday_promotion",
+                           ", source_file, loaded_at, 'inventory_feed' AS source_table")}
+  FROM inventory_feed),
+partner AS ({clean_select("day", "store", "sku", "product_category", "store_region", "quantity", "stock",
+                          "unit_price", "promo", "holiday", ", NULL AS source_file, NULL AS loaded_at, "
+                          "'partner_feed' AS source_table")}
+  FROM (SELECT * REPLACE (CASE WHEN regexp_matches(trim(day), '^[0-9]{{2}}[.][0-9]{{2}}[.][0-9]{{4}}$')
+          THEN strftime(try_strptime(trim(day), '%d.%m.%Y'), '%Y-%m-%d') ELSE day END AS day)
+        FROM partner_feed)),
+plain AS (
+  SELECT * REPLACE (
+    translate(trim(store_id), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS store_id,
+    translate(trim(product_id), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS product_id,
+    {LABEL.format("category")}, {LABEL.format("region")})
+  FROM (FROM own UNION ALL FROM partner))
+SELECT * EXCLUDE (source_file, loaded_at, stockout_flag, source_table), stockout_flag, source_table
+FROM plain WHERE date IS NOT NULL AND store_id <> '' AND product_id <> ''
+QUALIFY row_number() OVER (
+  PARTITION BY date, store_id, product_id
+  ORDER BY source_table, loaded_at DESC NULLS LAST, source_file DESC NULLS LAST, units_sold DESC,
+           inventory_level DESC, category DESC NULLS LAST, region DESC NULLS LAST, price DESC NULLS LAST,
+           is_promo DESC, is_holiday DESC) = 1
+"""

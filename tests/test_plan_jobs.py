@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.operators import demand_plan as dp
-from shelfwise.operators.decisions import stock_transfers
+from shelfwise.operators.cleaning import clean_feed
+from shelfwise.operators.decisions import order_schedule, stock_transfers
 from shelfwise.operators.demand_plan import demand_plan, holdout_backtest
 from shelfwise.operators.history import version_history
 from shelfwise.operators.ingest import LATEST_SCHEMA
@@ -25,7 +26,9 @@ from tests.oracle import check_against_sql
     (plan_jobs.stock_transfer_plan, plan_sql.STOCK_TRANSFER_PLAN_SQL),
     (plan_jobs.purchase_order_plan, plan_sql.PURCHASE_ORDER_PLAN_SQL),
     (cleaning_jobs.feed_version_history, plan_sql.FEED_VERSION_HISTORY_SQL),
-    (cleaning_jobs.monthly_sales_report, plan_sql.MONTHLY_SALES_REPORT_SQL)])
+    (cleaning_jobs.monthly_sales_report, plan_sql.MONTHLY_SALES_REPORT_SQL),
+    (cleaning_jobs.monthly_report_revisions, plan_sql.MONTHLY_REPORT_REVISIONS_SQL),
+    (cleaning_jobs.unified_daily_sales, plan_sql.UNIFIED_DAILY_SALES_SQL)])
 def test_job_equals_sql(spark, folder, job, sql):
     check_against_sql(job(spark, folder), sql, folder)
 
@@ -144,3 +147,38 @@ def test_csv_without_a_store_column_fails(spark, tmp_path):
     write_csv_folder(spark.createDataFrame([("2023-01-01", "P")], "day string, sku string"), str(tmp_path / "x"))
     with pytest.raises(ValueError, match="store_id"):
         cleaning_jobs.load_csv_drops(spark, {"x": str(tmp_path / "x")})
+
+
+def test_order_schedule_equals_a_day_by_day_replay(spark):
+    draw, start = np.random.default_rng(8), dt.date(2024, 1, 1)
+    orders, plan = [], []
+    for i in range(40):
+        orders.append(("S1", f"P{i:02d}", i % 2, int(draw.integers(0, 60)), int(draw.choice([0, 25]))))
+        plan += [("S1", f"P{i:02d}", start + dt.timedelta(d), float(draw.normal(8, 6))) for d in range(30)]
+    factors = {0: 1.0, 1: 1.7}
+    found = order_schedule(
+        spark.createDataFrame(orders, "store_id string, product_id string, policy_id long, on_hand long, "
+                                      "order_qty long"),
+        spark.createDataFrame(plan[::-1], "store_id string, product_id string, date date, forecast double"),
+        spark.createDataFrame(list(factors.items()), "policy_id long, safety_stock_factor double"), 2)
+    expected = set()
+    for n, (store, product, policy, stock, quantity) in enumerate(orders):
+        s, placed = factors[policy], {0: quantity} if quantity else {}
+        for day, (_, _, date, forecast) in enumerate(plan[n * 30:n * 30 + 30], 1):
+            demand, begin = max(0.0, forecast), float(stock)
+            sales = min(begin, demand)
+            stock, order = begin - sales, 0
+            if stock < int(s * demand * 2) and not placed:
+                order = placed[day] = int(max(1, demand * 2 * s))
+            stock += placed.pop(day - 2, 0)
+            expected.add((store, product, date, policy, demand, begin, sales, demand - sales, order, stock))
+    rows = found.collect()
+    assert len(rows) == 1200 and set(map(tuple, rows)) == expected
+
+
+def test_rows_without_a_key_are_kept_apart(spark, folder):
+    cleaning_jobs.unified_daily_sales(spark, folder)
+    left_out = spark.table(cleaning_jobs.UNIFIED_QUARANTINE_TABLE)
+    undated = clean_feed(tables.inventory_feed_text(spark, folder)).where(
+        "date is null or coalesce(trim(store_id), '') = '' or coalesce(trim(product_id), '') = ''")
+    assert left_out.where("source_table = 'inventory_feed'").count() == undated.count() > 0
