@@ -1,17 +1,19 @@
 """Main text of web pages by line-block distribution.
 
-Markup is stripped so that each block element leaves one line.  An article says
-what belongs to it and is taken whole.  On other pages the unlinked text of a
-few neighbouring lines is summed: where the sum surges, a stretch of main text
-begins, and where it dives to nothing, the stretch ends.  Empty lines, menus,
+Markup is stripped so that each block element leaves one line, and the unlinked
+text of a few neighbouring lines is summed: where the sum surges, a stretch of
+main text begins, and where it dives to nothing, the stretch ends.  On a page
+that marks its articles, only the lines of the main one are looked at.  Menus,
 adverts and other furniture are left out of the sums.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +30,20 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 FURNITURE = frozenset("""aside button datalist dialog footer form head iframe menu nav noscript
     object script select style svg template textarea title""".split())
 
-#: Words in a class, id or role that mark furniture.
-MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright"
-    r"|disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notices?|popup|promo\w*"
-    r"|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
-    r"(?:$|[\s_-])", re.I)
+#: Words that mark furniture, if the rest of their class, id or role names layout only.
+MARKS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs
+    comment comments consent contentinfo cookie cookies copyright disqus footer gdpr masthead nav
+    navbar navigation newsletter popup replies sidebar sponsor sponsored subscribe toolbar
+    widget""".split())
+
+#: Words that do so only if nothing else in the whole attribute speaks of content.
+VAGUE_MARKS = frozenset("""menu notice notices promo promotion recommended related share sharing
+    social teaser teasers""".split())
+
+#: Words that name a place or part of a page.
+LAYOUT = frozenset("""area article articles bar block body bottom box button buttons card container
+    content form group header inner item items left link links list main page post posts right row
+    section site slot text top wrap wrapper""".split())
 
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -48,8 +58,39 @@ SPAN = 3
 #: Found in unlinked text, but not in what merely separates links.
 WORD = re.compile(r"\w")
 
-#: A tag cut off by the end of the page.
+#: A tag cut off by the end of the page, and one that is text: bare words follow its name.
 CUT_TAG = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
+BARE_WORDS = re.compile(r"<[a-zA-Z]\w*(?:\s+[\w.,;:!?]+)+\s*\Z")
+
+#: Blocks of running text, and headings.
+PROSE = frozenset("blockquote dd figcaption p pre".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+#: Words from which a line outside such blocks counts as running text.
+PROSE_WORDS = 8
+
+#: Copyright lines and cookie notices.
+NOTICE = re.compile(r"^\W*(?:©|\(c\)|copyright\b|all rights reserved)|\bcookies?\b.*\b(?:accept|agree|consent"
+                    r"|experience|preferences|policy|settings)\b|\b(?:uses?|using|accept) cookies\b", re.I)
+
+
+def marks_furniture(value: str) -> bool:
+    """Whether a class, id or role names furniture: ``ad-slot`` does, ``share-price`` doesn't."""
+    names = [set(re.findall(r"[a-z]+", name)) for name in value.lower().split()]
+    known = MARKS | VAGUE_MARKS | LAYOUT
+    if any(name & MARKS and name <= known for name in names):
+        return True
+    words = set().union(*names)
+    return bool(words & VAGUE_MARKS) and words <= known
+
+
+class Line(NamedTuple):
+    """A line of text, the length that counts in the sums, its block and the articles around it."""
+
+    text: str
+    weight: int
+    block: str
+    articles: tuple[int, ...]
 
 
 class Lines(HTMLParser):
@@ -58,17 +99,21 @@ class Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool]] = []  # element, and whether it is furniture
-        self.hidden = self.links = self.articles = 0
+        self.hidden = self.links = self.seen = 0
+        self.articles: tuple[int, ...] = ()
         self.words: list[str] = []
         self.unlinked: list[str] = []
-        self.lines: list[tuple[str, int, bool]] = []
+        self.lines: list[Line] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.words).split())
         own = " ".join("".join(self.unlinked).split())
-        weight = len(own) if own == text or WORD.search(own) else 0
         if text:
-            self.lines.append((text, weight, self.articles > 0))
+            block = next((tag for tag, _ in reversed(self.open) if tag in BLOCKS), "")
+            if self.articles and block in PROSE:
+                own = text  # a linked sentence of an article is no menu
+            weight = len(own) if own == text or WORD.search(own) else 0
+            self.lines.append(Line(text, weight, block, self.articles))
         self.words, self.unlinked = [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -80,13 +125,16 @@ class Lines(HTMLParser):
             self.end_line()
         if tag in VOID:
             return
-        marked = tag not in ("html", "body", "article", "main") and any(
-            v and MARKS.search(v) for k, v in attrs if k in ("class", "id", "role"))
+        whole = tag in ("html", "body", "main") or (tag == "article" and not self.articles)
+        marked = not whole and any(
+            v and marks_furniture(v) for k, v in attrs if k in ("class", "id", "role"))
         furniture = tag in FURNITURE or marked or (tag == "header" and not self.articles)
         self.open.append((tag, furniture))
         self.hidden += furniture
         self.links += tag == "a"
-        self.articles += tag in ("article", "main")
+        if tag in ("article", "main"):
+            self.seen += 1
+            self.articles += (self.seen,)
 
     def leave(self) -> None:
         tag, furniture = self.open[-1]
@@ -95,7 +143,8 @@ class Lines(HTMLParser):
         self.open.pop()
         self.hidden -= furniture
         self.links -= tag == "a"
-        self.articles -= tag in ("article", "main")
+        if tag in ("article", "main"):
+            self.articles = self.articles[:-1]
 
     def handle_endtag(self, tag: str) -> None:
         if any(t == tag for t, _ in self.open):
@@ -129,17 +178,49 @@ def main_stretches(weights: list[int]) -> list[tuple[int, int]]:
     return found
 
 
+def main_article(lines: list[Line]) -> tuple[int, ...]:
+    """The article that holds most of the text in articles; none if no single one does.
+
+    An article inside another is the main one if it holds most of the outer
+    one's text, so teasers beside it are left out and a list of equals stays whole.
+    """
+    weights = Counter()
+    for line in lines:
+        for depth in range(1, len(line.articles) + 1):
+            weights[line.articles[:depth]] += len(line.text)
+    found, whole = (), sum(n for path, n in weights.items() if len(path) == 1)
+    while True:
+        inner = [path for path in weights if path[:-1] == found and 2 * weights[path] > whole]
+        if not inner:
+            return found
+        found, whole = inner[0], weights[inner[0]]
+
+
+def without_edges(stretch: list[Line]) -> list[Line]:
+    """``stretch`` from its first to its last heading or running text; nothing without running text.
+
+    Site names, notices and copyright lines stand at the edges of a stretch.
+    """
+    def running(line: Line) -> bool:
+        return not NOTICE.search(line.text) and (
+            line.block in PROSE or len(line.text.split()) >= PROSE_WORDS or line.text[-1] in ".!?…。")
+
+    ends = [i for i, line in enumerate(stretch) if running(line) or line.block in HEADINGS]
+    return stretch[ends[0]:ends[-1] + 1] if any(map(running, stretch)) else []
+
+
 def main_text(html: str) -> str:
     """The main text of a page, its blocks joined by empty lines; empty if it has none."""
     page = Lines()
-    page.feed(CUT_TAG.sub("", html))
+    page.feed(CUT_TAG.sub(lambda t: t[0].replace("<", "&lt;") if BARE_WORDS.match(t[0]) else "", html))
     page.close()
     page.end_line()
-    kept = [text for text, _, inside in page.lines if inside]
-    if not kept:
-        ranges = main_stretches([weight for _, weight, _ in page.lines])
-        kept = [text for a, b in ranges for text, _, _ in page.lines[a:b]]
-    return "\n\n".join(kept)
+    article = main_article(page.lines)
+    lines = [line for line in page.lines if line.articles[:len(article)] == article]
+    stretches = [lines[a:b] for a, b in main_stretches([line.weight for line in lines])]
+    if not article:
+        stretches = map(without_edges, stretches)
+    return "\n\n".join(line.text for stretch in stretches for line in stretch)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
