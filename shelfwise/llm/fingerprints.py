@@ -1,28 +1,28 @@
 """Fingerprints of documents as invertible Bloom lookup sketches.
 
 A text's paragraphs are hashed, and every digest is added to three cells of a
-small table.  Subtracting two tables cancels all shared digests; peeling cells
-that hold a single one recovers the digests that differ.  Long texts are
-compared with several tables, each for its share of the digests, and if one
-can't be peeled, all are built again four times as many.  Everything runs as
-DataFrame functions.
+small table, the text's fingerprint.  Subtracting two fingerprints cancels all
+shared digests; peeling cells that hold a single one recovers the digests that
+differ.  If they are too many to be peeled, the digests of both texts are dealt
+over more tables until every table gives its share.  The cells are summed as
+rows and peeled table by table, so the work grows with the length of a text.
+Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import documents, texts
-from shelfwise.session import checkpoint_dir
+from shelfwise.llm.tables import documents, stored, texts
 
-#: Cells of a fingerprint, a multiple of three.
-CELLS = 96
+#: Cells of a table, a multiple of three, and the differing digests meant for each of several.
+CELLS, TABLE_DIGESTS = 96, 50
 
-#: Cells of each table in a comparison, and the digests meant for it.
-TABLE_CELLS, TABLE_DIGESTS = 48, 28
+#: Digests that one task adds to their cells, on average.
+TASK_DIGESTS = 500_000
 
 #: Where a text is cut into paragraphs: at line breaks and after sentences.
 PARAGRAPH_END = r"\n+|(?<=[.!?]) +"
@@ -43,100 +43,110 @@ def digests(text: Column) -> Column:
 
 
 def _check(key: Column) -> Column:
-    return F.xxhash64(key, F.lit(17))
+    return F.hash(key, F.lit(17))
 
 
-def _places(key: Column, cells: int) -> Column:
+def _places(key: Column) -> Column:
     """The key's cell in each third of the table."""
-    third = cells // 3
+    third = CELLS // 3
     return F.array(*[(F.pmod(F.xxhash64(key, F.lit(i)), F.lit(third)) + i * third).cast("int")
                      for i in range(3)])
 
 
-def _cell(n: Column, key: Column, check: Column) -> Column:
-    return F.struct(n.cast("int").alias("n"), key.alias("key"), check.alias("check"))
+def sketches(rows: DataFrame, columns: Sequence[str], tables: Column, seed: int = 0) -> DataFrame:
+    """The tables of several digest columns side by side: ``row_key, table, cells``.
 
-
-def _add(cells: Column, entries: Column, sign: int) -> Column:
-    """Add ``entries`` (``n, key, check, places``) to their cells, or take them out."""
-    return let(entries, lambda known: F.transform(cells, lambda cell, i: F.aggregate(
-        F.filter(known, lambda e: F.array_contains(e["places"], i)), cell,
-        lambda s, e: _cell(s["n"] + e["n"] * sign, s["key"].bitwiseXOR(e["key"]),
-                           s["check"].bitwiseXOR(e["check"])))))
-
-
-def _entry(n: Column, key: Column, cells: int) -> Column:
-    return F.struct(n.cast("int").alias("n"), key.alias("key"), _check(key).alias("check"),
-                    _places(key, cells).alias("places"))
-
-
-def sketch(keys: Column, cells: int = CELLS) -> Column:
-    """The table of an array of digests: ``n, key, check`` for each cell."""
-    zero = F.lit(0).cast("long")
-    empty = F.array_repeat(_cell(F.lit(0), zero, zero), cells)
-    return _add(empty, F.transform(keys, lambda k: _entry(F.lit(1), k, cells)), 1)
-
-
-def difference(left: Column, right: Column, cells: int = CELLS) -> Column:
-    """The digests that two tables don't share, or null if they can't all be recovered."""
-    apart = F.zip_with(left, right, lambda a, b: _cell(
-        a["n"] - b["n"], a["key"].bitwiseXOR(b["key"]), a["check"].bitwiseXOR(b["check"])))
+    A row's digests are dealt over ``tables`` tables.  Each used cell has its
+    ``place`` and, under every column's name, the count ``n`` of its digests and
+    the exclusive-or of their ``key`` and ``check``.  ``rows`` should be
+    partitioned by ``row_key``; nothing else is shuffled then.
+    """
+    sides = F.array(*[F.struct(F.lit(i).alias("side"), F.col(c).alias("keys"))
+                      for i, c in enumerate(columns)])
+    entries = (rows.select("row_key", tables.alias("tables"), F.inline(sides))
+               .select("row_key", "tables", "side", F.explode("keys").alias("key"))
+               .select("row_key", "side", "key", _check(F.col("key")).alias("check"),
+                       F.pmod(F.xxhash64("key", F.lit(100 + seed)), "tables").alias("table"),
+                       F.explode(_places(F.col("key"))).alias("place")))
+    sums = []
+    for i, c in enumerate(columns):
+        own = F.col("side") == i
+        sums += [F.count_if(own).cast("int").alias(f"n_{c}"),
+                 F.coalesce(F.bit_xor(F.when(own, F.col("key"))), F.lit(0)).alias(f"key_{c}"),
+                 F.coalesce(F.bit_xor(F.when(own, F.col("check"))), F.lit(0)).alias(f"check_{c}")]
+    cell = F.struct("place", *[F.struct(*[F.col(f"{part}_{c}").alias(part) for part in (
+        "n", "key", "check")]).alias(c) for c in columns])
+    return (entries.groupBy("row_key", "table", "place").agg(*sums)
+            .groupBy("row_key", "table").agg(F.sort_array(F.collect_list(cell)).alias("cells")))
+
+
+def _cell(place: Column, n: Column, key: Column, check: Column) -> Column:
+    return F.struct(place.alias("place"), n.alias("n"), key.alias("key"), check.alias("check"))
+
+
+def difference(cells: Column, left: str, right: str) -> Column:
+    """The digests that two columns of a table don't share, or null if they can't all be recovered."""
+    def in_use(cells: Column) -> Column:
+        return F.filter(cells, lambda c: (c["n"] != 0) | (c["key"] != 0))
 
     def peel(state: Column, _: Column) -> Column:
         single = F.array_distinct(F.transform(
-            F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1)
-                     & (_check(c["key"]) == c["check"])),
-            lambda c: _entry(c["n"], c["key"], cells)))
+            F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (_check(c["key"]) == c["check"])),
+            lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"), c["check"].alias("check"),
+                               _places(c["key"]).alias("places"))))
         return let(single, lambda found: F.when(F.size(found) == 0, state).otherwise(F.struct(
-            _add(state["cells"], found, -1).alias("cells"),
+            in_use(F.transform(state["cells"], lambda cell: F.aggregate(
+                F.filter(found, lambda e: F.array_contains(e["places"], cell["place"])), cell,
+                lambda c, e: _cell(c["place"], c["n"] - e["n"], c["key"].bitwiseXOR(e["key"]),
+                                   c["check"].bitwiseXOR(e["check"]))))).alias("cells"),
             F.concat(state["keys"], F.transform(found, lambda e: e["key"])).alias("keys"))))
 
+    apart = in_use(F.transform(cells, lambda c: _cell(
+        c["place"], c[left]["n"] - c[right]["n"], c[left]["key"].bitwiseXOR(c[right]["key"]),
+        c[left]["check"].bitwiseXOR(c[right]["check"]))))
     start = F.struct(apart.alias("cells"), F.array().cast("array<bigint>").alias("keys"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(cells // 6)), start, peel, lambda s: F.when(
-        F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["key"] == 0)), s["keys"]))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(CELLS // 6)), start, peel,
+                       lambda s: F.when(F.size(s["cells"]) == 0, s["keys"]))
 
 
-def count_differing(left: str, right: str, tables: Column, seed: int) -> Column:
-    """Digests that two columns don't share, by ``tables`` small tables; null if one fails."""
-    def part(keys: str, table: Column) -> Column:
-        return sketch(F.filter(keys, lambda k: F.pmod(F.xxhash64(k, F.lit(seed)), tables) == table),
-                      TABLE_CELLS)
+def fingerprint(cells: Column, side: str) -> Column:
+    """One column's table as text: place, count, key and check of each used cell in hexadecimal."""
+    used = F.filter(cells, lambda c: c[side]["n"] > 0)
+    return F.coalesce(F.array_join(F.transform(used, lambda c: F.concat_ws(
+        ":", F.hex(c["place"]), F.hex(c[side]["n"]), F.hex(c[side]["key"]),
+        F.right(F.hex(c[side]["check"]), F.lit(8)))), ","), F.lit(""))
 
-    return F.aggregate(F.sequence(F.lit(0), tables - 1), F.lit(0), lambda n, table: n + F.array_size(
-        difference(part(left, table), part(right, table), TABLE_CELLS)))
 
+def spread(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``rows`` partitioned by ``row_key``, with about ``TASK_DIGESTS`` digests in each partition."""
+    size = sum((F.size(c) for c in columns), F.lit(0))
+    total = rows.agg(F.sum(size.cast("long"))).first()[0] or 0
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism,
+                                total // TASK_DIGESTS + 1), "row_key")
 
-def likeness(pairs: DataFrame, left: str, right: str, name: str) -> DataFrame:
-    """Add ``name``: the share of digests that two digest columns have in common, 0 to 1.
 
-    Rows with a table that can't be peeled are tried again with four times as
-    many until none is left.  Two empty columns are alike.
-    """
-    checkpoint_dir(pairs.sparkSession)
-    open_rows, more, done = pairs, 1, []
-    total = F.size(left) + F.size(right)
-    while True:
-        tables = (F.ceil(total / TABLE_DIGESTS) * more).cast("int")
+def differing(tables: DataFrame, pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Per ``row_key`` and pair of columns, how many digests differ; null if a table can't be peeled."""
+    counted = tables.select("row_key", *[F.array_size(difference(F.col("cells"), *pair)).alias(name)
+                                         for name, pair in pairs.items()])
+    return counted.groupBy("row_key").agg(*[
+        F.when(F.count(name) == F.count(F.lit(1)), F.sum(name)).alias(name) for name in pairs])
 
-        tried = open_rows.withColumn("_differ", F.when(total == 0, F.lit(0)).otherwise(
-            count_differing(left, right, tables, more))).checkpoint()
-        failed = F.coalesce(F.col("_differ"), F.lit(-1)) < 0
-        done.append(tried.where(~failed))
-        open_rows, more = tried.where(failed).drop("_differ"), more * 4
-        if open_rows.isEmpty():
-            break
-    out = done[0]
-    for rows in done[1:]:
-        out = out.union(rows)
-    return out.withColumn(name, F.when(total == 0, F.lit(1.0)).otherwise(
-        1 - F.col("_differ") / total)).drop("_differ")
 
-
-def fingerprint(keys: Column) -> Column:
-    """The table as text: the cells' counts, keys and checks in hexadecimal."""
-    return F.array_join(F.transform(sketch(keys), lambda c: F.when(c["n"] == 0, F.lit(""))
-                                    .otherwise(F.concat(F.hex(c["n"]), F.lit(":"), F.hex(c["key"]),
-                                                        F.lit(":"), F.hex(c["check"])))), ",")
+def retried(rows: DataFrame, columns: Sequence[str], pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """``differing`` for rows too far apart for one table: several tables, then four times as many."""
+    total = sum((F.size(c) for c in columns), F.lit(0))
+    more, done = 1, None
+    while True:
+        tables = (F.ceil(total / TABLE_DIGESTS) * more).cast("int")
+        found = stored(differing(sketches(spread(rows, columns), columns, tables, more), pairs))
+        failed = F.greatest(*[F.col(name).isNull() for name in pairs])
+        settled = found.where(~failed)
+        done = settled if done is None else done.unionByName(settled)
+        failures = found.where(failed).select("row_key")
+        if failures.isEmpty():
+            return done
+        rows, more = rows.join(failures, "row_key", "left_semi"), more * 4
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -167,25 +177,41 @@ def with_next_text(docs: DataFrame) -> DataFrame:
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprint every text and a version whose last half comes from the next document.
 
-    A null text is empty; an empty text equals its edited version.  Repeated
-    rows follow each other.  An empty table gives an empty result.
+    ``near_edited`` and ``near_next`` are the shares of digests that the
+    fingerprint has in common with the edited text's and the next document's.
+    A null text is empty; an empty text equals its edited version, and two texts
+    without digests are alike.  Repeated rows follow each other.  An empty table
+    gives an empty result.
     """
-    checkpoint_dir(docs.sparkSession)
-    pairs = with_next_text(docs)
+    columns = ("own", "changed", "following")
+    pairs = {"near_edited": ("own", "changed"), "near_next": ("own", "following")}
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.col("text").substr(F.lit(1), n - half),
                       F.col("next_text").substr(F.lit(1), half))
-    keyed = (pairs.withColumn("edited", edited).select(
-        "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("changed"),
-        digests(F.col("next_text")).alias("following"))).checkpoint()  # digests are reused often
-    compared = likeness(likeness(keyed, "own", "changed", "near_edited"),
-                        "own", "following", "near_next")
-    return compared.select("doc_id", "n_chars", "edited_sha256",
-                           fingerprint(F.col("own")).alias("fingerprint"),
-                           fingerprint(F.col("changed")).alias("edited_fingerprint"),
-                           "near_edited", "near_next")
+    keyed = stored(with_next_text(docs).withColumn("edited", edited).select(
+        F.monotonically_increasing_id().alias("row_key"), "doc_id", n.cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"), digests(F.col("text")).alias("own"),
+        digests(F.col("edited")).alias("changed"), digests(F.col("next_text")).alias("following")))
+
+    placed = spread(keyed, columns)
+    compared = sketches(placed, columns, F.lit(1)).select(
+        "row_key", fingerprint(F.col("cells"), "own").alias("fingerprint"),
+        fingerprint(F.col("cells"), "changed").alias("edited_fingerprint"),
+        *[F.array_size(difference(F.col("cells"), *pair)).alias(name) for name, pair in pairs.items()])
+    first = stored(compared)
+    far = first.where(F.greatest(*[F.col(name).isNull() for name in pairs])).select("row_key")
+    again = retried(keyed.join(far, "row_key", "left_semi"), columns, pairs).select(
+        "row_key", *[F.col(name).alias(f"{name}_again") for name in pairs])
+
+    def likeness(name: str) -> Column:
+        total = F.size(pairs[name][0]) + F.size(pairs[name][1])
+        return F.when(total == 0, F.lit(1.0)).otherwise(
+            1 - F.coalesce(name, f"{name}_again") / total).alias(name)
+
+    return keyed.join(first, "row_key", "left").join(again, "row_key", "left").select(
+        "doc_id", "n_chars", "edited_sha256", F.coalesce("fingerprint", F.lit("")).alias("fingerprint"),
+        F.coalesce("edited_fingerprint", F.lit("")).alias("edited_fingerprint"), *map(likeness, pairs))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
