@@ -31,9 +31,6 @@ LEXICON_WORDS = 50_000
 #: Longest word compiled, in bytes.
 LONGEST = 32
 
-#: Texts drawn to find the frequent words, about.
-SAMPLE_TEXTS = 20_000
-
 #: Characters whose distinct words are looked up together.
 GROUP_CHARS = 4_000_000
 
@@ -189,14 +186,14 @@ class LexiconEncoder:
 
 
 def frequent_words(docs: DataFrame, n: int = LEXICON_WORDS) -> list[str]:
-    """The ``n`` most frequent space-separated words of a sample of ``SAMPLE_TEXTS`` whole texts.
+    """The ``n`` most frequent space-separated words of all texts, ties by the word.
 
     The choice affects speed alone: other words are merged exactly.
     """
-    drawn = texts(docs).where(F.rand(7) < SAMPLE_TEXTS / max(1, docs.count()))
-    words = drawn.select(F.explode(F.split("text", " ")).alias("w")).where(
-        F.octet_length("w").between(1, LONGEST - 1) & ~F.col("w").rlike(r"[\s\x00]"))
-    top = words.groupBy("w").count().orderBy(F.desc("count"), "w").limit(n)
+    words = texts(docs).select(F.explode(F.split("text", " ")).alias("w")).where(
+        F.octet_length("w").between(1, LONGEST - 1))
+    top = (words.groupBy("w").count().where(~F.col("w").rlike(r"[\s\x00]"))
+           .orderBy(F.desc("count"), "w").limit(n))
     return [r["w"] for r in top.collect()]
 
 

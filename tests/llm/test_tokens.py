@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from shelfwise.llm.encoding import load_tokenizer, read_definition, tokenizer_path
-from shelfwise.llm.lexicon import compile_lexicon, encode_and_decode, save_lexicon, Lexicon
+from shelfwise.llm.lexicon import Lexicon, compile_lexicon, encode_and_decode, frequent_words, save_lexicon
 from shelfwise.llm.token_counts import ChunkCounter, count_tokens
 from shelfwise.llm.token_files import Coder, read_token_files, scaled_frequencies, write_token_files
 
@@ -77,3 +77,10 @@ def test_encode_and_decode(docs, expected):
     assert [rows[i].ids for i in range(len(ODD))] == expected
     assert [rows[i].decoded for i in range(len(ODD))] == [t or "" for t in ODD]
     assert encode_and_decode(docs.limit(0)).count() == 0
+
+
+def test_frequent_words_are_counted_over_all_texts(spark):
+    rows = spark.range(60_000).selectExpr(
+        "id as doc_id", "if(id < 50, concat('word', id, ' common'), 'common') as text")
+    assert frequent_words(rows, 100) == ["common", *sorted(f"word{i}" for i in range(50))]
+    assert frequent_words(rows, 1) == ["common"]
