@@ -3,7 +3,7 @@
 from shelfwise.operators import inventory as inv
 from shelfwise.plans import export_jobs, inventory_sql
 from shelfwise.sources import tables
-from shelfwise.sources.sinks import read_csv_folder
+from shelfwise.sources.sinks import read_csv_folder, write_csv_folder
 from tests.oracle import assert_same_rows, duck_connection
 
 
@@ -45,3 +45,10 @@ def test_each_export_run_gets_its_own_folder(spark, sf_small, tmp_path):
     assert first == again
     runs = sorted(p.name for p in (tmp_path / "exports").iterdir())
     assert len(runs) == 2 and runs[0] < runs[1]
+
+
+def test_large_export_has_several_files(spark, tmp_path):
+    rows = spark.range(0, 1_200_000, 1, 1)
+    write_csv_folder(rows, str(tmp_path / "rows"))
+    assert len(list((tmp_path / "rows").glob("*.csv"))) == 3
+    assert read_csv_folder(spark, str(tmp_path / "rows"), rows.schema).distinct().count() == 1_200_000
