@@ -11,7 +11,7 @@ from shelfwise.functions.measures import (calendar_fields, empty_shelf_flag,
                                           sell_through_rate, zero_if_null)
 from shelfwise.operators.inventory import series_order
 from shelfwise.operators.ordered import forward_fill_table
-from shelfwise.operators.panel import first_key
+from shelfwise.operators.panel import series_first, with_series_line
 from shelfwise.schemas import SERIES_KEYS
 
 
@@ -47,16 +47,10 @@ def series_first_attributes(df: DataFrame, columns: Sequence[str] = ("category",
                             ) -> DataFrame:
     """Stamp each row with the values of ``columns`` on its series' first row.
 
-    The first row is found by an aggregate per series, combined map-side; null
-    keys form their own series.
+    Null keys form their own series.
     """
-    rest = [c for c in df.columns if c not in ("date", *SERIES_KEYS)]
-    order = F.struct(F.col("date").isNull(), F.col("date"), first_key(rest))
-    first = df.groupBy(*SERIES_KEYS).agg(F.min_by(F.struct(*columns), order).alias("_first")).select(
-        *[F.col(k).alias(f"_{k}") for k in SERIES_KEYS], "_first")
-    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in SERIES_KEYS]
-    return df.join(first, same).select(*df.columns, *[F.col(f"_first.{c}").alias(f"first_{c}")
-                                                      for c in columns])
+    return with_series_line(df, series_first(df, columns)).select(
+        *df.columns, *[F.col(f"_first.{c}").alias(f"first_{c}") for c in columns])
 
 
 def eda_features(daily: DataFrame) -> DataFrame:

@@ -86,25 +86,43 @@ def first_key(columns: Sequence[str]) -> Column:
     return F.struct(*parts)
 
 
+def with_series_line(df: DataFrame, lines: DataFrame) -> DataFrame:
+    """``df`` with the other columns of ``lines``, which has one row per series; null keys match.
+
+    The lines are hashed, so the rows need no sorting, which would fill a task's memory.
+    """
+    lines = lines.withColumnsRenamed({k: f"_{k}" for k in SERIES_KEYS}).hint("shuffle_hash")
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in SERIES_KEYS]
+    return df.join(lines, same).drop(*[f"_{k}" for k in SERIES_KEYS])
+
+
+def series_first(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``_first`` per series: the values of ``columns`` on its first row; null keys form their own series.
+
+    Only the rows of a series' first date are compared in full.
+    """
+    rest = [c for c in df.columns if c not in ("date", *SERIES_KEYS)]
+    starts = df.groupBy(*SERIES_KEYS).agg(F.min("date").alias("_start"))
+    opening = with_series_line(df, starts).where(F.col("date").eqNullSafe(F.col("_start")))
+    return opening.groupBy(*SERIES_KEYS).agg(F.min_by(F.struct(*columns), first_key(rest)).alias("_first"))
+
+
 def series_catalog(daily: DataFrame) -> DataFrame:
     """One line per series: span, row and date counts, units and first-row labels.
 
     Two partial aggregations, per (series, date) then per series, so no row
     is held in a window and repeated dates collapse before the shuffle.
     """
-    rest = [c for c in daily.columns if c not in ("date", *SERIES_KEYS)]
     per_day = keyed(daily).groupBy(*SERIES_KEYS, "date").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(zero_if_null("units_sold")).alias("_units"),
-        F.min_by(F.struct("category", "region"), first_key(rest)).alias("_first"))
-    date_key = F.struct(F.col("date").isNull(), F.col("date"))
+        F.sum(zero_if_null("units_sold")).alias("_units"))
     out = per_day.groupBy(*SERIES_KEYS).agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.sum("_n").alias("rows"),
         F.count("date").alias("distinct_dates"),
-        F.coalesce(F.sum("_units"), F.lit(0)).alias("total_units"),
-        F.min_by("_first", date_key).alias("_first"))
+        F.coalesce(F.sum("_units"), F.lit(0)).alias("total_units")
+    ).join(series_first(keyed(daily), ("category", "region")), list(SERIES_KEYS))
     return out.select(*SERIES_KEYS, "first_date", "last_date",
                       F.col("rows").cast("long"), F.col("distinct_dates").cast("long"),
                       F.col("total_units").cast("long"),

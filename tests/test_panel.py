@@ -23,6 +23,12 @@ def test_matches_sql(spark, folder, name):
     check_against_sql(getattr(jobs, name)(spark, folder), query, folder)
 
 
+def test_first_attributes_sort_no_whole_table(spark, sf_small):
+    """Rows meet their series by hashing: sorting them would take memory in proportion to a task's input."""
+    plan = jobs.series_first_attributes(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
 def _rank_ok(values, value, p, tol):
     """``value`` occurs in ``values`` at a rank within ``tol`` of ceil(p * n)."""
     import math
