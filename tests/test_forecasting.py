@@ -214,3 +214,10 @@ def test_a_failing_series_is_left_out():
                          "units_sold": np.arange(40), "n": np.ones(40, dtype=int)})
     out = fc._fit_dates(("S1", "P2"), good)
     assert len(out) == 40 and np.isfinite(out["forecast"]).all()
+
+
+def test_fitted_values_stand_beside_their_entries():
+    days = np.random.default_rng(4).permutation(np.repeat(np.arange(19_000.0, 19_200.0), 2))
+    model = fc.fit_trend_seasonal(days, np.sin(days / 3) + days % 7)
+    assert np.allclose(model.fitted, model.predict(days), rtol=1e-9)
+    assert np.allclose(fc.fit_trend_seasonal(np.full(3, 5.0), np.array([1.0, 2.0, 6.0])).fitted, 3.0)
