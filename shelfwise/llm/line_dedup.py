@@ -1,18 +1,18 @@
 """Remove repeated and nearly repeated lines with a segment-partition edit join.
 
-A line within ``t`` edits of another shares one of its ``t + 1`` segments
-unchanged, at nearly the same place.  Distinct lines are indexed by their
-segments and lengths, longer lines probe the few substrings that could match,
-and candidates are verified with a banded bit-parallel edit distance.  Short
-lines repeat only their exact copies, as few edits make another phrase of them.
-Everything runs as DataFrame functions.
+A line within ``t`` edits of another shares one of ``t + 1`` segments with it
+unchanged, at nearly the same place from the start or the end.  Distinct lines
+are keyed by hashes of these segments; only lines that share a key with another
+of similar length have their text fetched, and such candidates are verified with
+a banded bit-parallel edit distance.  Short lines repeat only their exact copies,
+as few edits make another phrase of them.  Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import documents, stored
@@ -23,56 +23,53 @@ MAX_EDITS = 3
 #: Characters from which a line also repeats lines that differ by edits.
 SHORTEST = 25
 
-#: Lengths that share their keys, so that most substrings are looked up once for all of them.
-LENGTHS = 16
-
 #: A key that more lines hold is searched in blocks of this many lines.
 CROWD, BLOCK = 32, 256
 
+#: Characters at each end of two lines that are compared before the whole lines.
+ENDS = 20
+
 LINE_BREAK = "\n"
 
 #: Found in every text that is not blank.
 VISIBLE = r"\S"
 
 
-def segment(length: Column, i: Column, parts: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of segment ``i`` when a line is cut into even parts."""
-    base, short = F.floor(length / parts), F.lit(parts) - length % parts
-    return base * i + F.greatest(F.lit(0), i - short), base + (i >= short).cast("int")
+def _shared_length(size: Column) -> Column:
+    """The longest length up to ``size`` that is a power of two or midway between two."""
+    step = F.pow(F.lit(2), F.length(F.bin(size)) - 2).cast("int")
+    return size - size % F.greatest(step, F.lit(1))
 
 
-def _keys(line: Column, parts: int, places: list[tuple[int, int, int]]) -> Column:
-    """A key for each ``(less, i, shift)``: segment ``i`` of a line ``less`` characters shorter.
+def line_keys(line: Column, size: Column, edits: int) -> Column:
+    """Hashes of which any two lines at most ``edits`` apart have one in common.
 
-    The places are an array that one small function runs over, since code
-    written out for each of them grows too large to be compiled.
+    Half of the ``edits + 1`` segments are laid from the start of a line and
+    half from its end, all of one width for many lengths.  One half has fewer
+    edits than segments, so it has an untouched segment with ``i`` others
+    outside it that moved by ``i`` places at most.  Keys are ``i`` characters
+    shorter than the segment and start at its first ``i + 1`` places: whichever
+    way it moved, one line's first key is among the other's.  Lines just above
+    a shared length also have the keys of the one below.
     """
-    def key(length: Column, place: Column) -> Column:
-        shorter = length - place["less"]
-        start, size = segment(shorter, place["i"], parts)
-        return F.hash(F.floor(shorter / LENGTHS).cast("int"), place["i"], line.substr(
-            (start + place["shift"] + 1).cast("int"), size.cast("int")))
-
-    table = F.array(*[F.struct(F.lit(less).alias("less"), F.lit(i).alias("i"),
-                               F.lit(shift).alias("shift")) for less, i, shift in places])
-    return F.get(F.transform(F.array(F.length(line)), lambda length: F.transform(
-        table, lambda place: key(length, place))), F.lit(0))
+    left = (edits + 2) // 2
+    right = edits + 1 - left
 
+    def ends(shared: Column) -> Column:
+        width = F.floor(shared / (edits + 1)).cast("int")
+        return F.struct(width.alias("width"), line.substr(F.lit(1), width * left).alias("head"),
+                        line.substr(size - width * right + 1, width * right).alias("tail"))
 
-def index_keys(line: Column, edits: int) -> Column:
-    """One key for each segment of a line."""
-    return _keys(line, edits + 1, [(0, i, 0) for i in range(edits + 1)])
+    def keys(x: Column) -> Column:
+        width = x["width"]
+        segments = [("head", i, i) for i in range(left)] + [("tail", i, right - 1 - i) for i in range(right)]
+        return F.array(*[
+            F.xxhash64(width, F.lit(f"{end}{i}"), x[end].substr(width * before + (shift + 1), width - i))
+            for end, i, before in segments for shift in range(i + 1)])
 
-
-def probe_keys(line: Column, edits: int) -> Column:
-    """Keys of all substrings that may equal a segment of a line at most as long.
-
-    A segment can only have moved by as many places as edits lie before it,
-    and the edits after it must still make up the rest of the difference.
-    """
-    places = [(less, i, shift) for less in range(edits + 1) for i in range(edits + 1)
-              for shift in range(max(-i, less - edits + i), min(i, less + edits - i) + 1)]
-    return F.array_distinct(_keys(line, edits + 1, places))
+    shared = F.array_distinct(F.array(*[
+        _shared_length(F.greatest(size - less, F.lit(0))) for less in range(edits + 1)]))
+    return F.array_distinct(F.flatten(F.transform(F.transform(shared, ends), keys)))
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -121,15 +118,22 @@ def near(a: Column, b: Column, edits: int) -> Column:
     """Whether two lines are at most ``edits`` apart.
 
     Spark's own bounded distance, which is compiled, turns most candidates away
-    before the diagonals are followed.
+    before the diagonals are followed.  As its time grows with the square of the
+    length, it sees the ends of the lines first: cutting both at one place adds
+    no more edits than there are.
     """
-    return F.when(F.levenshtein(a, b, edits) >= 0, within_edits(a, b, edits)).otherwise(False)
-
-
-def _in_pairs(asked: DataFrame, held: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
-    """``h1, near``: the earliest line near each line, from pairs that share a key."""
-    pairs = (held.join(asked.select("key", F.col("h1").alias("b")), "key").where("h1 != b")
-             .select(F.least("h1", "b").alias("a"), F.greatest("h1", "b").alias("b")).distinct())
+    ends = [F.levenshtein(part(a, F.lit(ENDS)), part(b, F.lit(ENDS)), 2 * edits) >= 0
+            for part in (F.left, F.right)]
+    return F.when(ends[0] & ends[1] & (F.levenshtein(a, b, edits) >= 0),
+                  within_edits(a, b, edits)).otherwise(False)
+
+
+def _in_pairs(hits: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """``h1, near``: the earlier line of each pair that shares a key and is near."""
+    one, other = (hits.select("key", F.col("h1").alias(x), F.col("size").alias(f"size_{x}")) for x in "ab")
+    pairs = (one.join(other, "key").where((F.col("a") < F.col("b"))
+                                          & (F.abs(F.col("size_a") - F.col("size_b")) <= edits))
+             .select("a", "b").distinct())
     a, b = (lines.select(F.col("h1").alias(x), F.col("at").alias(f"at_{x}"), F.col("line").alias(f"line_{x}"))
             for x in "ab")
     return (pairs.join(a, "a").join(b, "b").where(near(F.col("line_a"), F.col("line_b"), edits))
@@ -137,16 +141,28 @@ def _in_pairs(asked: DataFrame, held: DataFrame, lines: DataFrame, edits: int) -
                     F.least("at_a", "at_b").alias("near")))
 
 
-def _in_blocks(ours: DataFrame, others: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
-    """As ``_in_pairs`` for crowded keys: each of ``ours`` meets ``others`` in blocks, not one by one."""
-    sizes = others.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    block = F.pmod("h1", F.ceil(F.col("n") / BLOCK))
-    blocks = (others.join(sizes, "key").join(lines, "h1").withColumn("block", block).groupBy("key", "block")
-              .agg(F.collect_list(F.struct("at", "line")).alias("lines")))
-    earlier = F.filter("lines", lambda x: (x["at"] < F.col("at")) & near(x["line"], F.col("line"), edits))
-    return (ours.select("key", "h1").join(lines, "h1").join(blocks, "key")
-            .select("h1", F.array_min(F.transform(earlier, lambda x: x["at"])).alias("near"))
-            .where("near is not null"))
+def _in_blocks(hits: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """As ``_in_pairs`` for crowded keys: each line meets the others in blocks, not one by one.
+
+    ``near`` is null where a block has no earlier line that is near.
+    """
+    block = F.pmod("h1", F.ceil(F.col("holders") / BLOCK))
+    blocks = (hits.select("key", "h1", block.alias("block")).join(lines, "h1").groupBy("key", "block")
+              .agg(F.sort_array(F.collect_list(F.struct("at", "line"))).alias("lines")))
+    # in a block, only the lines up to the first near one are compared
+    first = F.aggregate("lines", F.lit(None).cast(lines.schema["at"].dataType),
+                        lambda found, x: F.when(found.isNotNull() | (x["at"] >= F.col("at")), found).when(
+                            near(x["line"], F.col("line"), edits), x["at"]))
+    return (hits.select("key", "h1").join(lines, "h1").join(blocks, "key")
+            .select("h1", first.alias("near")))
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """``at, line, h1``: every line that is not blank, with its place and a hash."""
+    parts = docs.select("doc_id", F.xxhash64("text").alias("version"),
+                        F.split("text", LINE_BREAK).alias("parts"))
+    return parts.select("doc_id", "version", F.posexplode("parts").alias("place", "line")).where(F.col("line").rlike(VISIBLE)).select(
+        F.struct("doc_id", "place", "version").alias("at"), "line", F.xxhash64("line").alias("h1"))
 
 
 def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, shortest: int = SHORTEST) -> DataFrame:
@@ -159,36 +175,39 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, shortest: int = SHOR
     A null text has no lines; exact copies of a row, and rows without an id, are
     not told apart; other columns don't matter; an empty table gives no rows.
     """
-    rows = docs.select(
-        "doc_id", F.xxhash64("text").alias("version"),
-        F.posexplode(F.split("text", LINE_BREAK)).alias("place", "line")
-    ).where(F.col("line").rlike(VISIBLE)).select(
-        "doc_id", "version", "place", "line", F.xxhash64("line").alias("h1"),
-        F.xxhash64(F.lit(1), "line").alias("h2"))
+    rows = _lines(docs).withColumn("h2", F.xxhash64(F.lit(1), "line"))
     own = ["h1", "h2"]
-    # one row per distinct line; the text of short ones is not needed again
-    classes = stored(rows.select(
-        *own, F.struct("doc_id", "place", "version").alias("at"),
-        F.when(F.length("line") >= shortest, F.col("line")).alias("line")).groupBy(*own).agg(
-            F.min("at").alias("at"), F.count(F.lit(1)).alias("copies"), F.any_value("line").alias("line")))
-
-    lines = classes.where("line is not null").select("h1", "at", "line")
-    held, asked = (lines.select(F.explode(keys(F.col("line"), edits)).alias("key"), "h1")
-                   for keys in (index_keys, probe_keys))
-    holders = held.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min("h1").alias("one"))
-    # most substrings are no other line's segment: the few that are go on
-    hits = stored(asked.join(holders, "key").where("holders > 1 or one != h1").drop("one"))
-    few, many = hits.where(F.col("holders") <= CROWD), hits.where(F.col("holders") > CROWD)
-    crowded = stored(held.join(many.select("key").distinct(), "key"))
-    found = (_in_pairs(few, held, lines, edits).union(_in_blocks(many, crowded, lines, edits))
-             .union(_in_blocks(crowded, many, lines, edits)).groupBy("h1").agg(F.min("near").alias("near")))
+    # one row per distinct line, with its keys in place of its text
+    keys = F.when(F.col("size") >= shortest, line_keys(F.col("line"), F.col("size"), edits))
+    classes = stored(rows.withColumn("size", F.length("line")).select(
+        *own, "at", "size", keys.alias("keys")).groupBy(*own).agg(
+            F.min("at").alias("at"), F.count(F.lit(1)).alias("copies"),
+            F.any_value("size").alias("size"), F.any_value("keys").alias("keys")))
+
+    # most keys are no other line's: the few that lines of similar length share go on
+    by_size = Window.partitionBy("key").orderBy("size")
+    close = classes.select(F.explode("keys").alias("key"), "h1", "size").select(
+        "*", (F.col("size") - F.lag("size").over(by_size)).alias("below"),
+        (F.lead("size").over(by_size) - F.col("size")).alias("above")).where(F.least("below", "above") <= edits)
+    # lines that are too different in length to be near rarely meet
+    bands = F.array_distinct(F.array(*[F.floor((F.col("size") + more) / (edits + 1)) for more in (0, edits)]))
+    hits = stored(close.select("key", "h1", "size", F.explode(bands).alias("band")).select(
+        F.xxhash64("key", "band").alias("key"), "h1", "size"))
+    touched = stored(classes.select("h1", F.col("at").alias("first")).join(
+        hits.select("h1").distinct(), "h1", "left_semi"))
+    lines = stored(_lines(docs).join(touched, "h1").where(F.col("at") == F.col("first"))
+                   .select("h1", "at", "line").dropDuplicates(["h1"]))
+    holders = hits.groupBy("key").agg(F.count(F.lit(1)).alias("holders"))
+    counted = stored(hits.join(holders, "key"))
+    found = (_in_pairs(counted.where(F.col("holders") <= CROWD), lines, edits)
+             .union(_in_blocks(counted.where(F.col("holders") > CROWD), lines, edits))
+             .groupBy("h1").agg(F.min("near").alias("near")))
 
     known = (classes.select(*own, "at", "copies").join(found, "h1", "left")
              .where("copies > 1 or near is not null")
-             .select(*own, "at", F.least("at", "near").alias("first")))
-    here = F.struct("doc_id", "place", "version")
-    return (rows.drop("line").join(known, own).where(here != F.col("first"))
-            .select("doc_id", "version", "place", F.col("first.doc_id").alias("first_doc")))
+             .select(*own, F.least("at", "near").alias("first")))
+    return (rows.select(*own, "at").join(known, own).where(F.col("at") != F.col("first"))
+            .select("at.doc_id", "at.version", "at.place", F.col("first.doc_id").alias("first_doc")))
 
 
 def line_repeats(docs: DataFrame, **options) -> DataFrame:

@@ -3,9 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.llm import line_dedup
-from shelfwise.llm.line_dedup import drop_repeated_lines, repeated_lines
+from shelfwise.llm.line_dedup import drop_repeated_lines, line_keys, repeated_lines
 
 
 def distance(a: str, b: str) -> int:
@@ -54,5 +55,23 @@ def test_join_equals_all_pairs(spark, made, monkeypatch, crowd):
     assert got == expected and len(expected) > 50
 
 
+def test_near_lines_share_one_of_few_keys(spark):
+    """Lines made up for the test, each beside a copy with up to three edits anywhere in it."""
+    draw = random.Random(5)
+    pairs = []
+    for _ in range(600):
+        line = draw.choices("abcdé ", k=draw.choice([4, 9, 25, 31, 32, 33, 48, 50, 64, 97, 110, 130]))
+        other = list(line)
+        for _ in range(draw.randrange(4)):
+            at = draw.randrange(len(other) + 1)
+            other[at:at + draw.randrange(2)] = draw.choice(["", "x", "a"])
+        pairs.append(("".join(line), "".join(other)))
+    keys = [line_keys(F.col(c), F.length(c), 3) for c in ("a", "b")]
+    rows = spark.createDataFrame(pairs, "a string, b string").select(
+        "a", F.arrays_overlap(*keys).alias("meet"), F.size(keys[0]).alias("n")).collect()
+    assert all(r.meet for r in rows)
+    assert sum(r.n for r in rows if len(r.a) == 110) == 6 * sum(len(r.a) == 110 for r in rows)
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string, n_chars long")).count() == 0
