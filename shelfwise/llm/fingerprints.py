@@ -146,7 +146,8 @@ def retried(rows: DataFrame, columns: Sequence[str], pairs: Mapping[str, tuple[s
         failures = found.where(failed).select("row_key")
         if failures.isEmpty():
             return done
-        rows, more = rows.join(failures, "row_key", "left_semi"), more * 4
+        # stored, so that no later pass goes through all rows again
+        rows, more = stored(rows.join(stored(failures), "row_key", "left_semi")), more * 4
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -192,24 +193,27 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     keyed = stored(with_next_text(docs).withColumn("edited", edited).select(
         F.monotonically_increasing_id().alias("row_key"), "doc_id", n.cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"), digests(F.col("text")).alias("own"),
-        digests(F.col("edited")).alias("changed"), digests(F.col("next_text")).alias("following")))
+        digests(F.col("edited")).alias("changed"), digests(F.col("next_text")).alias("following"))
+        .select("*", *[(F.size(a) + F.size(b)).alias(f"{name}_total") for name, (a, b) in pairs.items()]))
 
     placed = spread(keyed, columns)
     compared = sketches(placed, columns, F.lit(1)).select(
         "row_key", fingerprint(F.col("cells"), "own").alias("fingerprint"),
         fingerprint(F.col("cells"), "changed").alias("edited_fingerprint"),
         *[F.array_size(difference(F.col("cells"), *pair)).alias(name) for name, pair in pairs.items()])
-    first = stored(compared)
-    far = first.where(F.greatest(*[F.col(name).isNull() for name in pairs])).select("row_key")
-    again = retried(keyed.join(far, "row_key", "left_semi"), columns, pairs).select(
+    # the digests are left behind here, and fingerprints join where they were made
+    first = stored(placed.drop(*columns).join(compared, "row_key", "left"))
+    far = stored(first.where(F.col("fingerprint").isNotNull() & F.greatest(
+        *[F.col(name).isNull() for name in pairs])).select("row_key"))
+    again = retried(stored(keyed.join(far, "row_key", "left_semi")), columns, pairs).select(
         "row_key", *[F.col(name).alias(f"{name}_again") for name in pairs])
 
     def likeness(name: str) -> Column:
-        total = F.size(pairs[name][0]) + F.size(pairs[name][1])
+        total = F.col(f"{name}_total")
         return F.when(total == 0, F.lit(1.0)).otherwise(
             1 - F.coalesce(name, f"{name}_again") / total).alias(name)
 
-    return keyed.join(first, "row_key", "left").join(again, "row_key", "left").select(
+    return first.join(again, "row_key", "left").select(
         "doc_id", "n_chars", "edited_sha256", F.coalesce("fingerprint", F.lit("")).alias("fingerprint"),
         F.coalesce("edited_fingerprint", F.lit("")).alias("edited_fingerprint"), *map(likeness, pairs))
 

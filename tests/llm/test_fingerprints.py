@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.llm import fingerprints
 from shelfwise.llm.fingerprints import digests, edited_fingerprints
 
 
@@ -40,5 +41,20 @@ def test_likeness_equals_a_comparison_of_sets(spark):
     assert rows[3].fingerprint == rows[8].fingerprint != rows[9].fingerprint
 
 
+def test_later_passes_start_from_the_rows_that_are_left(spark, monkeypatch):
+    passes = []
+
+    def seen(rows, columns, tables, seed=0, sketches=fingerprints.sketches):
+        passes.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return sketches(rows, columns, tables, seed)
+
+    monkeypatch.setattr(fingerprints, "sketches", seen)
+    draw = random.Random(4)
+    texts = [made_up_text(draw, n) for n in (1, 700, 900, 40)]
+    assert edited_fingerprints(spark.createDataFrame(
+        list(enumerate(texts)), "doc_id long, text string")).count() == 4
+    assert len(passes) > 1 and not any("Join" in plan for plan in passes)
+
+
 def test_no_documents(spark):
     assert edited_fingerprints(spark.createDataFrame([], "doc_id long, text string")).count() == 0
