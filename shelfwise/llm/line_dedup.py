@@ -72,6 +72,16 @@ def line_keys(line: Column, size: Column, edits: int) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.transform(shared, ends), keys)))
 
 
+def index_keys(line: Column, edits: int) -> Column:
+    """The keys under which a line is held for joins with ``probe_keys``."""
+    return line_keys(line, F.length(line), edits)
+
+
+def probe_keys(line: Column, edits: int) -> Column:
+    """The keys that find all held lines near this one; both sides have the same ones."""
+    return index_keys(line, edits)
+
+
 def within_edits(a: Column, b: Column, edits: int) -> Column:
     """Whether two texts are at most ``edits`` apart.
 
