@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ LEXICON_WORDS = 50_000
 #: Longest word compiled, in bytes.
 LONGEST = 32
 
-#: Characters whose distinct words are looked up together.
-GROUP_CHARS = 4_000_000
+#: Characters whose distinct words are looked up together; a worker's memory follows it.
+GROUP_CHARS = 500_000
 
 #: Joins unseen words for one call; a word and a token of its own beside a space.
 GAP = "\0"
@@ -141,6 +142,8 @@ class LexiconEncoder:
     def __init__(self, definition: str, path: str):
         self.encoder = TextEncoder(definition)
         self.lexicon = Lexicon(path)
+        self.ids = self.lexicon.ids.astype("<u4").tobytes()
+        self.ends = (self.lexicon.ends * 4).tolist()
         byte_of = byte_alphabet()
         vocabulary = self.encoder.tokenizer.get_vocab(with_added_tokens=True)
         self.bytes_of = {i: bytes(byte_of[c] for c in t) if all(c in byte_of for c in t)
@@ -152,7 +155,7 @@ class LexiconEncoder:
         """Packed ids of each word with a space before it."""
         raw = [b" " + w.encode() for w in words]
         number = self.lexicon.find(raw)
-        ids, ends = self.lexicon.ids.astype("<u4").tobytes(), (self.lexicon.ends * 4).tolist()
+        ids, ends = self.ids, self.ends
         found = {w: ids[ends[n]:ends[n + 1]] for w, n in zip(words, number.tolist(), strict=True)
                  if n >= 0}
         unseen = [w for w in words if w not in found]
@@ -184,15 +187,35 @@ class LexiconEncoder:
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
+    def coded(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """``doc_id, ids, decoded`` for a batch of ``doc_id, text``, one group of texts at a time."""
+        column, at = batch.column(1), 0
+        sizes = pc.utf8_length(column).to_pylist()
+        while at < len(sizes):
+            end, size = at, 0
+            while end < len(sizes) and size < GROUP_CHARS:
+                size += sizes[end]
+                end += 1
+            ids = list(self.encode(column.slice(at, end - at).to_pylist()))
+            starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(at, end - at),
+                 pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(ids).astype(np.int32))),
+                 pa.array((self.decode(i.tolist()) for i in ids), pa.string(), size=len(ids))],
+                names=["doc_id", "ids", "decoded"])
+            at = end
+
 
 def frequent_words(docs: DataFrame, n: int = LEXICON_WORDS) -> list[str]:
     """The ``n`` most frequent space-separated words of all texts, ties by the word.
 
-    The choice affects speed alone: other words are merged exactly.
+    The choice affects speed alone: other words are merged exactly.  Each task
+    returns its own ``n`` first words, so there are no more tasks than cores.
     """
     words = texts(docs).select(F.explode(F.split("text", " ")).alias("w")).where(
         F.octet_length("w").between(1, LONGEST - 1))
     top = (words.groupBy("w").count().where(~F.col("w").rlike(r"[\s\x00]"))
+           .coalesce(docs.sparkSession.sparkContext.defaultParallelism)
            .orderBy(F.desc("count"), "w").limit(n))
     return [r["w"] for r in top.collect()]
 
@@ -224,18 +247,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str | None = None,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = LexiconEncoder(definition, SparkFiles.get(name))
         for batch in batches:
-            column, at = batch.column(1).to_pylist(), 0
-            while at < len(column):
-                end, size = at, 0
-                while end < len(column) and size < GROUP_CHARS:
-                    size += len(column[end])
-                    end += 1
-                ids = [i.tolist() for i in coder.encode(column[at:end])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, end - at), pa.array(ids, pa.list_(pa.int32())),
-                     pa.array([coder.decode(i) for i in ids], pa.string())],
-                    names=["doc_id", "ids", "decoded"])
-                at = end
+            yield from coder.coded(batch)
 
     return texts(docs).mapInArrow(run, "doc_id long, ids array<int>, decoded string")
 

@@ -1,12 +1,15 @@
 """Token counts, token files and lexicon encoding against the tokenizers library."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwise.llm.encoding import load_tokenizer, read_definition, tokenizer_path
-from shelfwise.llm.lexicon import Lexicon, compile_lexicon, encode_and_decode, frequent_words, save_lexicon
+from shelfwise.llm.lexicon import (Lexicon, LexiconEncoder, compile_lexicon, encode_and_decode,
+                                   frequent_words, save_lexicon)
 from shelfwise.llm.token_counts import ChunkCounter, count_tokens
 from shelfwise.llm.token_files import Coder, read_token_files, scaled_frequencies, write_token_files
 
@@ -79,6 +82,21 @@ def test_encode_and_decode(docs, expected):
     assert encode_and_decode(docs.limit(0)).count() == 0
 
 
+def test_memory_does_not_follow_the_batch(definition, tmp_path):
+    save_lexicon(compile_lexicon([b" word"], [[5]]), str(tmp_path / "words"))
+    coder = LexiconEncoder(definition, str(tmp_path / "words"))
+
+    def peak(n):
+        batch = pa.RecordBatch.from_pydict({"doc_id": range(n), "text": ["some other text " * 600] * n})
+        tracemalloc.start()
+        assert sum(b.num_rows for b in coder.coded(batch)) == n
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(400) < 1.5 * peak(100)
+
+
 def test_frequent_words_are_counted_over_all_texts(spark):
     rows = spark.range(60_000).selectExpr(
         "id as doc_id", "if(id < 50, concat('word', id, ' common'), 'common') as text")
