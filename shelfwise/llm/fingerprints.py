@@ -133,21 +133,25 @@ def differing(tables: DataFrame, pairs: Mapping[str, tuple[str, str]]) -> DataFr
         F.when(F.count(name) == F.count(F.lit(1)), F.sum(name)).alias(name) for name in pairs])
 
 
-def retried(rows: DataFrame, columns: Sequence[str], pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """``differing`` for rows too far apart for one table: several tables, then four times as many."""
+def compared(rows: DataFrame, columns: Sequence[str], pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """``differing`` for every row with digests: one table, for rows too far apart several, then four times as many.
+
+    ``rows`` are ``row_key`` and ``columns``.
+    """
     total = sum((F.size(c) for c in columns), F.lit(0))
-    more, done = 1, None
+    tables, seed, more, done = F.lit(1), 0, 1, None
+    failed = F.greatest(*[F.col(name).isNull() for name in pairs])
     while True:
-        tables = (F.ceil(total / TABLE_DIGESTS) * more).cast("int")
-        found = stored(differing(sketches(spread(rows, columns), columns, tables, more), pairs))
-        failed = F.greatest(*[F.col(name).isNull() for name in pairs])
-        settled = found.where(~failed)
+        placed = spread(rows, columns)
+        # only rows that go on keep their digests, so no later pass goes through all rows again
+        found = stored(placed.join(differing(sketches(placed, columns, tables, seed), pairs), "row_key").select(
+            "row_key", *pairs, *[F.when(failed, F.col(c)).alias(c) for c in columns]))
+        settled = found.where(~failed).select("row_key", *pairs)
         done = settled if done is None else done.unionByName(settled)
-        failures = found.where(failed).select("row_key")
-        if failures.isEmpty():
+        rows = found.where(failed).select("row_key", *columns)
+        if rows.isEmpty():
             return done
-        # stored, so that no later pass goes through all rows again
-        rows, more = stored(rows.join(stored(failures), "row_key", "left_semi")), more * 4
+        tables, seed, more = (F.ceil(total / TABLE_DIGESTS) * more).cast("int"), more, more * 4
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -196,24 +200,19 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
         digests(F.col("edited")).alias("changed"), digests(F.col("next_text")).alias("following"))
         .select("*", *[(F.size(a) + F.size(b)).alias(f"{name}_total") for name, (a, b) in pairs.items()]))
 
-    placed = spread(keyed, columns)
-    compared = sketches(placed, columns, F.lit(1)).select(
+    counts = compared(keyed.select("row_key", *columns), columns, pairs)
+    # fingerprints are far larger than digests: made last, they are neither stored nor shuffled
+    shown = ("own", "changed")
+    placed = spread(keyed.drop("following"), shown)
+    prints = sketches(placed, shown, F.lit(1)).select(
         "row_key", fingerprint(F.col("cells"), "own").alias("fingerprint"),
-        fingerprint(F.col("cells"), "changed").alias("edited_fingerprint"),
-        *[F.array_size(difference(F.col("cells"), *pair)).alias(name) for name, pair in pairs.items()])
-    # the digests are left behind here, and fingerprints join where they were made
-    first = stored(placed.drop(*columns).join(compared, "row_key", "left"))
-    far = stored(first.where(F.col("fingerprint").isNotNull() & F.greatest(
-        *[F.col(name).isNull() for name in pairs])).select("row_key"))
-    again = retried(stored(keyed.join(far, "row_key", "left_semi")), columns, pairs).select(
-        "row_key", *[F.col(name).alias(f"{name}_again") for name in pairs])
+        fingerprint(F.col("cells"), "changed").alias("edited_fingerprint"))
 
     def likeness(name: str) -> Column:
         total = F.col(f"{name}_total")
-        return F.when(total == 0, F.lit(1.0)).otherwise(
-            1 - F.coalesce(name, f"{name}_again") / total).alias(name)
+        return F.when(total == 0, F.lit(1.0)).otherwise(1 - F.col(name) / total).alias(name)
 
-    return first.join(again, "row_key", "left").select(
+    return placed.drop(*shown).join(prints, "row_key", "left").join(counts, "row_key", "left").select(
         "doc_id", "n_chars", "edited_sha256", F.coalesce("fingerprint", F.lit("")).alias("fingerprint"),
         F.coalesce("edited_fingerprint", F.lit("")).alias("edited_fingerprint"), *map(likeness, pairs))
 

@@ -56,5 +56,19 @@ def test_later_passes_start_from_the_rows_that_are_left(spark, monkeypatch):
     assert len(passes) > 1 and not any("Join" in plan for plan in passes)
 
 
+def test_fingerprints_are_not_stored_on_the_way(spark, monkeypatch):
+    kept = []
+
+    def seen(df, stored=fingerprints.stored):
+        kept.append(df.columns)
+        return stored(df)
+
+    monkeypatch.setattr(fingerprints, "stored", seen)
+    rows = edited_fingerprints(spark.createDataFrame([(1, "One. Two."), (2, "Three.")],
+                                                     "doc_id long, text string"))
+    assert rows.where("fingerprint != ''").count() == 2
+    assert kept and not any("fingerprint" in columns for columns in kept)
+
+
 def test_no_documents(spark):
     assert edited_fingerprints(spark.createDataFrame([], "doc_id long, text string")).count() == 0
