@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.lexicon import encode_and_decode
 from shelfwise.llm.line_dedup import drop_repeated_lines
 from shelfwise.llm.minhash import near_duplicates
-from shelfwise.llm.mixing import mixed_documents
+from shelfwise.llm.mixing import WORD, mixed_documents
 from shelfwise.llm.tables import numbered
 from shelfwise.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_score
 from shelfwise.session import checkpoint_dir
@@ -37,14 +37,21 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near-duplicates: a single row, by id if it has one."""
-    rows = numbered(docs.select(*COLUMNS))
-    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("row_key"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
-    kept = (rows.select("doc_id", "row_key").join(groups, "row_key").groupBy("component_id")
-            .agg(F.min(order).alias("first")).select(F.col("first.row_key").alias("row_key")))
-    return rows.join(kept, "row_key", "left_semi").select(*COLUMNS)
+    """The first document of every group of near-duplicates: a single row, by id if it has one.
+
+    Rows are known by their id and a hash of their content, so the texts need
+    not be stored again.  Documents without words all stay.
+    """
+    key = ["id", "version"]
+    rows = docs.select(*COLUMNS, F.coalesce("doc_id", F.lit(0)).alias("id"),
+                       F.xxhash64(*COLUMNS).alias("version"))
+    has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
+    worded = rows.where(has_words)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), *key)
+    kept = (near_duplicates(worded.select(order.alias("doc_id"), "text")).where("kept")
+            .select("doc_id.id", "doc_id.version"))
+    return (worded.dropDuplicates(key).join(kept, key, "left_semi").select(*COLUMNS)
+            .union(rows.where(~has_words).select(*COLUMNS)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

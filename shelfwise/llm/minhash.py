@@ -116,9 +116,10 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
                              pa.binary())],
                     names=["doc_id", "n_shingles", "digest", "bands", "low"])
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
     return texts(docs).mapInArrow(
         sketch,
-        "doc_id long, n_shingles long, digest binary, bands array<long>, low binary")
+        f"doc_id {kind}, n_shingles long, digest binary, bands array<long>, low binary")
 
 
 def shingle_sets(rows: DataFrame, words: int) -> DataFrame:
@@ -246,7 +247,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> Da
     Documents are linked when their sets of ``words``-word shingles share at
     least ``similarity`` percent of their union; ``component_id`` is the
     smallest ``doc_id`` reachable over links, and the document that carries
-    it is ``kept``.  A null or empty text has no shingles and stands alone.
+    it is ``kept``.  Ids may be of any type that has an order, structs too.
+    A null or empty text has no shingles and stands alone.
     Repeated rows are copies of each other.  An empty table gives an empty
     result.
     """

@@ -81,19 +81,22 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5,
 def _mix_sized(rows: DataFrame, weights: Sequence[float], share: float,
                most: float, seed: int) -> DataFrame:
     """``mix`` over rows that have ``source``, ``size`` and ``tie`` already."""
-    band = F.floor(F.log2(F.col("size") + 1.0) * 16)
-    rows = rows.withColumns({"band": band, "cell": F.pmod(F.col("tie"), F.lit(CELLS))})
-    keys = ["source", "band", "cell"]
-    cells = rows.groupBy(keys).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("words"))
+    # without nulls in the keys, the join and the walk share one shuffle of the rows
+    keys = ["name", "unnamed", "band", "cell"]
+    rows = rows.withColumns({
+        "name": F.coalesce("source", F.lit("")), "unnamed": F.col("source").isNull(),
+        "band": F.floor(F.log2(F.col("size") + 1.0) * 16),
+        "cell": F.pmod(F.col("tie"), F.lit(CELLS))})
+    cells = rows.groupBy("source", *keys).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("words"))
     sizes = cells.groupBy("source").agg(F.sum("words").alias("source_size"))
     walk = Window.partitionBy("source").orderBy("band", "cell")
     before = F.coalesce(F.sum("n").over(walk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     targets = source_targets(sizes, weights, share, most)
-    starts = cells.select(*keys, before.alias("before"))
+    starts = cells.select("source", *keys, before.alias("before"))
     starts = starts.join(targets, starts["source"].eqNullSafe(targets["source"])).select(
-        *[starts[k].alias(f"at_{k}") for k in keys], "before", "source_size", "target")
-    joined = rows.join(starts, rows["source"].eqNullSafe(starts["at_source"])
-                       & (rows["band"] == starts["at_band"]) & (rows["cell"] == starts["at_cell"]))
+        *keys, "before", "source_size", "target")
+    joined = rows.join(starts, keys)
     place = F.col("before") + F.row_number().over(
         Window.partitionBy(*keys).orderBy("size", "tie"))
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 20)) / float(1 << 20)

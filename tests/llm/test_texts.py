@@ -87,6 +87,21 @@ def test_short_lines_and_three_edits_repeat(spark):
     assert kept == {0: texts[0], 1: "\nnew", 2: texts[2]}
 
 
+def test_mix_shuffles_the_rows_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "one two", "a"), (2, "three", None)],
+                                 "doc_id long, text string, source string")
+    with_joins = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(with_joins)
+    spark.conf.set(with_joins, "-1")
+    try:
+        mixed_documents(docs).explain("formatted")
+    finally:
+        spark.conf.set(with_joins, before)
+    nodes = capsys.readouterr().out.split("\n\n")
+    shuffles = [n for n in nodes if " Exchange\n" in n]
+    assert len([n for n in shuffles if "row#" in n]) == 1
+
+
 def test_mix_reaches_targets(spark):
     draw = random.Random(5)
     docs = table(spark, [" ".join(words(draw, draw.randrange(1, 40))) for _ in range(900)] + [None],
